@@ -36,6 +36,24 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "barpanel-runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its scheme names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and holds at least one entry."""
+    if not path_exists(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return len(fs.listStatus(hpath)) > 0
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 

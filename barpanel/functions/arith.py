@@ -27,7 +27,7 @@ def div(a, b) -> Column:
     a, b = _c(a), _c(b)
     # atan2(-0.0, -1) is -pi and atan2(+0.0, -1) is +pi: the sign of a zero.
     zero_sign = F.when(F.atan2(b, F.lit(-1.0)) < 0, F.lit(-INF)).otherwise(F.lit(INF))
-    return F.when(b != 0, F.try_divide(a, b)).when(a != 0, a * zero_sign)
+    return F.when(b != 0, F.try_divide(a, b)).when((b == 0) & (a != 0), a * zero_sign)
 
 
 def finite(x) -> Column:

@@ -13,7 +13,7 @@ def _div(a: str, b: str) -> str:
     """SQL text for a / b: NULL for 0/0, +-Infinity for x/0."""
     return (
         f"(CASE WHEN ({b}) <> 0 THEN ({a}) / ({b}) "
-        f"WHEN ({a}) <> 0 THEN ({a}) * CAST('inf' AS DOUBLE) END)"
+        f"WHEN ({b}) = 0 AND ({a}) <> 0 THEN ({a}) * CAST('inf' AS DOUBLE) END)"
     )
 
 
@@ -46,9 +46,6 @@ FROM (
 """
 
 _BAR = "ticker, date, open, high, low, close, volume, closeadj, closeunadj, lastupdated"
-_BAR_NOT_NULL = " AND ".join(
-    f"{c} IS NOT NULL" for c in _BAR.split(", ")
-)
 
 
 def _not_null(cols: list[str]) -> str:

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barpanel.config import path_exists
 from barpanel.operators import merge as mg
 from barpanel.operators.features import price_action_features
 from barpanel.sources import csv_lines
@@ -69,16 +70,9 @@ def daily_update_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- writers
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ensure_table(spark: SparkSession, path: str, schema=BARS_SCHEMA) -> None:
     """Create an empty Parquet table with ``schema`` at ``path`` unless one exists."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
@@ -130,10 +124,10 @@ def run_ingest_daily_csv(spark: SparkSession, lines: DataFrame, out: str, quaran
     classified = csv_lines.classify_lines(lines).checkpoint()
     parsed = classified.where(F.col("valid")).select(*csv_lines.PARSED_COLUMNS)
     bad = classified.where(~F.col("valid")).select("file_name", "line_no", "line")
-    if _exists(spark, out):
+    if path_exists(spark, out):
         done = spark.read.parquet(out).select("file_name", "line_no")
         parsed = parsed.join(done, ["file_name", "line_no"], "left_anti")
-    if _exists(spark, quarantine):
+    if path_exists(spark, quarantine):
         seen = spark.read.parquet(quarantine).select("file_name", "line_no")
         bad = bad.join(seen, ["file_name", "line_no"], "left_anti")
     parsed = parsed.checkpoint()
