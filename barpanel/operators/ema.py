@@ -22,8 +22,6 @@ and ``macd_hist = macd - macd_signal``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,40 +29,38 @@ from pyspark.sql import types as T
 MACD_COLUMNS = ["ema_12", "ema_26", "macd", "macd_signal", "macd_hist"]
 
 
-class _Ema:
-    """State of one EMA recursion."""
-
-    __slots__ = ("alpha", "keep", "value", "old_weight")
-
-    def __init__(self, span: int):
-        self.alpha = 2.0 / (span + 1.0)
-        self.keep = 1.0 - self.alpha
-        self.value = math.nan
-        self.old_weight = 1.0
-
-    def step(self, x: float) -> float:
-        if self.value != self.value:  # not started yet
-            if x == x:
-                self.value = x
-                self.old_weight = 1.0
-            return self.value
-        self.old_weight *= self.keep
-        if x == x:
-            if self.value != x:
-                self.value = (self.old_weight * self.value + self.alpha * x) / (self.old_weight + self.alpha)
-            self.old_weight = 1.0
-        return self.value
-
-
 def _macd_batches(key: str, price: str, fast: int, slow: int, signal: int):
-    """Build the ``mapInPandas`` function; a closure, so workers need not import the package."""
+    """Build the ``mapInPandas`` function.
+
+    Everything it uses is defined inside it, so it is shipped to the Python
+    workers by value and they need not import this package.
+    """
 
     def run(batches):
         import numpy as np
 
+        def new_state(span):
+            # [alpha, 1 - alpha, current value (NaN until the first price), weight of that value]
+            a = 2.0 / (span + 1.0)
+            return [a, 1.0 - a, float("nan"), 1.0]
+
+        def step(st, x):
+            e = st[2]
+            if e != e:  # not started yet
+                if x == x:
+                    st[2] = x
+                    st[3] = 1.0
+                return st[2]
+            st[3] *= st[1]
+            if x == x:
+                if e != x:
+                    st[2] = (st[3] * e + st[0] * x) / (st[3] + st[0])
+                st[3] = 1.0
+            return st[2]
+
         current = None
         finished = set()
-        e_fast = e_slow = e_signal = None
+        s_fast = s_slow = s_signal = None
         for pdf in batches:
             keys = pdf[key].tolist()
             prices = pdf[price].to_numpy(dtype="float64", na_value=np.nan).tolist()
@@ -81,18 +77,16 @@ def _macd_batches(key: str, price: str, fast: int, slow: int, signal: int):
                     if k in finished:
                         raise ValueError(f"rows of {k!r} are not contiguous; cluster and sort by ticker first")
                     current = k
-                    e_fast, e_slow, e_signal = _Ema(fast), _Ema(slow), _Ema(signal)
+                    s_fast, s_slow, s_signal = new_state(fast), new_state(slow), new_state(signal)
                 x = prices[i]
-                f = e_fast.step(x)
-                s = e_slow.step(x)
+                f = step(s_fast, x)
+                s = step(s_slow, x)
                 m = f - s
                 out_fast[i] = f
                 out_slow[i] = s
                 out_macd[i] = m
-                out_signal[i] = e_signal.step(m)
-            pdf = pdf.assign(
-                ema_12=out_fast, ema_26=out_slow, macd=out_macd, macd_signal=out_signal
-            )
+                out_signal[i] = step(s_signal, m)
+            pdf = pdf.assign(ema_12=out_fast, ema_26=out_slow, macd=out_macd, macd_signal=out_signal)
             pdf["macd_hist"] = pdf["macd"] - pdf["macd_signal"]
             yield pdf
 

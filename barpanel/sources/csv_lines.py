@@ -48,7 +48,7 @@ def _fields(line: Column) -> Column:
 
 def _field(name: str) -> Column:
     pos = F.array_position(F.col("_header"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
