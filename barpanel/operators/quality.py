@@ -105,9 +105,10 @@ def split_quarantine(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def write_quarantine(bars: DataFrame, clean_path: str, quarantine_path: str) -> None:
+def write_quarantine(bars: DataFrame, clean_path: str, quarantine_path: str, overwrite: bool = False) -> None:
     """Write clean rows and quarantined rows (with their reason) to separate Parquet tables."""
     checkpoint_root(bars.sparkSession)
+    mode = "overwrite" if overwrite else "errorifexists"
     tagged = quarantine_reasons(bars).checkpoint()
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    tagged.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(clean_path)
+    tagged.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_path)

@@ -113,6 +113,6 @@ def yearly_windows(channels: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     return sliding_windows(channels, size).unionByName(year_remainder(channels, size))
 
 
-def write_yearly_windows(windows: DataFrame, path: str) -> None:
+def write_yearly_windows(windows: DataFrame, path: str, overwrite: bool = False) -> None:
     """Store windows and remainders partitioned by kind and year."""
-    windows.write.mode("overwrite").partitionBy("kind", "year").parquet(path)
+    windows.write.mode("overwrite" if overwrite else "errorifexists").partitionBy("kind", "year").parquet(path)

@@ -58,12 +58,12 @@ def imputation_means_job(spark: SparkSession, root: str, size: int = fr.DEFAULT_
     return md.imputation_means(split, 3 * size)
 
 
-def write_frames(frames: DataFrame, path: str) -> None:
+def write_frames(frames: DataFrame, path: str, overwrite: bool = False) -> None:
     """Store frames and remainders as one dataset partitioned by size and kind, sorted by ticker."""
     (
         frames.repartition("ticker")
         .sortWithinPartitions("ticker", "date")
-        .write.mode("overwrite")
+        .write.mode("overwrite" if overwrite else "errorifexists")
         .partitionBy("size", "kind")
         .parquet(path)
     )
@@ -85,11 +85,11 @@ def load_frames(spark: SparkSession, path: str, size: int = fr.DEFAULT_SIZE) ->
     return df.select(*fr.FRAME_COLUMNS)
 
 
-def write_samples(samples: DataFrame, path: str) -> None:
+def write_samples(samples: DataFrame, path: str, overwrite: bool = False) -> None:
     """Store samples as one table of keys, input matrix and label; fails when there is none."""
     if samples.limit(1).count() == 0:
         raise ValueError("no full frame exists, so there is no training sample to store")
-    samples.write.mode("overwrite").parquet(path)
+    samples.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
 
 
 def read_samples(spark: SparkSession, path: str) -> DataFrame:

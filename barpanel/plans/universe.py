@@ -58,9 +58,13 @@ def export_filtered_bars_job(spark: SparkSession, root: str, start=uv.DEFAULT_ST
     return bars.orderBy("ticker", "date")
 
 
-def write_universe(universe: DataFrame, path: str) -> None:
-    """Store a universe as a one-column CSV with a header (a single file)."""
-    universe.select("ticker").orderBy("ticker").coalesce(1).write.mode("overwrite").csv(path, header=True)
+def _mode(overwrite: bool) -> str:
+    return "overwrite" if overwrite else "errorifexists"
+
+
+def write_universe(universe: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Store a universe as a one-column CSV with a header (a single file of one row per ticker)."""
+    universe.select("ticker").orderBy("ticker").coalesce(1).write.mode(_mode(overwrite)).csv(path, header=True)
 
 
 def read_universe(spark: SparkSession, path: str) -> DataFrame:
@@ -68,7 +72,9 @@ def read_universe(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("ticker string").csv(path, header=True)
 
 
-def export_filtered_bars(bars: DataFrame, universe: DataFrame, path: str, start=uv.DEFAULT_START) -> None:
+def export_filtered_bars(
+    bars: DataFrame, universe: DataFrame, path: str, start=uv.DEFAULT_START, overwrite: bool = False
+) -> None:
     """Write the universe's bars from ``start`` on to Parquet, sorted by ticker then date.
 
     Range partitioning on (ticker, date) gives each file a contiguous,
@@ -76,7 +82,7 @@ def export_filtered_bars(bars: DataFrame, universe: DataFrame, path: str, start=
     """
     out = uv.filtered_bars(bars.select(*BAR_COLUMNS), universe, start)
     out.repartitionByRange("ticker", "date").sortWithinPartitions("ticker", "date").write.mode(
-        "overwrite"
+        _mode(overwrite)
     ).parquet(path)
 
 
