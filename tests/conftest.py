@@ -101,6 +101,22 @@ def duck(root: str, sql: str):
     return con.execute(sql).df()
 
 
+def _text(v) -> str:
+    """A comparable text form: NULL-like values agree, midnight timestamps read as dates."""
+    import pandas as pd
+
+    if v is None or (not isinstance(v, (list, tuple, dict)) and pd.isna(v)):
+        return "<null>"
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.date().isoformat() if ts == ts.normalize() else ts.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    return str(v)
+
+
 def assert_frames_match(spark_df, expected, keys, tol=1e-9):
     """Compare a Spark result with a pandas frame: same columns, rows and values (within ``tol``)."""
     import numpy as np
@@ -120,6 +136,6 @@ def assert_frames_match(spark_df, expected, keys, tol=1e-9):
                 same = (x == y) | (np.isnan(x) & np.isnan(y)) | (np.abs(x - y) <= tol * np.maximum(1.0, np.abs(y)))
             assert same.all(), f"column {c}: {(~same).sum()} values differ"
         else:
-            xs = a.map(lambda v: "<null>" if pd.isna(v) else str(v)).to_numpy()
-            ys = b.map(lambda v: "<null>" if pd.isna(v) else str(v)).to_numpy()
+            xs = a.map(_text).to_numpy()
+            ys = b.map(_text).to_numpy()
             assert (xs == ys).all(), f"column {c} differs"
