@@ -34,6 +34,7 @@ and one sort for every block together, and the EMA pass reuses them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -107,69 +108,83 @@ _STAGE_3 = {
 }
 
 
-def _stage_1() -> dict[str, Column]:
+def _stage_1() -> dict[str, Callable[[], Column]]:
     c = F.col
-    body = F.abs(c("close") - c("open"))
-    upper = c("high") - F.greatest(c("open"), c("close"))
-    lower = F.least(c("open"), c("close")) - c("low")
-    rng = c("high") - c("low")
-    prev_close = lag("close", 1)
-    ret_5d_f = div(lead("close", 5), c("close")) - 1
+
+    def body():
+        return F.abs(c("close") - c("open"))
+
+    def upper():
+        return c("high") - F.greatest(c("open"), c("close"))
+
+    def lower():
+        return F.least(c("open"), c("close")) - c("low")
+
+    def rng():
+        return c("high") - c("low")
+
+    def ret_5d_f():
+        return div(lead("close", 5), c("close")) - 1
+
     return {
-        "ret_1d": pct_change("close", 1),
-        "ret_5d": pct_change("close", 5),
-        "ret_21d": pct_change("close", 21),
-        "hl_ratio": div(c("high"), c("low")),
-        "co_ratio": div(c("close"), c("open")),
+        "ret_1d": lambda: pct_change("close", 1),
+        "ret_5d": lambda: pct_change("close", 5),
+        "ret_21d": lambda: pct_change("close", 21),
+        "hl_ratio": lambda: div(c("high"), c("low")),
+        "co_ratio": lambda: div(c("close"), c("open")),
         "true_range": rng,
-        "range_pct": div(rng, c("open")),
-        "dollar_volume": c("close") * c("volume"),
-        "vol_zscore_21d": rolling_zscore("volume", 21),
-        "volume_pct_change_1d": pct_change("volume", 1),
-        "sma_5": rolling_mean("close", 5),
-        "sma_21": rolling_mean("close", 21),
+        "range_pct": lambda: div(rng(), c("open")),
+        "dollar_volume": lambda: c("close") * c("volume"),
+        "vol_zscore_21d": lambda: rolling_zscore("volume", 21),
+        "volume_pct_change_1d": lambda: pct_change("volume", 1),
+        "sma_5": lambda: rolling_mean("close", 5),
+        "sma_21": lambda: rolling_mean("close", 21),
         "body_size": body,
         "upper_wick": upper,
         "lower_wick": lower,
         "candle_range": rng,
-        "body_pct_of_range": div(body, rng),
-        "upper_wick_pct": div(upper, rng),
-        "lower_wick_pct": div(lower, rng),
-        "prev_close": prev_close,
-        "gap_open": c("open") - prev_close,
-        "gap_pct": div(c("open") - prev_close, prev_close),
-        "close_mean_21d": rolling_mean("close", 21),
-        "close_std_21d": rolling_std("close", 21),
-        "rolling_max_21d": rolling_max("close", 21),
-        "close_zscore_21d": rolling_zscore("close", 21),
-        "ret_1d_f": div(lead("close", 1), c("close")) - 1,
+        "body_pct_of_range": lambda: div(c("body_size"), c("candle_range")),
+        "upper_wick_pct": lambda: div(c("upper_wick"), c("candle_range")),
+        "lower_wick_pct": lambda: div(c("lower_wick"), c("candle_range")),
+        "prev_close": lambda: lag("close", 1),
+        "gap_open": lambda: c("open") - lag("close", 1),
+        "gap_pct": lambda: div(c("gap_open"), c("prev_close")),
+        "close_mean_21d": lambda: rolling_mean("close", 21),
+        "close_std_21d": lambda: rolling_std("close", 21),
+        "rolling_max_21d": lambda: rolling_max("close", 21),
+        "close_zscore_21d": lambda: rolling_zscore("close", 21),
+        "ret_1d_f": lambda: div(lead("close", 1), c("close")) - 1,
         "ret_5d_f": ret_5d_f,
-        "label_5d_up": F.when(ret_5d_f.isNotNull(), (ret_5d_f > 0).cast("double")),
+        "label_5d_up": lambda: F.when(c("ret_5d_f").isNotNull(), (c("ret_5d_f") > 0).cast("double")),
     }
 
 
-def _stage_2() -> dict[str, Column]:
+def _stage_2() -> dict[str, Callable[[], Column]]:
     c = F.col
     return {
-        "ret_std_5d": rolling_std("ret_1d", 5),
-        "ret_std_21d": rolling_std("ret_1d", 21),
-        "atr_14d": rolling_mean("true_range", 14),
-        "price_vs_sma_21": div(c("close") - c("sma_21"), c("sma_21")),
-        "ret_1d_std_21d": rolling_std("ret_1d", 21),
-        "ret_1d_rank_21d": rolling_pct_rank("ret_1d", 21),
-        "price_pct_from_rolling_max_21d": div(c("close") - c("rolling_max_21d"), c("rolling_max_21d")),
-        "mean_reversion_flag": F.when(c("close_zscore_21d") < -2, 1).otherwise(0).cast("int"),
+        "ret_std_5d": lambda: rolling_std("ret_1d", 5),
+        "ret_std_21d": lambda: rolling_std("ret_1d", 21),
+        "atr_14d": lambda: rolling_mean("true_range", 14),
+        "price_vs_sma_21": lambda: div(c("close") - c("sma_21"), c("sma_21")),
+        "ret_1d_std_21d": lambda: rolling_std("ret_1d", 21),
+        "ret_1d_rank_21d": lambda: rolling_pct_rank("ret_1d", 21),
+        "price_pct_from_rolling_max_21d": lambda: div(c("close") - c("rolling_max_21d"), c("rolling_max_21d")),
+        "mean_reversion_flag": lambda: F.when(c("close_zscore_21d") < -2, 1).otherwise(0).cast("int"),
     }
 
 
-def _stage_3() -> dict[str, Column]:
+def _stage_3() -> dict[str, Callable[[], Column]]:
     c = F.col
     return {
-        "sma_21_slope": c("sma_21") - lag("sma_21", 5),
-        "ret_1d_zscore_21d": div(c("ret_1d"), c("ret_1d_std_21d")),
+        "sma_21_slope": lambda: c("sma_21") - lag("sma_21", 5),
+        "ret_1d_zscore_21d": lambda: div(c("ret_1d"), c("ret_1d_std_21d")),
     }
 
 
+# Stage-1 columns that other stage-1 columns read by name.
+_EARLY = ["true_range", "body_size", "upper_wick", "lower_wick", "candle_range", "prev_close", "gap_open", "ret_5d_f"]
+
+
 def _wanted(stage: dict[str, list[str]], blocks: list[str]) -> list[str]:
     names: list[str] = []
     for b in blocks:
@@ -188,10 +203,18 @@ def compute_blocks(series: DataFrame, blocks: list[str] | None = None) -> DataFr
     """
     blocks = blocks or BLOCK_ORDER
     out = series
-    for stage_cols, exprs in ((_STAGE_1, _stage_1()), (_STAGE_2, _stage_2()), (_STAGE_3, _stage_3())):
-        names = [n for n in _wanted(stage_cols, blocks) if n not in out.columns]
+    first = _stage_1()
+    # Row-local shape columns and the previous close come first, so the ratios
+    # built on them can refer to them by name.
+    early = [n for n in _wanted(_STAGE_1, blocks) if n in _EARLY]
+    if early:
+        out = out.withColumns({n: first[n]() for n in early})
+    present = set(out.columns)
+    for stage_cols, exprs in ((_STAGE_1, first), (_STAGE_2, _stage_2()), (_STAGE_3, _stage_3())):
+        names = [n for n in _wanted(stage_cols, blocks) if n not in present]
         if names:
-            out = out.withColumns({n: exprs[n] for n in names})
+            out = out.withColumns({n: exprs[n]() for n in names})
+            present.update(names)
     if "trend" in blocks:
         # The EMA pass runs last and reuses the windows' exchange and sort.
         out = with_macd(out, clustered=True)

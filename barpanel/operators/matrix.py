@@ -37,9 +37,10 @@ def feature_matrix(series: DataFrame) -> DataFrame:
     columns are filled only when that block keeps the row too.
     """
     raw = compute_blocks(series, BLOCK_ORDER)
-    flags = {
-        name: complete(raw, BAR_COLUMNS + BLOCKS[name]) for name in BLOCK_ORDER if name != "targets"
-    }
+    # One completeness flag per block, computed once and referenced by name.
+    flagged = raw.withColumns(
+        {f"_ok_{name}": complete(raw, BAR_COLUMNS + BLOCKS[name]) for name in BLOCK_ORDER if name != "targets"}
+    )
     owner: dict[str, str] = {}
     for name in BLOCK_ORDER:
         for c in BLOCKS[name]:
@@ -50,8 +51,8 @@ def feature_matrix(series: DataFrame) -> DataFrame:
         if block_name is None or block_name in ("price_action", "targets"):
             out.append(F.col(c))
         else:
-            out.append(F.when(flags[block_name], F.col(c)).alias(c))
-    return raw.where(flags["price_action"]).select(*out)
+            out.append(F.when(F.col(f"_ok_{block_name}"), F.col(c)).alias(c))
+    return flagged.where(F.col("_ok_price_action")).select(*out)
 
 
 def latest_rows(df: DataFrame, columns: list[str], key: str = "ticker", order: str = "date") -> DataFrame:

@@ -109,3 +109,32 @@ def test_forward_log_return_and_frames(aaa):
     assert samples[1]["y"] == pytest.approx(0.167054, abs=1e-6)
     # The label equals the frame's last log return: the documented leak.
     assert samples[1]["x"][-1][0] == pytest.approx(samples[1]["y"], abs=1e-6)
+
+
+def test_ema_matches_pandas_recursion(spark):
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(11)
+    rows = []
+    expected = {}
+    for t in ("P", "Q"):
+        n = 300
+        close = 50 + np.cumsum(rng.normal(size=n))
+        close[[0, 1, 40, 41, 42, 150]] = np.nan
+        dates = pd.bdate_range("2022-01-03", periods=n).date
+        s = pd.Series(close)
+        fast = s.ewm(span=12, adjust=False).mean()
+        slow = s.ewm(span=26, adjust=False).mean()
+        macd = fast - slow
+        signal = macd.ewm(span=9, adjust=False).mean()
+        expected[t] = (fast.to_numpy(), slow.to_numpy(), signal.to_numpy())
+        rows += [(t, d, 1, 1, 1, None if np.isnan(c) else float(c), 1) for d, c in zip(dates, close)]
+    out = with_macd(clean_series(bars_df(spark, rows)))
+    for t in ("P", "Q"):
+        got = out.where(F.col("ticker") == t).orderBy("date").select("ema_12", "ema_26", "macd_signal").collect()
+        for j, name in enumerate(("ema_12", "ema_26", "macd_signal")):
+            g = np.array([np.nan if r[name] is None else r[name] for r in got])
+            e = expected[t][j]
+            assert np.array_equal(np.isnan(g), np.isnan(e))
+            assert np.allclose(g[~np.isnan(g)], e[~np.isnan(e)], rtol=1e-12, atol=1e-12)
