@@ -23,7 +23,6 @@ and ``macd_hist = macd - macd_signal``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MACD_COLUMNS = ["ema_12", "ema_26", "macd", "macd_signal", "macd_hist"]
@@ -116,7 +115,7 @@ def with_macd(
     out_schema = T.StructType(df.schema.fields + [T.StructField(c, T.DoubleType()) for c in MACD_COLUMNS])
     mapped = df.mapInPandas(_macd_batches(key, price, fast, slow, signal), out_schema)
     # pandas carries a missing average as NaN; the panel's missing marker is NULL.
-    return mapped.select(
-        *[F.col(c) for c in df.columns],
-        *[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) for c in MACD_COLUMNS],
+    return mapped.selectExpr(
+        *[f"`{c}`" for c in df.columns],
+        *[f"CASE WHEN NOT isnan(`{c}`) THEN `{c}` END AS `{c}`" for c in MACD_COLUMNS],
     )

@@ -35,7 +35,6 @@ and one sort for every block together, and the EMA pass reuses them.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -222,15 +221,19 @@ def compute_blocks(series: DataFrame, blocks: list[str] | None = None) -> DataFr
 
 
 def complete(df: DataFrame, columns: list[str]) -> Column:
-    """True when none of ``columns`` is NULL or NaN (infinities count as present)."""
+    """True when none of ``columns`` is NULL or NaN (infinities count as present).
+
+    Built as one SQL expression: a single call instead of several per column.
+    """
     checks = []
     for f in df.schema.fields:
         if f.name in columns:
-            ok = F.col(f.name).isNotNull()
+            name = f"`{f.name}`"
             if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-                ok = ok & ~F.isnan(F.col(f.name))
-            checks.append(ok)
-    return reduce(lambda a, b: a & b, checks, F.lit(True))
+                checks.append(f"({name} IS NOT NULL AND NOT isnan({name}))")
+            else:
+                checks.append(f"{name} IS NOT NULL")
+    return F.expr(" AND ".join(checks) or "true")
 
 
 def block(series: DataFrame, name: str) -> DataFrame:

@@ -49,10 +49,10 @@ def feature_matrix(series: DataFrame) -> DataFrame:
     for c in matrix_columns():
         block_name = owner.get(c)
         if block_name is None or block_name in ("price_action", "targets"):
-            out.append(F.col(c))
+            out.append(f"`{c}`")
         else:
-            out.append(F.when(F.col(f"_ok_{block_name}"), F.col(c)).alias(c))
-    return flagged.where(F.col("_ok_price_action")).select(*out)
+            out.append(f"CASE WHEN `_ok_{block_name}` THEN `{c}` END AS `{c}`")
+    return flagged.where(F.col("_ok_price_action")).selectExpr(*out)
 
 
 def latest_rows(df: DataFrame, columns: list[str], key: str = "ticker", order: str = "date") -> DataFrame:

@@ -155,9 +155,15 @@ def incremental_series(base: DataFrame, delta: DataFrame, mark, lookback: int =
     fresh = base.where(F.col("date") > F.lit(mark)).select(*BAR_COLUMNS).unionByName(delta.select(*BAR_COLUMNS))
     # Only tickers with new rows need their history.
     touched = fresh.select("ticker").distinct()
+    lookback_from = recent_days.join(touched, "ticker", "left_semi")
+    # The earliest date any touched ticker needs, as a literal the Parquet
+    # scan can use to skip row groups (and date partitions) entirely.
+    floor = lookback_from.agg(F.min("_since")).first()[0]
+    if floor is None:
+        return clean_series(fresh)
     history = (
-        base.where(F.col("date") <= F.lit(mark))
-        .join(recent_days.join(touched, "ticker", "left_semi"), "ticker")
+        base.where((F.col("date") <= F.lit(mark)) & (F.col("date") >= F.lit(floor)))
+        .join(lookback_from, "ticker")
         .where(F.col("date") >= F.col("_since"))
         .select(*BAR_COLUMNS)
     )

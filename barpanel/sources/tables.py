@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The nine value columns of a daily bar, in vendor order.
@@ -78,11 +77,8 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     if not floats:
         return df
-    return df.select(
-        *[
-            F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in floats else F.col(c)
-            for c in df.columns
-        ]
+    return df.selectExpr(
+        *[f"CASE WHEN NOT isnan(`{c}`) THEN `{c}` END AS `{c}`" if c in floats else f"`{c}`" for c in df.columns]
     )
 
 
