@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +86,38 @@ def load_frames(spark: SparkSession, path: str, size: int = fr.DEFAULT_SIZE) ->
     return df.select(*fr.FRAME_COLUMNS)
 
 
+def load_frame_files(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE) -> DataFrame:
+    """Read frames stored one file per frame as ``<root>/<TICKER>/frames_<size>/frame_<NNN>.parquet``.
+
+    The files hold ``date`` and the three channels; the ticker and frame
+    number come from each file's path. Unreadable files are skipped, and the
+    job fails when no frame of that size exists. All files are read by one
+    distributed scan, not one by one.
+    """
+    pattern = f"{root.rstrip('/')}/*/frames_{size}/frame_*.parquet"
+    path_re = rf"/([^/]+)/frames_{size}/frame_([0-9]+)\.parquet$"
+    try:
+        df = (
+            spark.read.option("ignoreCorruptFiles", "true")
+            .schema("date date, log_return double, volume_z double, price_norm double")
+            .parquet(pattern)
+        )
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no frame files of size {size} under {root}") from err
+    file_path = F.col("_metadata.file_path")
+    frames = df.select(
+        F.regexp_extract(file_path, path_re, 1).alias("ticker"),
+        F.regexp_extract(file_path, path_re, 2).cast("bigint").alias("frame_id"),
+        "date",
+        *fr.CHANNELS,
+        F.lit(size).cast("int").alias("size"),
+        F.lit("frame").alias("kind"),
+    )
+    if frames.limit(1).count() == 0:
+        raise FileNotFoundError(f"no readable frame files of size {size} under {root}")
+    return frames
+
+
 def write_samples(samples: DataFrame, path: str, overwrite: bool = False) -> None:
     """Store samples as one table of keys, input matrix and label; fails when there is none."""
     if samples.limit(1).count() == 0:

@@ -104,3 +104,33 @@ def test_stored_frames_round_trip(spark, sf001, scratch):
     assert back.count() == jobs.tumbling_frames_job(spark, sf001).count()
     with pytest.raises(FileNotFoundError):
         jobs.load_frames(spark, path, size=20)
+
+
+def test_frame_files_take_ticker_from_path(spark, scratch):
+    import os
+
+    import pandas as pd
+
+    from barpanel.plans.frames import load_frame_files
+
+    for ticker, frames in (("AAA", 2), ("NA", 1)):
+        folder = os.path.join(scratch, ticker, "frames_3")
+        os.makedirs(folder)
+        for i in range(frames):
+            pdf = pd.DataFrame(
+                {
+                    "date": pd.to_datetime(["2024-01-02", "2024-01-03", "2024-01-04"]).date,
+                    "log_return": [0.1, None, 0.3],
+                    "volume_z": [0.0, 1.0, -1.0],
+                    "price_norm": [1.0, 1.1, 1.2],
+                }
+            )
+            pdf.to_parquet(os.path.join(folder, f"frame_{i:03d}.parquet"), index=False)
+    # A deliberately corrupt file, made up for this test.
+    with open(os.path.join(scratch, "AAA", "frames_3", "frame_009.parquet"), "wb") as fh:
+        fh.write(b"not a parquet file")
+    got = load_frame_files(spark, scratch, 3)
+    counts = {(r["ticker"], r["frame_id"]): r["count"] for r in got.groupBy("ticker", "frame_id").count().collect()}
+    assert counts == {("AAA", 0): 3, ("AAA", 1): 3, ("NA", 0): 3}
+    with pytest.raises(FileNotFoundError):
+        load_frame_files(spark, scratch, 5)
