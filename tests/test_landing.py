@@ -170,3 +170,26 @@ def test_daily_update_rerun_is_noop(spark, scratch):
     assert landing.run_daily_update(spark, lines, table, f"{scratch}/q") == 3
     assert landing.run_daily_update(spark, lines, table, f"{scratch}/q") == 0
     assert spark.read.parquet(table).select(*BAR_COLUMNS).count() == 4
+
+
+def test_reload_csv_tables_keeps_going_and_keeps_old_table(spark, scratch):
+    import os
+
+    from barpanel.sources.csv_tables import reload_csv_tables
+
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    # Made-up side tables for this test.
+    with open(os.path.join(folder, "Sectors.CSV"), "w") as fh:
+        fh.write("ticker,weight\nNA,0.5\nQQ,1.5\n")
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("ignored\n")
+    report = {r["table"]: r for r in reload_csv_tables(spark, folder, os.path.join(scratch, "tables")).collect()}
+    assert report["sectors"]["rows"] == 2 and report["sectors"]["error"] is None
+    assert spark.table("sectors").where("ticker = 'NA'").count() == 1
+    # Replace the file with a broken one: the reload reports it, the old table stays.
+    with open(os.path.join(folder, "Sectors.CSV"), "w") as fh:
+        fh.write('ticker,weight\n"NA,0.5\nQQ,1.5,9,9\n')
+    report = {r["table"]: r for r in reload_csv_tables(spark, folder, os.path.join(scratch, "tables")).collect()}
+    assert report["sectors"]["error"] is not None
+    assert spark.table("sectors").count() == 2
