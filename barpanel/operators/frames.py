@@ -27,24 +27,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barpanel.functions import by_ticker, div, lead, safe_log_ratio, whole_series
+from barpanel.functions import by_ticker, div, lag, lead, safe_log_ratio, whole_series
 
 CHANNELS = ["log_return", "volume_z", "price_norm"]
 DEFAULT_SIZE = 252
 FRAME_COLUMNS = ["ticker", "frame_id", "date"] + CHANNELS + ["size", "kind"]
 
 
-def frame_features(series: DataFrame) -> DataFrame:
-    """The three framing channels for every series row (plus the inputs labels need)."""
-    wt = whole_series()
+def frame_features(series: DataFrame, causal: bool = False) -> DataFrame:
+    """The three framing channels for every series row (plus the inputs labels need).
+
+    With ``causal=True`` no channel looks ahead: ``log_return`` is the trailing
+    ``ln(closeadj / previous closeadj)`` and ``volume_z`` uses the expanding
+    mean and deviation up to the current row, so a sample's inputs never
+    contain its label. Model scores meant to be reported should use it.
+    """
+    expanding = by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wt = expanding if causal else whole_series()
     v = F.coalesce(F.col("volume"), F.lit(0.0))
     z = F.try_divide(v - F.avg(v).over(wt), F.stddev_samp(v).over(wt))
-    first_price = F.first("closeadj").over(by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first_price = F.first("closeadj").over(expanding)
+    if causal:
+        log_return = safe_log_ratio(F.col("closeadj"), lag("closeadj", 1))
+    else:
+        log_return = safe_log_ratio(lead("closeadj", 1), F.col("closeadj"))
     return series.select(
         "ticker",
         "date",
         "closeadj",
-        safe_log_ratio(lead("closeadj", 1), F.col("closeadj")).alias("log_return"),
+        log_return.alias("log_return"),
         F.coalesce(z, F.lit(0.0)).alias("volume_z"),
         div(F.col("closeadj"), first_price).alias("price_norm"),
         lead("closeadj", 1).alias("next_closeadj"),
@@ -56,7 +67,6 @@ def number_frames(channels: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     """Frame number and kind for every row of tickers with at least ``size`` rows."""
     n = F.count(F.lit(1)).over(whole_series())
     position = F.row_number().over(by_ticker()) - 1
-    full_frames = F.floor(n / size)
     frame_id = F.floor(position / size)
     return (
         channels.withColumn("_n", n)

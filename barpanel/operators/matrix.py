@@ -90,3 +90,18 @@ def freshness_check(block_rows: DataFrame, matrix_rows: DataFrame) -> DataFrame:
         "matrix_last",
         (~F.col("block_last").eqNullSafe(F.col("matrix_last"))).alias("stale"),
     )
+
+
+def block_coverage(series: DataFrame) -> DataFrame:
+    """Per ticker: series rows and how many rows each feature block keeps.
+
+    Explains the matrix's blank blocks (warm-up rows, halts, flat bars, NULLs)
+    ticker by ticker, from one windowed pass and one aggregate that reuses its
+    by-ticker partitioning.
+    """
+    raw = compute_blocks(series, BLOCK_ORDER)
+    counts = [F.count(F.lit(1)).alias("series_rows")]
+    for name in BLOCK_ORDER:
+        if name != "targets":
+            counts.append(F.count_if(complete(raw, BAR_COLUMNS + BLOCKS[name])).alias(f"{name}_rows"))
+    return raw.groupBy("ticker").agg(*counts)

@@ -69,18 +69,29 @@ def ticker_year_coverage(channels: DataFrame, size: int = DEFAULT_SIZE) -> DataF
     )
 
 
-def sliding_windows(channels: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
-    """NULL-free stride-one windows of ``size`` rows inside each (ticker, year)."""
-    year = Window.partitionBy("ticker", "year")
-    ahead = Window.partitionBy("ticker", "year").orderBy("date").rowsBetween(0, size - 1)
+def sliding_windows(
+    channels: DataFrame, size: int = DEFAULT_SIZE, include_last: bool = False, by_year: bool = True
+) -> DataFrame:
+    """NULL-free stride-one windows of ``size`` rows inside each (ticker, year).
+
+    By default the last possible window of a year is omitted, as the
+    long-standing convention does. ``include_last=True`` keeps it (a year of
+    ``h`` rows then gives ``h - size + 1`` windows); ``by_year=False`` slides
+    over each ticker's whole series instead of within calendar years (the
+    ``year`` column is then the year of the window's first row).
+    """
+    keys = ["ticker", "year"] if by_year else ["ticker"]
+    group = Window.partitionBy(*keys)
+    ahead = Window.partitionBy(*keys).orderBy("date").rowsBetween(0, size - 1)
     vec = F.array(*[F.col(c) for c in CHANNELS])
+    last_start = F.col("_h") - size + (1 if include_last else 0)
     return (
-        channels.withColumn("_h", F.count(F.lit(1)).over(year))
-        .where(F.col("_h") > size)
-        .withColumn("_i", F.row_number().over(Window.partitionBy("ticker", "year").orderBy("date")))
+        channels.withColumn("_h", F.count(F.lit(1)).over(group))
+        .where(last_start >= 1)
+        .withColumn("_i", F.row_number().over(Window.partitionBy(*keys).orderBy("date")))
         .withColumn("_nulls", F.sum(_has_null().cast("int")).over(ahead))
         .withColumn("x", F.collect_list(vec).over(ahead))
-        .where((F.col("_i") <= F.col("_h") - size) & (F.col("_nulls") == 0))
+        .where((F.col("_i") <= last_start) & (F.col("_nulls") == 0))
         .select(
             "ticker",
             "year",

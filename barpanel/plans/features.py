@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barpanel.operators import features as fx
-from barpanel.operators.matrix import feature_matrix, freshness_check, latest_rows
+from barpanel.operators.matrix import block_coverage, feature_matrix, freshness_check, latest_rows
 from barpanel.operators.series import clean_series, restrict_to_universe
 from barpanel.sources.snapshots import write_snapshot
 from barpanel.sources.tables import read_bars, read_universe_list
@@ -102,6 +102,11 @@ def feature_freshness_check_job(spark: SparkSession, root: str) -> DataFrame:
     return freshness_check(block, matrix)
 
 
+def feature_block_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: series rows and the rows each feature block keeps."""
+    return block_coverage(series_of(spark, root))
+
+
 def write_features(df: DataFrame, root: str, name: str, as_of) -> str:
     """Store a block, the targets or the matrix as the ``as_of`` snapshot of ``name``."""
     return write_snapshot(df, root, name, as_of)

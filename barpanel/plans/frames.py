@@ -18,9 +18,9 @@ from barpanel.sources.tables import read_bars, read_universe_list
 SERIES_COLUMNS = ["ticker", "date", "close", "volume", "closeadj"]
 
 
-def _channels(spark: SparkSession, root: str) -> DataFrame:
+def _channels(spark: SparkSession, root: str, causal: bool = False) -> DataFrame:
     bars = read_bars(spark, root)
-    return fr.frame_features(clean_series(bars, SERIES_COLUMNS))
+    return fr.frame_features(clean_series(bars, SERIES_COLUMNS), causal=causal)
 
 
 def frame_features_job(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +178,12 @@ def ticker_year_coverage_job(spark: SparkSession, root: str, size: int = yr.DEFA
 # -------------------------------------------------------------------- models
 
 
-def prepared_samples(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE):
+def causal_training_set_job(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE) -> DataFrame:
+    """Samples whose channels use only past rows, so no input contains the label."""
+    return fr.training_samples(_channels(spark, root, causal=True), size)
+
+
+def prepared_samples(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE, causal: bool = False):
     """Samples with their split, the fill values, and model-ready features.
 
     The split samples are checkpointed so that the means, the fit and the
@@ -187,14 +192,15 @@ def prepared_samples(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE
     from barpanel.config import checkpoint_root
 
     checkpoint_root(spark)
-    split = md.ordered_split(build_training_set_job(spark, root, size)).checkpoint()
+    samples = fr.training_samples(_channels(spark, root, causal=causal), size)
+    split = md.ordered_split(samples).checkpoint()
     means = md.imputation_means(split, 3 * size).checkpoint()
     ready = md.fill_inputs(split, means)
     return split, means, ready
 
 
-def _fit_and_score(spark: SparkSession, root: str, kind: str, size: int, save_to: str | None):
-    split, means, ready = prepared_samples(spark, root, size)
+def _fit_and_score(spark: SparkSession, root: str, kind: str, size: int, save_to: str | None, causal: bool = False):
+    split, means, ready = prepared_samples(spark, root, size, causal)
     train = ready.where(F.col("split") == "train")
     test = ready.where(F.col("split") == "test")
     n_train = train.count()
@@ -217,6 +223,12 @@ def train_gbt_model_job(spark: SparkSession, root: str, size: int = fr.DEFAULT_S
     return md.regression_metrics(scored, n_train)
 
 
+def causal_ridge_model_job(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE, save_to: str | None = None) -> DataFrame:
+    """Hold-out scores of the ridge model fitted on leak-free (causal) samples."""
+    scored, n_train = _fit_and_score(spark, root, "ridge", size, save_to, causal=True)
+    return md.regression_metrics(scored, n_train)
+
+
 def score_holdout_samples_job(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE, save_to: str | None = None) -> DataFrame:
     """Per-sample hold-out predictions of the ridge model."""
     scored, _ = _fit_and_score(spark, root, "ridge", size, save_to)

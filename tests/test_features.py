@@ -136,3 +136,16 @@ def test_feature_matrix_shape(spark, sf001):
     u = read_universe_list(spark, sf001).select("ticker").distinct()
     assert m.count() == pa.join(u, "ticker", "left_semi").count()
     assert m.groupBy("ticker", "date").count().where("count > 1").count() == 0
+
+
+def test_block_coverage_counts_each_block(spark):
+    from barpanel.operators.matrix import block_coverage
+
+    bars = clean_bars(spark, "A", 50).unionByName(clean_bars(spark, "B", 23, step=0.9))
+    series = clean_series(bars)
+    cov = {r["ticker"]: r.asDict() for r in block_coverage(series).collect()}
+    for name in BLOCK_ORDER[:-1]:
+        kept = {r["ticker"]: r["count"] for r in block(series, name).groupBy("ticker").count().collect()}
+        for t in ("A", "B"):
+            assert cov[t][f"{name}_rows"] == kept.get(t, 0)
+    assert cov["A"]["series_rows"] == 50 and cov["B"]["series_rows"] == 23

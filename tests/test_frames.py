@@ -134,3 +134,33 @@ def test_frame_files_take_ticker_from_path(spark, scratch):
     assert counts == {("AAA", 0): 3, ("AAA", 1): 3, ("NA", 0): 3}
     with pytest.raises(FileNotFoundError):
         load_frame_files(spark, scratch, 5)
+
+
+def test_window_switches(spark):
+    rows = _year_rows(2019, 30, 0) + _year_rows(2020, 4, 30) + _year_rows(2021, 5, 34) + _year_rows(2022, 6, 39)
+    channels = yr.window_features(clean_series(bars_df(spark, rows)), 5)
+    last = {r["year"]: r["count"] for r in yr.sliding_windows(channels, 5, include_last=True).groupBy("year").count().collect()}
+    assert last == {2019: 6, 2021: 1, 2022: 2}
+    whole = yr.sliding_windows(channels, 5, by_year=False)
+    # 45 rows, starts 1..40; NULL-free once the 21-row volume mean exists (row 21 on).
+    assert whole.count() == 40 - 20
+
+
+def test_causal_channels_do_not_look_ahead(spark):
+    bars = clean_bars(spark, "C", 30)
+    full = fr.frame_features(clean_series(bars), causal=True)
+    head = fr.frame_features(clean_series(bars.where(F.col("date") <= F.lit(dt.date(2020, 1, 28)))), causal=True)
+    joined = full.join(head, ["ticker", "date"]).collect()
+    assert len(joined) == head.count() > 0
+    for r in full.join(head.withColumnsRenamed({c: c + "_h" for c in fr.CHANNELS}), ["ticker", "date"]).collect():
+        for c in fr.CHANNELS:
+            a, b = r[c], r[c + "_h"]
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12, abs=1e-12)
+
+
+def test_causal_samples_do_not_contain_label(spark):
+    channels = fr.frame_features(clean_series(clean_bars(spark, "F", 40)), causal=True)
+    samples = fr.training_samples(channels, 7).collect()
+    assert samples
+    for s in samples:
+        assert s["x"][-1][0] != pytest.approx(s["y"], rel=1e-6)
