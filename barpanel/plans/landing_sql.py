@@ -112,3 +112,31 @@ DAILY_UPDATE_SQL = f"""
 SELECT DISTINCT {_BAR} FROM ({INGEST_DAILY_CSV_SQL})
 WHERE {_MARK} IS NULL OR date > {_MARK}
 """
+
+# Deliveries applied one at a time, in landing order, by a recursive walk:
+# each appends its distinct rows dated after the mark it finds, then the mark
+# becomes the greatest date in the table.
+STREAM_DAILY_MERGE_SQL = f"""
+WITH RECURSIVE d AS (
+  SELECT file_name, landed_at, max(date) AS max_date,
+         row_number() OVER (ORDER BY landed_at, file_name) AS k
+  FROM landed_bars GROUP BY file_name, landed_at
+),
+walk(k, mark_before, mark_after) AS (
+  SELECT CAST(0 AS BIGINT), CAST(NULL AS DATE), (SELECT max(date) FROM price_bars)
+  UNION ALL
+  SELECT d.k, w.mark_after,
+         CASE WHEN w.mark_after IS NULL OR d.max_date > w.mark_after THEN d.max_date ELSE w.mark_after END
+  FROM walk w JOIN d ON d.k = w.k + 1
+),
+appended AS (
+  SELECT DISTINCT l.file_name, l.landed_at, {", ".join("l." + c for c in _BAR.split(", "))}
+  FROM landed_bars l
+  JOIN d ON l.file_name = d.file_name AND l.landed_at = d.landed_at
+  JOIN walk w ON w.k = d.k
+  WHERE w.mark_before IS NULL OR l.date > w.mark_before
+)
+SELECT {_BAR} FROM price_bars
+UNION ALL
+SELECT {_BAR} FROM appended
+"""
