@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature jobs, used as test oracles.
+"""Independent SQL statements (DuckDB dialect) for the feature jobs, used as test oracles.
 
 Each statement reads the stored tables as views named after them and states
 the same result as the matching job in :mod:`barpanel.plans.features`,

@@ -194,8 +194,9 @@ def prepared_samples(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE
     checkpoint_root(spark)
     samples = fr.training_samples(_channels(spark, root, causal=causal), size)
     split = md.ordered_split(samples).checkpoint()
-    means = md.imputation_means(split, 3 * size).checkpoint()
-    ready = md.fill_inputs(split, means)
+    fill = md.fill_values(md.imputation_means(split, 3 * size))
+    means = spark.createDataFrame(list(enumerate(fill)), "position int, mean double")
+    ready = md.fill_inputs(split, fill)
     return split, means, ready
 
 
@@ -203,10 +204,11 @@ def _fit_and_score(spark: SparkSession, root: str, kind: str, size: int, save_to
     split, means, ready = prepared_samples(spark, root, size, causal)
     train = ready.where(F.col("split") == "train")
     test = ready.where(F.col("split") == "test")
-    n_train = train.count()
+    stats = md.label_stats(train)
+    n_train = stats[0]
     if n_train == 0:
         raise ValueError("the train split is empty; there is nothing to fit")
-    model = md.train_ridge(train) if kind == "ridge" else md.train_gbt(train)
+    model = md.train_ridge(train, stats=stats) if kind == "ridge" else md.train_gbt(train)
     md.save_model(model, means, save_to or run_folder(spark, f"{kind}-model"))
     return model.transform(test), n_train
 

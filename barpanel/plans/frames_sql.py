@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the framing, split and window jobs.
+"""Independent SQL statements (DuckDB dialect) for the framing, split and window jobs.
 
 Each statement reads the stored tables as views named after them and states
 the same result as the matching job in :mod:`barpanel.plans.frames`, with
