@@ -186,14 +186,16 @@ def causal_training_set_job(spark: SparkSession, root: str, size: int = fr.DEFAU
 def prepared_samples(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE, causal: bool = False):
     """Samples with their split, the fill values, and model-ready features.
 
-    The split samples are checkpointed so that the means, the fit and the
-    scoring all see one computation of them.
+    The samples are checkpointed so that the split, the means, the fit and
+    the scoring all see one computation of them.
     """
     from barpanel.config import checkpoint_root
 
     checkpoint_root(spark)
-    samples = fr.training_samples(_channels(spark, root, causal=causal), size)
-    split = md.ordered_split(samples).checkpoint()
+    # Checkpoint the samples once: the split, the means, the fit and the
+    # scoring all read them, and the checkpoint cuts their lineage.
+    samples = fr.training_samples(_channels(spark, root, causal=causal), size).checkpoint()
+    split = md.ordered_split(samples)
     fill = md.fill_values(md.imputation_means(split, 3 * size))
     means = spark.createDataFrame(list(enumerate(fill)), "position int, mean double")
     ready = md.fill_inputs(split, fill)
