@@ -33,17 +33,18 @@ def _any_null(cols: list[str]):
 def ticker_history_profile(bars: DataFrame) -> DataFrame:
     """Per ticker: span, rows, distinct dates, repeats, conflicting keys, weekends, nulls, halts, gaps.
 
-    Distinct rows are counted first, with exact copies collapsed map-side;
-    that smaller table is then clustered once by ticker and every later
-    aggregate and the gap window reuse the clustering.
+    Three aggregation levels, each with a map-side partial step: distinct
+    rows (exact copies collapse), then one row per (ticker, date) (versions of
+    a key collapse), then one row per ticker. Only the last level is
+    clustered by ticker, and by then a ticker holds at most one row per date,
+    however many copies or versions the input had.
     """
     distinct_rows = bars.groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     flat = (
         (F.col("open") == F.col("high")) & (F.col("high") == F.col("low")) & (F.col("low") == F.col("close"))
     )
     per_date = (
-        distinct_rows.repartition("ticker")
-        .groupBy("ticker", "date")
+        distinct_rows.groupBy("ticker", "date")
         .agg(
             F.sum("copies").alias("rows"),
             F.count(F.lit(1)).alias("versions"),
@@ -82,7 +83,12 @@ def quarantine_reasons(bars: DataFrame) -> DataFrame:
     and date).
     """
     rows = bars.select(*BAR_COLUMNS).distinct()
-    versions = F.count(F.lit(1)).over(Window.partitionBy("ticker", "date"))
+    # Versions per key from a partial aggregate joined back on the key: a hot
+    # key is counted map-side and its join partition can be split by AQE.
+    counts = rows.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("_versions")).alias("k")
+    same_key = F.col("r.ticker").eqNullSafe(F.col("k.ticker")) & F.col("r.date").eqNullSafe(F.col("k.date"))
+    rows = rows.alias("r").join(counts, same_key).select("r.*", "k._versions")
+    versions = F.col("_versions")
     non_positive = F.lit(False)
     for c in PRICES + ["closeadj"]:
         non_positive = non_positive | (F.col(c) <= 0)
@@ -96,7 +102,7 @@ def quarantine_reasons(bars: DataFrame) -> DataFrame:
         .when(~weekday(F.col("date")), F.lit("weekend"))
         .when(versions > 1, F.lit("conflicting_key"))
     )
-    return rows.withColumn("reason", reason)
+    return rows.withColumn("reason", reason).select(*BAR_COLUMNS, "reason")
 
 
 def split_quarantine(bars: DataFrame) -> tuple[DataFrame, DataFrame]:

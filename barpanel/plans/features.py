@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barpanel.config import bounded_broadcast
 from barpanel.operators import features as fx
-from barpanel.operators.matrix import block_coverage, feature_matrix, freshness_check, latest_rows
+from barpanel.operators.matrix import block_coverage, feature_matrix, latest_rows
 from barpanel.operators.series import clean_series, restrict_to_universe
 from barpanel.sources.snapshots import write_snapshot
 from barpanel.sources.tables import read_bars, read_universe_list
@@ -96,10 +97,25 @@ def missing_target_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_freshness_check_job(spark: SparkSession, root: str) -> DataFrame:
-    """Whether the universe matrix still reaches the price-action block's newest date."""
-    block = fx.price_action_features(series_of(spark, root)).select("date")
-    matrix = feature_matrix_job(spark, root).select("date")
-    return freshness_check(block, matrix)
+    """Whether the universe matrix still reaches the price-action block's newest date.
+
+    The matrix's rows are exactly the price-action rows of universe tickers,
+    so one price-action pass over all tickers, with a broadcast membership
+    flag, yields both dates; the matrix itself is never built.
+    """
+    block = fx.price_action_features(series_of(spark, root)).select("ticker", "date")
+    members = read_universe_list(spark, root).select("ticker").where(F.col("ticker").isNotNull())
+    flagged = block.join(
+        bounded_broadcast(members.withColumn("_member", F.lit(True))), "ticker", "left"
+    )
+    return flagged.agg(
+        F.max("date").alias("block_last"),
+        F.max(F.when(F.col("_member"), F.col("date"))).alias("matrix_last"),
+    ).select(
+        "block_last",
+        "matrix_last",
+        (~F.col("block_last").eqNullSafe(F.col("matrix_last"))).alias("stale"),
+    )
 
 
 def feature_block_coverage_job(spark: SparkSession, root: str) -> DataFrame:

@@ -149,3 +149,11 @@ def test_block_coverage_counts_each_block(spark):
         for t in ("A", "B"):
             assert cov[t][f"{name}_rows"] == kept.get(t, 0)
     assert cov["A"]["series_rows"] == 50 and cov["B"]["series_rows"] == 23
+
+
+def test_freshness_job_equals_matrix_dates(spark, sf001):
+    got = jobs.feature_freshness_check_job(spark, sf001).collect()[0]
+    block_last = jobs.price_action_features_job(spark, sf001).agg(F.max("date")).first()[0]
+    matrix_last = jobs.feature_matrix_job(spark, sf001).agg(F.max("date")).first()[0]
+    assert (got["block_last"], got["matrix_last"]) == (block_last, matrix_last)
+    assert got["stale"] == (block_last != matrix_last)
