@@ -55,6 +55,21 @@ def feature_matrix(series: DataFrame) -> DataFrame:
     return flagged.where(F.col("_ok_price_action")).selectExpr(*out)
 
 
+def merge_blocks(blocks: list[DataFrame], keys: tuple[str, ...] = ("ticker", "date")) -> DataFrame:
+    """Left-join stored blocks on ``keys``; the first block decides which rows exist.
+
+    A later block's columns that an earlier block already has are dropped
+    first, so the first occurrence wins (``ret_1d`` and ``true_range`` come
+    from the first block that has them). For blocks computed in the same job,
+    :func:`feature_matrix` gives the same result in one windowed pass.
+    """
+    out = blocks[0]
+    for b in blocks[1:]:
+        shared = [c for c in b.columns if c in out.columns and c not in keys]
+        out = out.join(b.drop(*shared), list(keys), "left")
+    return out
+
+
 def latest_rows(df: DataFrame, columns: list[str], key: str = "ticker", order: str = "date") -> DataFrame:
     """For each ``key``, the row with the greatest ``order`` value, projected to ``columns``.
 

@@ -100,7 +100,8 @@ def run_refresh_bars(spark: SparkSession, table: str, landed: DataFrame) -> int:
     Creates the table if absent. Rerunning on the same landed files appends
     nothing.
     """
-    ensure_table(spark, table)
+    # A missing base table takes the landed files' own bar schema.
+    ensure_table(spark, table, landed.select(*BAR_COLUMNS).schema)
     base = spark.read.parquet(table)
     mark = mg.high_water_mark(base)
     return append_delta(mg.merge_delta(landed, mark), table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barpanel.operators import features as fx
 from barpanel.operators.features import BLOCK_ORDER, BLOCKS, block
-from barpanel.operators.matrix import feature_matrix, freshness_check, latest_rows
+from barpanel.operators.matrix import feature_matrix, freshness_check, latest_rows, merge_blocks
 from barpanel.operators.series import clean_series
 from barpanel.plans import features as jobs
 from barpanel.plans import features_sql as sql
@@ -76,12 +76,9 @@ def test_fused_matrix_equals_joined_blocks(spark):
     series = clean_series(clean_bars(spark, "A", 60).unionByName(clean_bars(spark, "B", 45, step=0.7)))
     fused = feature_matrix(series)
     keys = ["ticker", "date"]
-    joined = block(series, "price_action")
-    for name in BLOCK_ORDER[1:]:
-        b = block(series, name)
-        own = [c for c in BLOCKS[name] if c not in joined.columns]
-        joined = joined.join(b.select(*keys, *own), keys, "left")
-    assert_frames_match(fused, joined.select(*fused.columns).toPandas(), keys)
+    joined = merge_blocks([block(series, name) for name in BLOCK_ORDER])
+    assert joined.columns == fused.columns
+    assert_frames_match(fused, joined.toPandas(), keys)
 
 
 def test_latest_rows_and_freshness(spark):
