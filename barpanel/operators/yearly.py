@@ -14,9 +14,10 @@ convention kept for compatibility) and must be free of NULL channels. A year
 with fewer than ``size`` rows instead gives one short "remainder" matrix of its
 NULL-free rows; a year of exactly ``size`` rows gives nothing.
 
-A window is gathered by ``collect_list`` over a frame of exactly ``size``
-following rows, and a remainder holds fewer than ``size`` rows: every matrix
-is bounded by the parameter. The (ticker, year) windows reuse the by-ticker
+A year is gathered once into a date-ordered array (at most 366 rows after the
+series reduction) and windows are sliced out of it; a remainder holds fewer
+than ``size`` rows. Every matrix is bounded by the parameter and every group
+by the calendar, and the (ticker, year) grouping reuses the by-ticker
 exchange of the channel windows.
 """
 
@@ -79,26 +80,28 @@ def sliding_windows(
     ``h`` rows then gives ``h - size + 1`` windows); ``by_year=False`` slides
     over each ticker's whole series instead of within calendar years (the
     ``year`` column is then the year of the window's first row).
+
+    Each group's rows are gathered once, in date order (a year holds at most
+    366 rows), and only the valid starts are sliced out of that array: the
+    work is proportional to the windows produced, not to ``size`` times every
+    row. The grouping reuses the by-ticker exchange of the channel windows.
     """
     keys = ["ticker", "year"] if by_year else ["ticker"]
-    group = Window.partitionBy(*keys)
-    ahead = Window.partitionBy(*keys).orderBy("date").rowsBetween(0, size - 1)
-    vec = F.array(*[F.col(c) for c in CHANNELS])
-    last_start = F.col("_h") - size + (1 if include_last else 0)
-    return (
-        channels.withColumn("_h", F.count(F.lit(1)).over(group))
-        .where(last_start >= 1)
-        .withColumn("_i", F.row_number().over(Window.partitionBy(*keys).orderBy("date")))
-        .withColumn("_nulls", F.sum(_has_null().cast("int")).over(ahead))
-        .withColumn("x", F.collect_list(vec).over(ahead))
-        .where((F.col("_i") <= last_start) & (F.col("_nulls") == 0))
-        .select(
-            "ticker",
-            "year",
-            F.lit("window").alias("kind"),
-            F.col("date").alias("start_date"),
-            F.col("x").cast("array<array<double>>").alias("x"),
-        )
+    row = F.struct(
+        F.col("date"), F.array(*[F.col(c) for c in CHANNELS]).alias("v"), _has_null().alias("bad")
+    )
+    groups = channels.groupBy(*keys).agg(F.sort_array(F.collect_list(row)).alias("_rows"))
+    starts_n = F.size("_rows") - size + (1 if include_last else 0)
+    starts = F.when(starts_n >= 1, F.sequence(F.lit(1), starts_n)).otherwise(F.array().cast("array<int>"))
+    exploded = groups.select(*keys, "_rows", F.explode(starts).alias("_i"))
+    window_rows = F.slice("_rows", F.col("_i"), size)
+    first = F.element_at("_rows", F.col("_i"))
+    return exploded.where(~F.exists(window_rows, lambda r: r["bad"])).select(
+        "ticker",
+        (F.col("year") if by_year else F.year(first["date"])).alias("year"),
+        F.lit("window").alias("kind"),
+        first["date"].alias("start_date"),
+        F.transform(window_rows, lambda r: r["v"]).cast("array<array<double>>").alias("x"),
     )
 
 

@@ -116,9 +116,11 @@ def test_snapshot_rerun_overwrites_only_its_day(spark, scratch):
         ("mean_reversion_signals_job", "MEAN_REVERSION_SIGNALS_SQL"),
     ],
 )
-def test_feature_jobs_match_sql(spark, sf001, job, statement):
-    got = getattr(jobs, job)(spark, sf001)
-    expected = duck(sf001, getattr(sql, statement))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feature_jobs_match_sql(spark, data_root, folder, job, statement):
+    root = f"{data_root}/{folder}"
+    got = getattr(jobs, job)(spark, root)
+    expected = duck(root, getattr(sql, statement))
     keys = [c for c in ("ticker", "date") if c in got.columns] or list(got.columns)
     assert_frames_match(got, expected, keys)
 

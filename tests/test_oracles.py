@@ -1,7 +1,9 @@
-"""Jobs against independent DuckDB statements over the stored sf0.01 tables."""
+"""Jobs against independent DuckDB statements over the stored sf0.01 and odd tables."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from barpanel.plans import frames, frames_sql, landing, landing_sql, universe, universe_sql
@@ -42,6 +44,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,statement,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf001, job, statement, keys):
-    assert_frames_match(job(spark, sf001), duck(sf001, statement), keys)
+def test_job_matches_sql(spark, data_root, folder, job, statement, keys):
+    root = os.path.join(data_root, folder)
+    assert_frames_match(job(spark, root), duck(root, statement), keys)
