@@ -60,3 +60,26 @@ def restrict_to_universe(df: DataFrame, universe: DataFrame) -> DataFrame:
     """
     tickers = universe.select("ticker").where(F.col("ticker").isNotNull())
     return df.join(bounded_broadcast(tickers), "ticker", "left_semi")
+
+
+def store_series(series: DataFrame, table: str, path: str, buckets: int) -> None:
+    """Store a clean series as a catalog table bucketed by ticker and sorted by date.
+
+    Later jobs that read it with :func:`read_series` run their per-ticker
+    windows without any exchange: the rows of a ticker already sit in one
+    bucket. Computing the series once and storing it this way saves both
+    shuffles (the key reduction and the clustering) in every job that reads it.
+    ``buckets`` should give buckets of a few hundred MB.
+    """
+    (
+        series.write.mode("errorifexists")
+        .option("path", path)
+        .bucketBy(buckets, "ticker")
+        .sortBy("ticker", "date")
+        .saveAsTable(table)
+    )
+
+
+def read_series(spark, table: str) -> DataFrame:
+    """Read a series stored by :func:`store_series` (its bucketing is kept)."""
+    return spark.table(table)

@@ -34,3 +34,19 @@ def test_block_plan_has_one_window_exchange(spark, sf001):
 def test_export_pushes_date_filter_to_scan(spark, sf001):
     plan = _plan(universe.export_filtered_bars_job(spark, sf001))
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,1998-01-01)" in plan
+
+
+def test_bucketed_series_needs_no_exchange(spark, sf001, scratch):
+    from barpanel.operators import features as fx
+    from barpanel.operators.series import read_series, store_series
+
+    series = features.series_of(spark, sf001)
+    store_series(series, "bucketed_series_test", f"{scratch}/series", 4)
+    stored = read_series(spark, "bucketed_series_test")
+    plan = _plan(fx.statistical_features(stored))
+    assert "Exchange" not in plan
+    expected = fx.statistical_features(series).toPandas()
+    from conftest import assert_frames_match
+
+    assert_frames_match(fx.statistical_features(stored), expected, ["ticker", "date"])
+    spark.sql("DROP TABLE bucketed_series_test")
