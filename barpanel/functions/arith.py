@@ -44,9 +44,3 @@ def safe_log_ratio(num, den) -> Column:
     """
     ratio = div(num, den)
     return F.when(ratio > 0, F.log(ratio))
-
-
-def nan_to_null(x) -> Column:
-    """Turn a floating NaN into NULL, leaving every other value alone."""
-    x = _c(x)
-    return F.when(~F.isnan(x), x)

@@ -44,11 +44,6 @@ def clean_series(bars: DataFrame, columns: list[str] | None = None) -> DataFrame
     )
 
 
-def universe_tickers(universe: DataFrame) -> DataFrame:
-    """Distinct, non-null tickers of a ticker list, compared exactly (case and blanks count)."""
-    return universe.select("ticker").where(F.col("ticker").isNotNull()).distinct()
-
-
 def restrict_to_universe(df: DataFrame, universe: DataFrame) -> DataFrame:
     """Keep the rows of ``df`` whose ticker is in ``universe``.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,8 +235,3 @@ def score_holdout_samples_job(spark: SparkSession, root: str, size: int = fr.DEF
     """Per-sample hold-out predictions of the ridge model."""
     scored, _ = _fit_and_score(spark, root, "ridge", size, save_to)
     return md.holdout_predictions(scored)
-
-
-def model_folder(root: str, name: str) -> str:
-    """Conventional location of a saved model under ``root``."""
-    return os.path.join(root, name)

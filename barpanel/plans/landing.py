@@ -7,8 +7,6 @@ the corresponding writes against a table folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,8 +152,3 @@ def run_daily_update(spark: SparkSession, lines: DataFrame, table: str, quaranti
 def append_feature_rows(features: DataFrame, path: str) -> int:
     """Append newly computed feature rows to a stored feature table."""
     return append_delta(features, path)
-
-
-def staging_folder(root: str, name: str) -> str:
-    """Path of table ``name`` inside a writable ``root``."""
-    return os.path.join(root, name)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barpanel.operators import quality as qa
 from barpanel.operators import universe as uv
@@ -137,8 +136,3 @@ def ticker_history_profile_job(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_bars_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct base bars with the first sanity rule each breaks (NULL if valid)."""
     return qa.quarantine_reasons(read_bars(spark, root))
-
-
-def latest_metric_date(spark: SparkSession, root: str):
-    """The newest metric date (a scalar)."""
-    return read_metrics(spark, root).agg(F.max("date")).first()[0]

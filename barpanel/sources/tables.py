@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 # The nine value columns of a daily bar, in vendor order.
 BAR_VALUES = ["open", "high", "low", "close", "volume", "closeadj", "closeunadj", "lastupdated"]
-PRICE_COLUMNS = ["open", "high", "low", "close", "volume", "closeadj", "closeunadj"]
 # The ten columns of a stored bar.
 BAR_COLUMNS = ["ticker", "date"] + BAR_VALUES
 

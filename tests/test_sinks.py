@@ -34,7 +34,7 @@ def test_quarantine_written_apart(spark, scratch):
 
 def test_select_universe_outputs(spark, sf001, scratch):
     paths = universe_jobs.run_select_universe(spark, sf001, scratch)
-    csv = spark.read.option("header", "true").csv(paths["universe"])
+    csv = universe_jobs.read_universe(spark, paths["universe"])
     assert csv.columns == ["ticker"]
     expected = {r["ticker"] for r in universe_jobs.select_universe_job(spark, sf001).collect()}
     assert {r["ticker"] for r in csv.collect()} == expected
