@@ -47,6 +47,14 @@ def incremental_price_action_features_job(spark: SparkSession, root: str) -> Dat
     return feats if mark is None else feats.where(F.col("date") > F.lit(mark))
 
 
+def stream_daily_merge_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed delivery, in landing order: the mark it finds and rows appended or ignored."""
+    from barpanel.streaming.daily_merge import delivery_audit
+
+    mark = mg.high_water_mark(read_bars(spark, root, ["date"]))
+    return delivery_audit(read_landed(spark, root), mark)
+
+
 def ingest_daily_csv_job(spark: SparkSession, root: str) -> DataFrame:
     """Typed valid rows of the downloaded CSV lines."""
     return csv_lines.ingest_daily_csv(read_raw_lines(spark, root))

@@ -140,3 +140,31 @@ SELECT {_BAR} FROM price_bars
 UNION ALL
 SELECT {_BAR} FROM appended
 """
+
+# The same walk, reported per delivery.
+STREAM_DAILY_MERGE_AUDIT_SQL = f"""
+WITH RECURSIVE d AS (
+  SELECT file_name, landed_at, max(date) AS max_date,
+         row_number() OVER (ORDER BY landed_at, file_name) AS k
+  FROM landed_bars GROUP BY file_name, landed_at
+),
+walk(k, mark_before, mark_after) AS (
+  SELECT CAST(0 AS BIGINT), CAST(NULL AS DATE), (SELECT max(date) FROM price_bars)
+  UNION ALL
+  SELECT d.k, w.mark_after,
+         CASE WHEN w.mark_after IS NULL OR d.max_date > w.mark_after THEN d.max_date ELSE w.mark_after END
+  FROM walk w JOIN d ON d.k = w.k + 1
+),
+tagged AS (
+  SELECT l.*, w.mark_before, (w.mark_before IS NULL OR l.date > w.mark_before) AS fresh
+  FROM landed_bars l
+  JOIN d ON l.file_name = d.file_name AND l.landed_at = d.landed_at
+  JOIN walk w ON w.k = d.k
+)
+SELECT t.file_name, timezone('UTC', t.landed_at) AS landed_at, any_value(t.mark_before) AS mark_before,
+  CAST(count(*) AS BIGINT) AS rows,
+  CAST((SELECT count(*) FROM (SELECT DISTINCT {_BAR} FROM tagged x
+        WHERE x.file_name = t.file_name AND x.landed_at = t.landed_at AND x.fresh)) AS BIGINT) AS appended,
+  CAST(count(*) FILTER (WHERE NOT t.fresh) AS BIGINT) AS ignored
+FROM tagged t GROUP BY t.file_name, t.landed_at
+"""

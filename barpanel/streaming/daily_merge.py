@@ -27,21 +27,61 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barpanel.config import has_data_files
+from barpanel.config import bounded_broadcast, has_data_files
 from barpanel.sources.tables import BAR_COLUMNS, LANDED_SCHEMA
 
 
-def apply_deliveries(rows: DataFrame, mark) -> DataFrame:
-    """The rows that deliveries in ``rows`` append, given the mark before the first one."""
+def delivery_marks(rows: DataFrame, mark) -> DataFrame:
+    """One row per delivery: ``file_name, landed_at`` and ``_mark``, the mark it finds.
+
+    A window over the deliveries (one row each, not over their rows) in
+    landing order: the table has as many rows as files ever delivered.
+    """
     deliveries = rows.groupBy("file_name", "landed_at").agg(F.max("date").alias("_max_date"))
     order = Window.orderBy("landed_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     start = F.lit(mark).cast("date")
-    marks = deliveries.select(
+    return deliveries.select(
         "file_name",
         "landed_at",
         F.greatest(start, F.max("_max_date").over(order)).alias("_mark"),
     )
-    joined = rows.join(F.broadcast(marks), ["file_name", "landed_at"])
+
+
+def delivery_audit(rows: DataFrame, mark) -> DataFrame:
+    """Per delivery, in landing order: the mark it finds, its rows, and how many it appends or ignores.
+
+    ``appended`` counts distinct rows dated after the mark (what the merge
+    writes); ``ignored`` counts rows at or before it (late corrections,
+    re-sent files, back-dated restatements).
+    """
+    marks = delivery_marks(rows, mark)
+    tagged = rows.join(bounded_broadcast(marks), ["file_name", "landed_at"])
+    fresh = F.col("_mark").isNull() | (F.col("date") > F.col("_mark"))
+    counts = tagged.groupBy("file_name", "landed_at", "_mark").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~fresh).alias("ignored"),
+    )
+    appended = (
+        tagged.where(fresh)
+        .select("file_name", "landed_at", *BAR_COLUMNS)
+        .distinct()
+        .groupBy("file_name", "landed_at")
+        .agg(F.count(F.lit(1)).alias("appended"))
+    )
+    return counts.join(appended, ["file_name", "landed_at"], "left").select(
+        "file_name",
+        "landed_at",
+        F.col("_mark").alias("mark_before"),
+        "rows",
+        F.coalesce(F.col("appended"), F.lit(0)).cast("bigint").alias("appended"),
+        "ignored",
+    )
+
+
+def apply_deliveries(rows: DataFrame, mark) -> DataFrame:
+    """The rows that deliveries in ``rows`` append, given the mark before the first one."""
+    marks = delivery_marks(rows, mark)
+    joined = rows.join(bounded_broadcast(marks), ["file_name", "landed_at"])
     kept = joined.where(F.col("_mark").isNull() | (F.col("date") > F.col("_mark")))
     return kept.select("file_name", "landed_at", *BAR_COLUMNS).distinct().select(*BAR_COLUMNS)
 

@@ -32,6 +32,7 @@ CASES = [
      ["ticker", "date", "lastupdated", "volumeavg1m", "volumeavg3m", "marketcap", "ev", "pe", "pb", "ps"]),
     (landing.incremental_price_action_features_job, landing_sql.INCREMENTAL_PRICE_ACTION_FEATURES_SQL, ["ticker", "date"]),
     (landing.ingest_daily_csv_job, landing_sql.INGEST_DAILY_CSV_SQL, ["file_name", "line_no"]),
+    (landing.stream_daily_merge_audit_job, landing_sql.STREAM_DAILY_MERGE_AUDIT_SQL, ["file_name", "landed_at"]),
     (landing.daily_update_job, landing_sql.DAILY_UPDATE_SQL, BAR_KEYS),
     (frames.frame_features_job, frames_sql.FRAME_FEATURES_SQL, ["ticker", "date"]),
     (frames.tumbling_frames_job, frames_sql.TUMBLING_FRAMES_SQL, ["ticker", "date"]),
