@@ -15,7 +15,7 @@ every per-ticker group downstream no matter how large the input grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barpanel.config import bounded_broadcast
@@ -25,14 +25,31 @@ from barpanel.sources.tables import BAR_COLUMNS
 KEY_PRIORITY = ["lastupdated", "close", "open", "high", "low", "volume", "closeadj", "closeunadj"]
 
 
-def clean_series(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def clean_series(bars: DataFrame, columns: list[str] | None = None, pre_aggregate: bool = True) -> DataFrame:
     """Reduce bars to one row per (ticker, date), latest ``lastupdated`` then larger close.
 
     ``columns`` limits the output to the listed bar columns (the winning row
     is still chosen on all of them).
+
+    ``pre_aggregate=True`` (the default) collapses copies map-side before any
+    shuffle, at the price of a second exchange before the per-ticker windows.
+    ``pre_aggregate=False`` clusters by ticker once and keeps each key's first
+    row inside the partition, so the windows that follow reuse that single
+    exchange: half the shuffle volume, for inputs known to carry few copies
+    (every copy of a key then travels to its ticker's task).
     """
     wanted = columns or BAR_COLUMNS
     priority = [c for c in KEY_PRIORITY if c in bars.columns]
+    if not pre_aggregate:
+        order = [F.col(c).desc_nulls_last() for c in priority]
+        first = F.row_number().over(Window.partitionBy("ticker", "date").orderBy(*order))
+        return (
+            bars.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+            .repartition("ticker")
+            .withColumn("_first", first)
+            .where(F.col("_first") == 1)
+            .select(*wanted)
+        )
     best = F.max(F.struct(*[F.col(c) for c in priority])).alias("_best")
     reduced = (
         bars.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())

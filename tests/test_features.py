@@ -156,3 +156,22 @@ def test_freshness_job_equals_matrix_dates(spark, sf001):
     matrix_last = jobs.feature_matrix_job(spark, sf001).agg(F.max("date")).first()[0]
     assert (got["block_last"], got["matrix_last"]) == (block_last, matrix_last)
     assert got["stale"] == (block_last != matrix_last)
+
+
+def test_series_options_agree_on_repeats(spark):
+    d = "2024-03-01"
+    rows = [
+        ("K", d, 1, 2, 1, 5.0, 10, 5.0, 5.0, "2024-03-02"),
+        ("K", d, 1, 2, 1, 7.0, 10, 7.0, 7.0, "2024-03-02"),
+        ("K", d, 1, 2, 1, None, 10, 9.0, 9.0, "2024-03-02"),
+        ("K", d, 1, 2, 1, 9.0, 10, 9.0, 9.0, "2024-03-01"),
+        ("K", d, 3, 2, 1, 7.0, 10, 7.0, 7.0, "2024-03-02"),
+        ("K", "2024-03-04", 1, 2, 1, None, None, None, None, "2024-03-04"),
+    ]
+    bars = bars_df(spark, rows)
+    a = sorted(tuple(r) for r in clean_series(bars).collect())
+    b = sorted(tuple(r) for r in clean_series(bars, pre_aggregate=False).collect())
+    assert a == b
+    assert len(a) == 2
+    # Latest lastupdated, then larger close (7.0), then larger open (3.0).
+    assert (a[0][2], a[0][5]) == (3.0, 7.0)

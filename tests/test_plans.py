@@ -50,3 +50,17 @@ def test_bucketed_series_needs_no_exchange(spark, sf001, scratch):
 
     assert_frames_match(fx.statistical_features(stored), expected, ["ticker", "date"])
     spark.sql("DROP TABLE bucketed_series_test")
+
+
+def test_single_exchange_series_option(spark, sf001):
+    from barpanel.operators import features as fx
+    from barpanel.operators.series import clean_series
+    from barpanel.sources.tables import read_bars
+    from conftest import assert_frames_match
+
+    bars = read_bars(spark, sf001)
+    one = fx.statistical_features(clean_series(bars, pre_aggregate=False))
+    plan = _plan(one)
+    assert len(BY_KEY.findall(plan)) == 0
+    assert plan.count("Exchange") == 1
+    assert_frames_match(one, fx.statistical_features(clean_series(bars)).toPandas(), ["ticker", "date"])
