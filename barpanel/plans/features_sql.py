@@ -198,3 +198,100 @@ l AS (
 SELECT ticker, date, close, close_mean_21d, close_std_21d, close_zscore_21d
 FROM l WHERE rn = 1 AND mean_reversion_flag = 1
 """
+
+
+def _ema_step(e: str, w: str, x: str, span: int) -> tuple[str, str]:
+    """SQL for one EMA step: the new average and its weight, from the previous ``e``, ``w`` and price ``x``."""
+    a = f"(CAST(2 AS DOUBLE) / CAST({span + 1} AS DOUBLE))"
+    w1 = f"({w} * (CAST(1 AS DOUBLE) - {a}))"
+    new_e = (
+        f"(CASE WHEN {e} IS NULL THEN {x} "
+        f"WHEN {x} IS NULL OR {e} = {x} THEN {e} "
+        f"ELSE ({w1} * {e} + {a} * {x}) / ({w1} + {a}) END)"
+    )
+    one = "CAST(1 AS DOUBLE)"
+    new_w = f"(CASE WHEN {e} IS NULL THEN {one} WHEN {x} IS NULL THEN {w1} ELSE {one} END)"
+    return new_e, new_w
+
+
+_E12, _W12 = _ema_step("p.e12", "p.w12", "r.close", 12)
+_E26, _W26 = _ema_step("p.e26", "p.w26", "r.close", 26)
+# The signal step reads this row's MACD, computed from this row's averages.
+_MACD_NOW = f"({_E12} - {_E26})"
+_SIG, _WSIG = _ema_step("p.sig", "p.wsig", _MACD_NOW, 9)
+
+# EMAs walked row by row per ticker with a recursive query, one step per row.
+MACD_SERIES_SQL = f"""
+WITH RECURSIVE s AS ({SERIES_SQL}),
+r AS (SELECT ticker, date, close, row_number() OVER (PARTITION BY ticker ORDER BY date) AS k FROM s),
+walk(ticker, k, date, close, e12, w12, e26, w26, sig, wsig) AS (
+  SELECT ticker, k, date, close, close, CAST(1 AS DOUBLE), close, CAST(1 AS DOUBLE), close - close,
+    CAST(1 AS DOUBLE)
+  FROM r WHERE k = 1
+  UNION ALL
+  SELECT r.ticker, r.k, r.date, r.close, {_E12}, {_W12}, {_E26}, {_W26}, {_SIG}, {_WSIG}
+  FROM walk p JOIN r ON r.ticker = p.ticker AND r.k = p.k + 1
+)
+SELECT ticker, date, close, e12 AS ema_12, e26 AS ema_26, e12 - e26 AS macd, sig AS macd_signal,
+  (e12 - e26) - sig AS macd_hist
+FROM walk
+"""
+
+TREND_COLUMNS = [
+    "sma_5", "sma_21", "ema_12", "ema_26", "price_vs_sma_21", "sma_21_slope", "macd", "macd_signal", "macd_hist",
+]
+
+TREND_FEATURES_SQL = f"""
+WITH m AS ({MACD_SERIES_SQL}),
+s AS ({SERIES_SQL}),
+a AS (
+  SELECT s.*, {_full('avg', 'close', 5)} AS sma_5, {_full('avg', 'close', 21)} AS sma_21 FROM s
+),
+f AS (
+  SELECT a.ticker, a.date, a.open, a.high, a.low, a.close, a.volume, a.closeadj, a.closeunadj, a.lastupdated,
+    sma_5, sma_21, m.ema_12, m.ema_26,
+    {_div('a.close - sma_21', 'sma_21')} AS price_vs_sma_21,
+    sma_21 - lag(sma_21, 5) OVER (PARTITION BY a.ticker ORDER BY a.date) AS sma_21_slope,
+    m.macd, m.macd_signal, m.macd_hist
+  FROM a JOIN m ON a.ticker = m.ticker AND a.date = m.date
+)
+SELECT * FROM f WHERE {_not_null(_BAR.split(', ') + TREND_COLUMNS)}
+"""
+
+_VV_OWN = ["dollar_volume", "vol_zscore_21d", "volume_pct_change_1d", "ret_std_5d", "ret_std_21d", "atr_14d"]
+_STAT_OWN = [c for c in STATISTICAL_COLUMNS if c != "ret_1d"]
+_TARGETS = ["ret_1d_f", "ret_5d_f", "label_5d_up"]
+
+
+def _own(alias: str, cols: list[str]) -> str:
+    return ", ".join(f"{alias}.{c}" for c in cols)
+
+
+# The matrix as joined blocks: price-action rows of universe tickers, each
+# other block's columns filled where that block keeps the row.
+FEATURE_MATRIX_SQL = f"""
+WITH pa AS ({PRICE_ACTION_FEATURES_SQL}),
+vv AS ({VOLUME_VOLATILITY_FEATURES_SQL}),
+tr AS ({TREND_FEATURES_SQL}),
+ps AS ({PRICE_SHAPE_FEATURES_SQL}),
+st AS ({STATISTICAL_FEATURES_SQL}),
+tg AS ({FORWARD_TARGETS_SQL})
+SELECT {_own("pa", _BAR.split(", ") + PRICE_ACTION_COLUMNS)},
+  {_own("vv", _VV_OWN)}, {_own("tr", TREND_COLUMNS)}, {_own("ps", PRICE_SHAPE_COLUMNS)},
+  {_own("st", _STAT_OWN)}, {_own("tg", _TARGETS)}
+FROM pa
+LEFT JOIN vv ON pa.ticker = vv.ticker AND pa.date = vv.date
+LEFT JOIN tr ON pa.ticker = tr.ticker AND pa.date = tr.date
+LEFT JOIN ps ON pa.ticker = ps.ticker AND pa.date = ps.date
+LEFT JOIN st ON pa.ticker = st.ticker AND pa.date = st.date
+LEFT JOIN tg ON pa.ticker = tg.ticker AND pa.date = tg.date
+WHERE pa.ticker IN (SELECT ticker FROM universe_members)
+"""
+
+LATEST_FEATURE_ROWS_SQL = f"""
+WITH m AS ({FEATURE_MATRIX_SQL}),
+l AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM m)
+SELECT ticker, date, close, ret_1d, ret_5d, ret_21d, vol_zscore_21d, ret_std_21d, macd, macd_hist,
+  close_zscore_21d, ret_1d_rank_21d, mean_reversion_flag, ret_1d_f, ret_5d_f, label_5d_up
+FROM l WHERE rn = 1
+"""

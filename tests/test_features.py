@@ -114,6 +114,10 @@ def test_snapshot_rerun_overwrites_only_its_day(spark, scratch):
         ("forward_targets_job", "FORWARD_TARGETS_SQL"),
         ("missing_target_count_job", "MISSING_TARGET_COUNT_SQL"),
         ("mean_reversion_signals_job", "MEAN_REVERSION_SIGNALS_SQL"),
+        ("macd_series_job", "MACD_SERIES_SQL"),
+        ("trend_features_job", "TREND_FEATURES_SQL"),
+        ("feature_matrix_job", "FEATURE_MATRIX_SQL"),
+        ("latest_feature_rows_job", "LATEST_FEATURE_ROWS_SQL"),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
