@@ -295,3 +295,29 @@ SELECT ticker, date, close, ret_1d, ret_5d, ret_21d, vol_zscore_21d, ret_std_21d
   close_zscore_21d, ret_1d_rank_21d, mean_reversion_flag, ret_1d_f, ret_5d_f, label_5d_up
 FROM l WHERE rn = 1
 """
+
+FEATURE_FRESHNESS_CHECK_SQL = f"""
+WITH pa AS ({PRICE_ACTION_FEATURES_SQL}),
+m AS ({FEATURE_MATRIX_SQL}),
+d AS (SELECT (SELECT max(date) FROM pa) AS block_last, (SELECT max(date) FROM m) AS matrix_last)
+SELECT block_last, matrix_last, block_last IS DISTINCT FROM matrix_last AS stale FROM d
+"""
+
+FEATURE_BLOCK_COVERAGE_SQL = f"""
+WITH s AS ({SERIES_SQL}),
+pa AS (SELECT ticker, count(*) AS n FROM ({PRICE_ACTION_FEATURES_SQL}) GROUP BY ticker),
+vv AS (SELECT ticker, count(*) AS n FROM ({VOLUME_VOLATILITY_FEATURES_SQL}) GROUP BY ticker),
+tr AS (SELECT ticker, count(*) AS n FROM ({TREND_FEATURES_SQL}) GROUP BY ticker),
+ps AS (SELECT ticker, count(*) AS n FROM ({PRICE_SHAPE_FEATURES_SQL}) GROUP BY ticker),
+st AS (SELECT ticker, count(*) AS n FROM ({STATISTICAL_FEATURES_SQL}) GROUP BY ticker),
+t AS (SELECT ticker, count(*) AS n FROM s GROUP BY ticker)
+SELECT t.ticker, CAST(t.n AS BIGINT) AS series_rows,
+  CAST(coalesce(pa.n, 0) AS BIGINT) AS price_action_rows,
+  CAST(coalesce(vv.n, 0) AS BIGINT) AS volume_volatility_rows,
+  CAST(coalesce(tr.n, 0) AS BIGINT) AS trend_rows,
+  CAST(coalesce(ps.n, 0) AS BIGINT) AS price_shape_rows,
+  CAST(coalesce(st.n, 0) AS BIGINT) AS statistical_rows
+FROM t
+LEFT JOIN pa ON t.ticker = pa.ticker LEFT JOIN vv ON t.ticker = vv.ticker LEFT JOIN tr ON t.ticker = tr.ticker
+LEFT JOIN ps ON t.ticker = ps.ticker LEFT JOIN st ON t.ticker = st.ticker
+"""

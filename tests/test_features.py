@@ -118,6 +118,8 @@ def test_snapshot_rerun_overwrites_only_its_day(spark, scratch):
         ("trend_features_job", "TREND_FEATURES_SQL"),
         ("feature_matrix_job", "FEATURE_MATRIX_SQL"),
         ("latest_feature_rows_job", "LATEST_FEATURE_ROWS_SQL"),
+        ("feature_freshness_check_job", "FEATURE_FRESHNESS_CHECK_SQL"),
+        ("feature_block_coverage_job", "FEATURE_BLOCK_COVERAGE_SQL"),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -125,7 +127,7 @@ def test_feature_jobs_match_sql(spark, data_root, folder, job, statement):
     root = f"{data_root}/{folder}"
     got = getattr(jobs, job)(spark, root)
     expected = duck(root, getattr(sql, statement))
-    keys = [c for c in ("ticker", "date") if c in got.columns] or list(got.columns)
+    keys = [c for c in ("ticker", "date") if c in got.columns] or [got.columns[0]]
     assert_frames_match(got, expected, keys)
 
 
