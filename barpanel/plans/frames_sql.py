@@ -121,3 +121,48 @@ SELECT ticker, year, CAST(count(*) AS BIGINT) AS rows,
   CAST(CASE WHEN count(*) > 252 THEN count(*) - 252 ELSE 0 END AS BIGINT) AS windows
 FROM ({WINDOW_CHANNELS_SQL}) GROUP BY ticker, year
 """
+
+BUILD_TRAINING_SET_SQL = f"""
+WITH f AS ({TUMBLING_FRAMES_SQL.replace("SELECT ticker, frame_id, date, log_return,", "SELECT ticker, frame_id, date, closeadj, next_closeadj, next_date, log_return,")}),
+g AS (
+  SELECT ticker, frame_id, min(date) AS start_date, max(date) AS end_date, count(*) AS n,
+    arg_max_null(closeadj, date) AS c, arg_max_null(next_closeadj, date) AS nc, arg_max_null(next_date, date) AS nd,
+    list([log_return, volume_z, price_norm] ORDER BY date) AS x
+  FROM f GROUP BY ticker, frame_id
+)
+SELECT ticker, frame_id, start_date, end_date, nd AS target_date, CAST(x AS FLOAT[][]) AS x,
+  CAST(ln(nc / c) AS FLOAT) AS y
+FROM g WHERE n = 252 AND c > 0 AND nc > 0
+"""
+
+_CHANNELS_NULL = "(log_return IS NULL OR isnan(log_return) OR volume_delta IS NULL OR isnan(volume_delta) OR price_norm IS NULL OR isnan(price_norm))"
+
+SLIDING_WINDOWS_SQL = f"""
+WITH c AS ({WINDOW_CHANNELS_SQL}),
+w AS (
+  SELECT ticker, year, date,
+    count(*) OVER (PARTITION BY ticker, year) AS h,
+    row_number() OVER (PARTITION BY ticker, year ORDER BY date) AS i,
+    sum(CASE WHEN {_CHANNELS_NULL} THEN 1 ELSE 0 END) OVER ahead AS nulls,
+    list([log_return, volume_delta, price_norm]) OVER ahead AS x
+  FROM c
+  WINDOW ahead AS (PARTITION BY ticker, year ORDER BY date ROWS BETWEEN CURRENT ROW AND 251 FOLLOWING)
+)
+SELECT ticker, year, date AS start_date, 'window' AS kind, x
+FROM w WHERE h > 252 AND i <= h - 252 AND nulls = 0
+"""
+
+YEAR_REMAINDER_SQL = f"""
+WITH c AS ({WINDOW_CHANNELS_SQL}),
+h AS (SELECT *, count(*) OVER (PARTITION BY ticker, year) AS h FROM c)
+SELECT ticker, year, min(date) AS start_date, 'remainder' AS kind,
+  list([log_return, volume_delta, price_norm] ORDER BY date) AS x
+FROM h WHERE h < 252 AND NOT {_CHANNELS_NULL}
+GROUP BY ticker, year
+"""
+
+BUILD_YEARLY_WINDOWS_SQL = f"""
+SELECT ticker, year, kind, start_date, x FROM ({SLIDING_WINDOWS_SQL})
+UNION ALL
+SELECT ticker, year, kind, start_date, x FROM ({YEAR_REMAINDER_SQL})
+"""

@@ -50,3 +50,40 @@ CASES = [
 def test_job_matches_sql(spark, data_root, folder, job, statement, keys):
     root = os.path.join(data_root, folder)
     assert_frames_match(job(spark, root), duck(root, statement), keys)
+
+
+ARRAY_CASES = [
+    (frames.build_training_set_job, frames_sql.BUILD_TRAINING_SET_SQL, ["ticker", "frame_id"]),
+    (frames.sliding_windows_job, frames_sql.SLIDING_WINDOWS_SQL, ["ticker", "start_date"]),
+    (frames.year_remainder_job, frames_sql.YEAR_REMAINDER_SQL, ["ticker", "year"]),
+    (frames.build_yearly_windows_job, frames_sql.BUILD_YEARLY_WINDOWS_SQL, ["ticker", "kind", "start_date"]),
+]
+
+
+def _cells(matrix):
+    import numpy as np
+
+    return np.array([np.nan if c is None else c for row in matrix for c in row], dtype=float)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,statement,keys", ARRAY_CASES, ids=[c[0].__name__ for c in ARRAY_CASES])
+def test_array_job_matches_sql(spark, data_root, folder, job, statement, keys):
+    import numpy as np
+
+    root = os.path.join(data_root, folder)
+    got = job(spark, root).toPandas().sort_values(keys).reset_index(drop=True)
+    expected = duck(root, statement).sort_values(keys).reset_index(drop=True)
+    assert list(got.columns) == list(expected.columns)
+    assert len(got) == len(expected)
+    for a, b in zip(got.pop("x"), expected.pop("x")):
+        ca, cb = _cells(a), _cells(b)
+        assert ca.shape == cb.shape
+        assert np.allclose(ca, cb, rtol=1e-6, atol=1e-9, equal_nan=True)
+    from conftest import _text
+
+    for c in got.columns:
+        if c == "y":
+            assert np.allclose(got[c].astype(float), expected[c].astype(float), rtol=1e-6, equal_nan=True)
+        else:
+            assert list(got[c].map(_text)) == list(expected[c].map(_text)), c
