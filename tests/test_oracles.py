@@ -63,7 +63,9 @@ ARRAY_CASES = [
 def _cells(matrix):
     import numpy as np
 
-    return np.array([np.nan if c is None else c for row in matrix for c in row], dtype=float)
+    return np.array(
+        [np.nan if c is None or c is np.ma.masked else c for row in matrix for c in row], dtype=float
+    )
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
