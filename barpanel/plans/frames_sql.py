@@ -166,3 +166,14 @@ SELECT ticker, year, kind, start_date, x FROM ({SLIDING_WINDOWS_SQL})
 UNION ALL
 SELECT ticker, year, kind, start_date, x FROM ({YEAR_REMAINDER_SQL})
 """
+
+# Leak-free channels: trailing log return and expanding volume statistics.
+CAUSAL_TRAINING_SET_SQL = BUILD_TRAINING_SET_SQL.replace(
+    f"{_div('next_closeadj', 'closeadj')} AS ratio",
+    f"{_div('closeadj', 'lag(closeadj) OVER (PARTITION BY ticker ORDER BY date)')} AS ratio",
+).replace(
+    "SELECT *, avg(v) OVER (PARTITION BY ticker) AS v_mean, stddev_samp(v) OVER (PARTITION BY ticker) AS v_sd,",
+    "SELECT *, avg(v) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    " AS v_mean, stddev_samp(v) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    " CURRENT ROW) AS v_sd,",
+)

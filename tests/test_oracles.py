@@ -57,6 +57,7 @@ ARRAY_CASES = [
     (frames.sliding_windows_job, frames_sql.SLIDING_WINDOWS_SQL, ["ticker", "start_date"]),
     (frames.year_remainder_job, frames_sql.YEAR_REMAINDER_SQL, ["ticker", "year"]),
     (frames.build_yearly_windows_job, frames_sql.BUILD_YEARLY_WINDOWS_SQL, ["ticker", "kind", "start_date"]),
+    (frames.causal_training_set_job, frames_sql.CAUSAL_TRAINING_SET_SQL, ["ticker", "frame_id"]),
 ]
 
 
