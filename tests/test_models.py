@@ -91,3 +91,18 @@ def test_infinite_cells_are_filled_like_missing(spark):
     assert means.where(F.col("position") == 1).first()["mean"] == 0.0
     ready = md.fill_inputs(df, means).collect()
     assert all(np.isfinite(r["features"].toArray()).all() for r in ready)
+
+
+def test_holdout_rows_reproduce_model_scores(spark, sf001):
+    from barpanel.plans import frames as jobs
+
+    metrics = jobs.train_ridge_model_job(spark, sf001).collect()[0]
+    rows = jobs.score_holdout_samples_job(spark, sf001)
+    agg = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("y") - F.col("prediction")) ** 2).alias("mse"),
+        F.avg(F.col("up_match").cast("double")).alias("acc"),
+    ).collect()[0]
+    assert agg["n"] == metrics["n_test"]
+    assert agg["mse"] == pytest.approx(metrics["mse"], rel=1e-9)
+    assert agg["acc"] == pytest.approx(metrics["directional_accuracy"], rel=1e-12)
