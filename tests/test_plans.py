@@ -64,3 +64,11 @@ def test_single_exchange_series_option(spark, sf001):
     assert len(BY_KEY.findall(plan)) == 0
     assert plan.count("Exchange") == 1
     assert_frames_match(one, fx.statistical_features(clean_series(bars)).toPandas(), ["ticker", "date"])
+
+
+def test_incremental_history_scan_gets_date_floor(spark, sf001):
+    from barpanel.plans import landing
+
+    plan = _plan(landing.incremental_price_action_features_job(spark, sf001))
+    scans = [line for line in plan.splitlines() if "price_bars.parquet" in line and "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(date," in line and "LessThanOrEqual(date," in line for line in scans)
