@@ -62,10 +62,9 @@ def _whitened(groups: DataFrame) -> DataFrame:
 
 def _with_distance(rows: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis ``distance`` of ``x`` from centre ``m``, whitened by ``w``."""
-    parts = [
-        " + ".join(f"w[{i * (i + 1) // 2 + j}] * (x[{j}] - m[{j}])" for j in range(i + 1)) for i in _AXES
-    ]
-    return rows.withColumn("distance", F.expr(" + ".join(f"pow({p}, 2)" for p in parts)))
+    # Written with array functions: unrolled, the sums make generated code that is slow and costly to compile.
+    return rows.withColumn("distance", F.expr(f"""aggregate(sequence(0, {_D - 1}), 0D, (d, i) -> d + pow(
+        aggregate(sequence(0, i), 0D, (s, j) -> s + w[cast(i * (i + 1) div 2 AS int) + j] * (x[j] - m[j])), 2))"""))
 
 
 def _estimates(rows: DataFrame) -> DataFrame:
