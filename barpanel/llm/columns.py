@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text handed to a function at a time; long documents make short chunks.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 Chunk = list[bytes | None]
 

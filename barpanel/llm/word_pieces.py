@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from barpanel.llm.columns import with_text_columns
 
 # Distinct words whose counts a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 class LongestMatch:
