@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text handed to a function at a time; long documents make short chunks.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 Chunk = list[bytes | None]
 
@@ -86,12 +86,12 @@ def with_text_columns(
 
 
 def map_texts(df: DataFrame, text: str, start: Callable[[], Callable[[Chunk], pa.RecordBatch]], schema: str) -> DataFrame:
-    """Rows computed from a text column chunk by chunk, any number from each chunk."""
+    """Rows computed from a text column chunk by chunk, any number from each; chunks are twice as long, to merge more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, 2 * CHUNK_BYTES):
                 yield function(part.column(0).cast(pa.binary()).to_pylist())
 
     return df.select(F.col(quoted(text)).cast("string").alias("t")).mapInArrow(run, schema)
