@@ -5,8 +5,8 @@ holds, the positions of every benchmark word. A benchmark window (a run of
 consecutive words) is answered from its rarest word's postings. Each posting
 minus the word's offset in the window is a possible start; the lists of the
 other words, adjusted by their own offsets, are intersected with it from rare
-to common. What is left are exact phrase matches. Starts whose rarest words
-all occur near their places, though not on them, are proximity matches.
+to common. What is left are exact phrase matches. Other starts near
+which all of the rarest words have their places are proximity matches.
 
 Windows travel to the data in blocks of bounded size, so no text is shuffled
 and a frequent word or a much-copied passage stays in the tasks that read it.
@@ -113,7 +113,6 @@ class Windows:
         keys = text[postings].astype(np.int64) * total + postings
         alike = self.length[window] >= near
         window, start, doc, first, last = window[alike], start[alike], doc[alike], first[alike], last[alike]
-        shifted = np.zeros(len(window), bool)
         for k in range(1, near):
             at = order[window, k]
             low = np.maximum(start + at - NEAR_SLACK, first)
@@ -121,10 +120,9 @@ class Windows:
             i = np.searchsorted(keys, base + low)
             hit = keys[np.minimum(i, len(keys) - 1)] - base
             ok = (i < len(keys)) & (hit >= low) & (hit <= np.minimum(start + at + NEAR_SLACK, last - 1))
-            off = text[np.clip(start + at, 0, total - 1)] != self.words[window, at]
-            window, start, doc, first, last, shifted = (
-                window[ok], start[ok], doc[ok], first[ok], last[ok], (shifted | off)[ok],
-            )
+            window, start, doc, first, last = window[ok], start[ok], doc[ok], first[ok], last[ok]
+        found = exact_window.astype(np.int64) * total + exact_start
+        shifted = ~np.isin(window.astype(np.int64) * total + start, found)
         for w, s, d in zip(window[shifted].tolist(), start[shifted].tolist(), doc[shifted].tolist(), strict=True):
             base, stop = int(ends[d] - counts[d]), int(counts[d])
             yield d, w, max(0, s - base), min(stop, s - base + int(self.length[w])), False
