@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and stored paths."""
 
 from __future__ import annotations
 
@@ -6,13 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast to every executor. A
-# ticker list or security master holds one row per listed security, far below
-# this; a side above it falls back to a shuffled join.
-BROADCAST_MAX_ROWS = 200_000
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,14 +48,3 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return len(fs.listStatus(hpath)) > 0
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The proof reads at most ``max_rows + 1`` rows. Above the bound the frame
-    is returned unhinted, so the planner uses a shuffled join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

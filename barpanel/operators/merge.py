@@ -38,6 +38,17 @@ def file_date(file_name: Column) -> Column:
     )
 
 
+def require_dated_names(landed: DataFrame) -> None:
+    """Fail if any file name lacks a date.
+
+    A check of its own, over the name column only: inside the merge, the
+    optimizer may drop or postpone it for files whose rows it filters out.
+    """
+    undated = F.try_to_date(F.regexp_extract("file_name", FILE_DATE_PATTERN, 1), "yyyy-MM-dd").isNull()
+    if found := landed.select("file_name").where(undated).first():
+        raise ValueError(f"no YYYY-MM-DD date in file name: {found.file_name}")
+
+
 def _after(col: Column, mark) -> Column:
     return F.lit(True) if mark is None else col > F.lit(mark)
 
@@ -69,6 +80,7 @@ def merge_delta(landed: DataFrame, mark) -> DataFrame:
     Rows that share only ticker and date all stay; ``mark=None`` (an empty
     base) takes every row. Every file name is validated, candidate or not.
     """
+    require_dated_names(landed)
     candidates = landed.withColumn("file_date", file_date(F.col("file_name"))).where(
         _after(F.col("file_date"), mark) & _after(F.col("date"), mark)
     )

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barpanel.config import bounded_broadcast
 from barpanel.sources.tables import BAR_COLUMNS
 
 # Priority of the columns that pick the surviving row of a repeated key.
@@ -71,7 +70,7 @@ def restrict_to_universe(df: DataFrame, universe: DataFrame) -> DataFrame:
     look across tickers, and it cuts the rows every later stage moves.
     """
     tickers = universe.select("ticker").where(F.col("ticker").isNotNull())
-    return df.join(bounded_broadcast(tickers), "ticker", "left_semi")
+    return df.join(tickers, "ticker", "left_semi")
 
 
 def store_series(series: DataFrame, table: str, path: str, buckets: int) -> None:

@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barpanel.config import bounded_broadcast
 
 # Lower-cased delisting flags that mean "still listed"; a NULL flag also counts.
 LISTED_FLAGS = ["false", "0", "n", "no"]
@@ -69,7 +68,7 @@ def candidate_tickers(master: DataFrame, metrics: DataFrame, min_volume: float =
     liquid = latest_metrics(metrics.select("ticker", "date", "volumeavg1m")).where(
         F.col("volumeavg1m") >= F.lit(float(min_volume))
     )
-    return liquid.join(bounded_broadcast(listed), "ticker", "left_semi").select("ticker").distinct()
+    return liquid.join(listed, "ticker", "left_semi").select("ticker").distinct()
 
 
 def weekday(date: Column) -> Column:
@@ -117,7 +116,7 @@ def filtered_bars(bars: DataFrame, universe: DataFrame, start=DEFAULT_START) ->
     so a ticker listed twice does not repeat rows.
     """
     tickers = universe.select("ticker").where(F.col("ticker").isNotNull())
-    return bars.where(F.col("date") >= F.lit(start)).join(bounded_broadcast(tickers), "ticker", "left_semi")
+    return bars.where(F.col("date") >= F.lit(start)).join(tickers, "ticker", "left_semi")
 
 
 def metrics_staleness(master: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -145,7 +144,7 @@ def metrics_staleness(master: DataFrame, metrics: DataFrame) -> DataFrame:
 def universe_coverage_check(universe: DataFrame, bars: DataFrame, master: DataFrame) -> DataFrame:
     """Per distinct list entry: times listed, bar rows, last bar date, presence in the master."""
     listed = universe.groupBy("ticker").agg(F.count(F.lit(1)).alias("listed_times"))
-    entries = bounded_broadcast(listed.select("ticker"))
+    entries = listed.select("ticker")
     bar_stats = (
         bars.select("ticker", "date")
         .join(entries, "ticker", "left_semi")

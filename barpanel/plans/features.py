@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barpanel.config import bounded_broadcast
 from barpanel.operators import features as fx
 from barpanel.operators.matrix import block_coverage, feature_matrix, latest_rows
 from barpanel.operators.series import clean_series, restrict_to_universe
@@ -106,7 +105,7 @@ def feature_freshness_check_job(spark: SparkSession, root: str) -> DataFrame:
     block = fx.price_action_features(series_of(spark, root)).select("ticker", "date")
     members = read_universe_list(spark, root).select("ticker").where(F.col("ticker").isNotNull())
     flagged = block.join(
-        bounded_broadcast(members.withColumn("_member", F.lit(True))), "ticker", "left"
+        members.withColumn("_member", F.lit(True)), "ticker", "left"
     )
     return flagged.agg(
         F.max("date").alias("block_last"),

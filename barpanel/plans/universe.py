@@ -63,7 +63,11 @@ def _mode(overwrite: bool) -> str:
 
 def write_universe(universe: DataFrame, path: str, overwrite: bool = False) -> None:
     """Store a universe as a one-column CSV with a header (a single file of one row per ticker)."""
-    universe.select("ticker").orderBy("ticker").coalesce(1).write.mode(_mode(overwrite)).csv(path, header=True)
+    rows = universe.select("ticker").orderBy("ticker").coalesce(1)
+    # Blanks around a ticker belong to it.
+    rows.write.mode(_mode(overwrite)).csv(
+        path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
 
 
 def read_universe(spark: SparkSession, path: str) -> DataFrame:

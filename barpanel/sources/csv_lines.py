@@ -23,23 +23,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barpanel.config import bounded_broadcast
 from barpanel.sources.tables import BAR_COLUMNS
 
 NUMERIC_FIELDS = ["open", "high", "low", "close", "volume", "closeadj", "closeunadj"]
 DATE_FIELDS = ["date", "lastupdated"]
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 PARSED_COLUMNS = ["file_name", "line_no"] + BAR_COLUMNS
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _unquote(field: Column) -> Column:
-    return F.regexp_replace(field, r'^"(.*)"$', "$1")
+    return F.regexp_replace(field, r'^"(.*)"\z', "$1")
 
 
 def _fields(line: Column) -> Column:
@@ -62,7 +61,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     data = lines.where((F.col("line_no") > 1) & (_strip_cr(F.col("line")) != "")).withColumn(
         "_fields", _fields(F.col("line"))
     )
-    joined = data.join(bounded_broadcast(headers), "file_name", "left")
+    joined = data.join(headers, "file_name", "left")
 
     raw = {name: _field(name) for name in ["ticker"] + DATE_FIELDS + NUMERIC_FIELDS}
     ok = F.col("_header").isNotNull() & (F.size("_fields") == F.size("_header"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barpanel.config import bounded_broadcast, has_data_files
+from barpanel.config import has_data_files
 from barpanel.sources.tables import BAR_COLUMNS, LANDED_SCHEMA
 
 
@@ -55,7 +55,7 @@ def delivery_audit(rows: DataFrame, mark) -> DataFrame:
     re-sent files, back-dated restatements).
     """
     marks = delivery_marks(rows, mark)
-    tagged = rows.join(bounded_broadcast(marks), ["file_name", "landed_at"])
+    tagged = rows.join(marks, ["file_name", "landed_at"])
     fresh = F.col("_mark").isNull() | (F.col("date") > F.col("_mark"))
     counts = tagged.groupBy("file_name", "landed_at", "_mark").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -81,7 +81,7 @@ def delivery_audit(rows: DataFrame, mark) -> DataFrame:
 def apply_deliveries(rows: DataFrame, mark) -> DataFrame:
     """The rows that deliveries in ``rows`` append, given the mark before the first one."""
     marks = delivery_marks(rows, mark)
-    joined = rows.join(bounded_broadcast(marks), ["file_name", "landed_at"])
+    joined = rows.join(marks, ["file_name", "landed_at"])
     kept = joined.where(F.col("_mark").isNull() | (F.col("date") > F.col("_mark")))
     return kept.select("file_name", "landed_at", *BAR_COLUMNS).distinct().select(*BAR_COLUMNS)
 
