@@ -40,11 +40,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and holds at least one entry."""
-    if not path_exists(spark, path):
-        return False
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of the folder ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return len(fs.listStatus(hpath)) > 0
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and holds at least one entry."""
+    return path_exists(spark, path) and bool(list_names(spark, path))

@@ -24,7 +24,7 @@ of the channel windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barpanel.functions import by_ticker, div, lag, lead, safe_log_ratio, whole_series
@@ -34,8 +34,8 @@ DEFAULT_SIZE = 252
 FRAME_COLUMNS = ["ticker", "frame_id", "date"] + CHANNELS + ["size", "kind"]
 
 
-def frame_features(series: DataFrame, causal: bool = False) -> DataFrame:
-    """The three framing channels for every series row (plus the inputs labels need).
+def channel_columns(causal: bool = False) -> dict[str, Column]:
+    """The three framing channels as window columns over a whole series.
 
     With ``causal=True`` no channel looks ahead: ``log_return`` is the trailing
     ``ln(closeadj / previous closeadj)`` and ``volume_z`` uses the expanding
@@ -51,13 +51,20 @@ def frame_features(series: DataFrame, causal: bool = False) -> DataFrame:
         log_return = safe_log_ratio(F.col("closeadj"), lag("closeadj", 1))
     else:
         log_return = safe_log_ratio(lead("closeadj", 1), F.col("closeadj"))
+    return {
+        "log_return": log_return,
+        "volume_z": F.coalesce(z, F.lit(0.0)),
+        "price_norm": div(F.col("closeadj"), first_price),
+    }
+
+
+def frame_features(series: DataFrame, causal: bool = False) -> DataFrame:
+    """The framing channels (see :func:`channel_columns`) for every series row, plus the inputs labels need."""
     return series.select(
         "ticker",
         "date",
         "closeadj",
-        log_return.alias("log_return"),
-        F.coalesce(z, F.lit(0.0)).alias("volume_z"),
-        div(F.col("closeadj"), first_price).alias("price_norm"),
+        *[column.alias(name) for name, column in channel_columns(causal).items()],
         lead("closeadj", 1).alias("next_closeadj"),
         lead("date", 1).alias("next_date"),
     )
@@ -91,6 +98,30 @@ def frame_remainder(channels: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     return number_frames(channels, size).where(F.col("kind") == "remainder").select(*FRAME_COLUMNS)
 
 
+def _matrix() -> Column:
+    """A group's rows as a float matrix in date order, one ``[log_return, volume_z, price_norm]`` per row."""
+    row = F.struct(F.col("date"), F.array(*[F.col(c) for c in CHANNELS]).alias("values"))
+    return F.transform(F.sort_array(F.collect_list(row)), lambda r: r["values"]).cast("array<array<float>>")
+
+
+def newest_frames(channels: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
+    """Each ticker's newest ``size`` rows as one input matrix ``x``; tickers with fewer rows give none."""
+    newest = F.row_number().over(Window.partitionBy("ticker").orderBy(F.col("date").desc()))
+    return (
+        channels.withColumn("_age", newest)
+        .where(F.col("_age") <= size)
+        .groupBy("ticker")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count(F.lit(1)).alias("_n"),
+            _matrix().alias("x"),
+        )
+        .where(F.col("_n") == size)
+        .drop("_n")
+    )
+
+
 def training_samples(channels: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     """One sample per full frame whose last row has a positive current and next ``closeadj``.
 
@@ -99,10 +130,9 @@ def training_samples(channels: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame
     ``ln(next closeadj / last closeadj)`` as float.
     """
     frames = number_frames(channels, size).where(F.col("kind") == "frame")
-    row = F.struct(F.col("date"), F.array(*[F.col(c) for c in CHANNELS]).alias("values"))
     last = F.max_by(F.struct("closeadj", "next_closeadj", "next_date"), F.col("date"))
     grouped = frames.groupBy("ticker", "frame_id").agg(
-        F.sort_array(F.collect_list(row)).alias("_rows"),
+        _matrix().alias("x"),
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),
         F.count(F.lit(1)).alias("_n"),
@@ -117,7 +147,7 @@ def training_samples(channels: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame
         "start_date",
         "end_date",
         F.col("_last.next_date").alias("target_date"),
-        F.transform("_rows", lambda r: r["values"]).cast("array<array<float>>").alias("x"),
+        "x",
         F.log(F.col("_last.next_closeadj") / F.col("_last.closeadj")).cast("float").alias("y"),
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barpanel.operators.features import BLOCK_ORDER, BLOCKS, compute_blocks, complete
+from barpanel.operators.frames import channel_columns
 from barpanel.sources.tables import BAR_COLUMNS
 
 
@@ -30,13 +31,16 @@ def matrix_columns() -> list[str]:
     return cols
 
 
-def feature_matrix(series: DataFrame) -> DataFrame:
+def feature_matrix(series: DataFrame, channels: bool = False) -> DataFrame:
     """Fuse the six blocks over a (universe-restricted) series.
 
     Rows are those the price-action block keeps. On each row, a block's own
-    columns are filled only when that block keeps the row too.
+    columns are filled only when that block keeps the row too. With
+    ``channels=True`` the backward-looking framing channels, computed over the
+    whole series, stand before the targets.
     """
-    raw = compute_blocks(series, BLOCK_ORDER)
+    extra = channel_columns(causal=True) if channels else {}
+    raw = compute_blocks(series.withColumns(extra) if extra else series, BLOCK_ORDER)
     # One completeness flag per block, computed once and referenced by name.
     flagged = raw.withColumns(
         {f"_ok_{name}": complete(raw, BAR_COLUMNS + BLOCKS[name]) for name in BLOCK_ORDER if name != "targets"}
@@ -46,7 +50,9 @@ def feature_matrix(series: DataFrame) -> DataFrame:
         for c in BLOCKS[name]:
             owner.setdefault(c, name)
     out = []
-    for c in matrix_columns():
+    columns = matrix_columns()
+    first_target = columns.index(BLOCKS["targets"][0])
+    for c in columns[:first_target] + list(extra) + columns[first_target:]:
         block_name = owner.get(c)
         if block_name is None or block_name in ("price_action", "targets"):
             out.append(f"`{c}`")

@@ -118,6 +118,31 @@ def ignored_corrections(base: DataFrame, landed: DataFrame, mark=...) -> DataFra
     )
 
 
+def restate_bars(base: DataFrame, landed: DataFrame) -> DataFrame:
+    """The newest published version of every bar, one row per (ticker, date).
+
+    All rows of both tables compete, whatever their date or file: the latest
+    ``lastupdated`` wins, then a base row over a landed one, then the latest
+    delivery, then the larger values. The winner is taken whole. ``change``
+    tells whether it was "kept" from the base, "restated" by a landed row, or
+    "added" because the base lacks that ticker and date.
+
+    A ``max`` over a struct in that order, so copies of a bar combine before
+    the shuffle.
+    """
+    ties = ["close", "open", "high", "low", "volume", "closeadj", "closeunadj"]
+    stored = base.select(*BAR_COLUMNS).withColumns(
+        {"_stored": F.lit(True), "landed_at": F.lit(None).cast(landed.schema["landed_at"].dataType)}
+    )
+    candidates = stored.unionByName(landed.select(*BAR_COLUMNS, "landed_at").withColumn("_stored", F.lit(False)))
+    best = candidates.groupBy("ticker", "date").agg(
+        F.max(F.struct("lastupdated", "_stored", "landed_at", *ties)).alias("_best"),
+        F.max("_stored").alias("_known"),
+    )
+    change = F.when(F.col("_best._stored"), "kept").when(F.col("_known"), "restated").otherwise("added")
+    return best.select("ticker", "date", *[f"_best.{c}" for c in BAR_VALUES], change.alias("change"))
+
+
 def append_metrics(metrics: DataFrame, updates: DataFrame, mark=...) -> DataFrame:
     """Metrics plus update rows dated after the metrics' latest date; nothing deduplicated.
 

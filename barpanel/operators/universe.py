@@ -109,6 +109,75 @@ def select_universe(
     return candidates.join(coverage, "ticker", "left_semi")
 
 
+def _spread_over_months(states: DataFrame, last_month: Column) -> DataFrame:
+    """Repeat each ticker's state at every month's end from ``month_end`` until its next state."""
+    following = F.lead("month_end").over(Window.partitionBy("ticker").orderBy("month_end"))
+    until = F.last_day(F.coalesce(F.add_months(following, -1), last_month))
+    months = F.expr(
+        "CASE WHEN _until >= month_end THEN sequence(trunc(month_end, 'month'), trunc(_until, 'month'), INTERVAL 1 MONTH) END"
+    )
+    return states.withColumn("_until", until).withColumn("_month", F.explode(months)).select(
+        "ticker", F.last_day("_month").alias("month_end"), *[c for c in states.columns if c not in ("ticker", "month_end")]
+    )
+
+
+def universe_history(
+    listings: DataFrame,
+    metrics: DataFrame,
+    bars: DataFrame,
+    min_volume: float = DEFAULT_MIN_VOLUME,
+    min_days: int = DEFAULT_MIN_DAYS,
+    start=DEFAULT_START,
+) -> DataFrame:
+    """The universe at each month's end (``month_end, ticker``), from what was known by then.
+
+    A ticker belongs to a month when its newest listing record says listed
+    common stock, its newest metric snapshot reaches ``min_volume``, and it has
+    traded on ``min_days`` weekdays since ``start``. Records and snapshots count
+    from the day they became known, so a ticker delisted later stays in its
+    earlier months. Months are those with a bar on or after ``start``.
+
+    Each history is first reduced to one state per ticker and month, so the
+    later steps hold as many rows as tickers times months.
+    """
+    traded = bars.where(F.col("date") >= F.lit(start)).select(
+        "ticker", "date", F.last_day("date").alias("month_end")
+    )
+    months = traded.select("month_end").distinct()
+    last_month = months.agg(F.max("month_end")).first()[0]
+    last = F.lit(last_month).cast("date")
+
+    passes = is_common_stock(F.col("category")) & is_still_listed(F.col("isdelisted"))
+    listing = listings.groupBy("ticker", F.last_day("known_on").alias("month_end")).agg(
+        F.max(F.struct("known_on", passes.alias("listed"))).alias("_newest")
+    )
+    listed = _spread_over_months(listing, last).where("_newest.listed").select("month_end", "ticker")
+
+    # The newest snapshot among all those known by a month's end: a running maximum by date, then volume.
+    known = F.last_day(F.greatest("date", "lastupdated"))
+    snapshot = metrics.where(F.col("date").isNotNull() & F.col("lastupdated").isNotNull()).groupBy(
+        "ticker", known.alias("month_end")
+    ).agg(F.max(F.struct("date", "volumeavg1m")).alias("_newest"))
+    so_far = Window.partitionBy("ticker").orderBy("month_end")
+    volume = snapshot.withColumn("_newest", F.max("_newest").over(so_far))
+    liquid = _spread_over_months(volume, last).where(F.col("_newest.volumeavg1m") >= F.lit(float(min_volume)))
+
+    days = traded.where(weekday(F.col("date"))).distinct().groupBy("ticker", "month_end").agg(F.count("date").alias("_days"))
+    seasoned = (
+        days.withColumn("_days", F.sum("_days").over(so_far))
+        .where(F.col("_days") >= min_days)
+        .groupBy("ticker")
+        .agg(F.min("month_end").alias("_since"))
+    )
+    return (
+        listed.join(liquid.select("month_end", "ticker"), ["month_end", "ticker"], "left_semi")
+        .join(seasoned, "ticker")
+        .where(F.col("month_end") >= F.col("_since"))
+        .join(months, "month_end", "left_semi")
+        .select("month_end", "ticker")
+    )
+
+
 def filtered_bars(bars: DataFrame, universe: DataFrame, start=DEFAULT_START) -> DataFrame:
     """Bars of the listed tickers from ``start`` on, with their multiplicity.
 

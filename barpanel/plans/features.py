@@ -7,13 +7,17 @@ stores any of them as a dated snapshot.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barpanel.operators import features as fx
-from barpanel.operators.matrix import block_coverage, feature_matrix, latest_rows
+from barpanel.operators.matrix import block_coverage, feature_matrix, freshness_check, latest_rows
+from barpanel.operators.research import FEATURES, rank_correlations, signal_backtest
 from barpanel.operators.series import clean_series, restrict_to_universe
-from barpanel.sources.snapshots import write_snapshot
+from barpanel.plans.universe import universe_history_job
+from barpanel.sources.snapshots import read_snapshot, write_snapshot
 from barpanel.sources.tables import read_bars, read_universe_list
 
 
@@ -65,6 +69,22 @@ def feature_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     return feature_matrix(series_of(spark, root, universe=True))
 
 
+def feature_matrix_causal_job(spark: SparkSession, root: str) -> DataFrame:
+    """The feature matrix with framing channels that only look back."""
+    return feature_matrix(series_of(spark, root, universe=True), channels=True)
+
+
+def feature_rank_correlations_job(spark: SparkSession, root: str) -> DataFrame:
+    """How well each feature ranks the universe's tickers by their forward return."""
+    return rank_correlations(feature_matrix_job(spark, root), FEATURES, ["ret_1d_f", "ret_5d_f"])
+
+
+def mean_reversion_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five-row returns after mean-reversion signals against all other days, by year."""
+    series = series_of(spark, root)
+    return signal_backtest(series, universe_history_job(spark, root))
+
+
 LATEST_FEATURE_COLUMNS = [
     "ticker", "date", "close", "ret_1d", "ret_5d", "ret_21d", "vol_zscore_21d", "ret_std_21d",
     "macd", "macd_hist", "close_zscore_21d", "ret_1d_rank_21d", "mean_reversion_flag",
@@ -125,3 +145,18 @@ def feature_block_coverage_job(spark: SparkSession, root: str) -> DataFrame:
 def write_features(df: DataFrame, root: str, name: str, as_of) -> str:
     """Store a block, the targets or the matrix as the ``as_of`` snapshot of ``name``."""
     return write_snapshot(df, root, name, as_of)
+
+
+def write_matrix(matrix: DataFrame, block: DataFrame, root: str, as_of, name: str = "feature_matrix") -> str:
+    """Store the matrix as a snapshot and warn if it lost the newest day of the price-action ``block``.
+
+    The matrix's last date is read from the stored snapshot, so the matrix is
+    computed once.
+    """
+    path = write_features(matrix, root, name, as_of)
+    dates = freshness_check(block, read_snapshot(matrix.sparkSession, root, name, as_of)).first()
+    if dates.stale:
+        warnings.warn(
+            f"{name} ends on {dates.matrix_last}, the price-action block on {dates.block_last}", stacklevel=2
+        )
+    return path

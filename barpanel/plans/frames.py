@@ -181,36 +181,66 @@ def causal_training_set_job(spark: SparkSession, root: str, size: int = fr.DEFAU
     return fr.training_samples(_channels(spark, root, causal=True), size)
 
 
-def prepared_samples(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE, causal: bool = False):
-    """Samples with their split, the fill values, and model-ready features.
+def _stored_samples(spark: SparkSession, root: str, size: int, causal: bool) -> DataFrame:
+    """Build the samples once, store them in the run folder and read them back."""
+    path = run_folder(spark, "samples")
+    write_samples(fr.training_samples(_channels(spark, root, causal=causal), size), path)
+    return read_samples(spark, path)
 
-    The samples are checkpointed so that the split, the means, the fit and
-    the scoring all see one computation of them.
-    """
-    from barpanel.config import checkpoint_root
 
-    checkpoint_root(spark)
-    # Checkpoint the samples once: the split, the means, the fit and the
-    # scoring all read them, and the checkpoint cuts their lineage.
-    samples = fr.training_samples(_channels(spark, root, causal=causal), size).checkpoint()
-    split = md.ordered_split(samples)
+def train_model(split: DataFrame, kind: str, size: int, save_to: str) -> int:
+    """Fit a model on the train samples of ``split`` and store it with its fill values; return their number."""
     fill = md.fill_values(md.imputation_means(split, 3 * size))
-    means = spark.createDataFrame(list(enumerate(fill)), "position int, mean double")
-    ready = md.fill_inputs(split, fill)
-    return split, means, ready
-
-
-def _fit_and_score(spark: SparkSession, root: str, kind: str, size: int, save_to: str | None, causal: bool = False):
-    split, means, ready = prepared_samples(spark, root, size, causal)
-    train = ready.where(F.col("split") == "train")
-    test = ready.where(F.col("split") == "test")
+    train = md.fill_inputs(split.where(F.col("split") == "train"), fill)
     stats = md.label_stats(train)
-    n_train = stats[0]
-    if n_train == 0:
+    if stats[0] == 0:
         raise ValueError("the train split is empty; there is nothing to fit")
     model = md.train_ridge(train, stats=stats) if kind == "ridge" else md.train_gbt(train)
-    md.save_model(model, means, save_to or run_folder(spark, f"{kind}-model"))
-    return model.transform(test), n_train
+    means = split.sparkSession.createDataFrame(list(enumerate(fill)), "position int, mean double")
+    md.save_model(model, means, save_to)
+    return stats[0]
+
+
+def _fit_and_score(spark: SparkSession, root: str, kind: str, size: int, save_to: str | None, causal: bool = False):
+    split = md.ordered_split(_stored_samples(spark, root, size, causal))
+    path = save_to or run_folder(spark, f"{kind}-model")
+    n_train = train_model(split, kind, size, path)
+    return md.predict(spark, path, split.where(F.col("split") == "test")), n_train
+
+
+def next_day_forecast_job(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE, save_to: str | None = None) -> DataFrame:
+    """Each ticker's forecast next-row log return, from its newest ``size`` rows and a stored leak-free ridge model."""
+    path = save_to or run_folder(spark, "ridge-model")
+    train_model(md.ordered_split(_stored_samples(spark, root, size, causal=True)), "ridge", size, path)
+    newest = fr.newest_frames(_channels(spark, root, causal=True), size)
+    return md.predict(spark, path, newest).select("ticker", "start_date", "end_date", "prediction")
+
+
+def walk_forward_scores_job(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE) -> DataFrame:
+    """Scores of the leak-free ridge model by year, each year predicted from earlier years only.
+
+    One model is fitted per calendar year, so the number of fits follows the
+    calendar, not the data.
+    """
+    samples = _stored_samples(spark, root, size, causal=True).withColumn("year", F.year("target_date"))
+    years = sorted(r["year"] for r in samples.select("year").distinct().collect())
+    scores = []
+    for year in years[1:]:
+        known = samples.where(F.col("year") <= year).withColumn(
+            "split", F.when(F.col("year") < year, "train").otherwise("test")
+        )
+        fill = md.fill_values(md.imputation_means(known, 3 * size))
+        ready = md.fill_inputs(known, fill)
+        train = ready.where(F.col("split") == "train")
+        n_train, mean, sd = train.agg(F.count("label"), F.avg("label"), F.stddev_pop("label")).first()
+        scored = md.train_ridge(train, stats=(n_train, sd)).transform(ready.where(F.col("split") == "test"))
+        baseline = scored.agg(F.avg((F.col("label") - mean) ** 2)).first()[0]
+        found = md.regression_metrics(scored, n_train).first()
+        scores.append((year, n_train, found.n_test, found.mse, baseline, found.r2, found.directional_accuracy))
+    return spark.createDataFrame(
+        scores,
+        "year int, n_train bigint, n_test bigint, mse double, baseline_mse double, r2 double, directional_accuracy double",
+    )
 
 
 def train_ridge_model_job(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE, save_to: str | None = None) -> DataFrame:

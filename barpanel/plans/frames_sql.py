@@ -168,7 +168,7 @@ SELECT ticker, year, kind, start_date, x FROM ({YEAR_REMAINDER_SQL})
 """
 
 # Leak-free channels: trailing log return and expanding volume statistics.
-CAUSAL_TRAINING_SET_SQL = BUILD_TRAINING_SET_SQL.replace(
+CAUSAL_CHANNELS_SQL = CHANNELS_SQL.replace(
     f"{_div('next_closeadj', 'closeadj')} AS ratio",
     f"{_div('closeadj', 'lag(closeadj) OVER (PARTITION BY ticker ORDER BY date)')} AS ratio",
 ).replace(
@@ -177,3 +177,4 @@ CAUSAL_TRAINING_SET_SQL = BUILD_TRAINING_SET_SQL.replace(
     " AS v_mean, stddev_samp(v) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND"
     " CURRENT ROW) AS v_sd,",
 )
+CAUSAL_TRAINING_SET_SQL = BUILD_TRAINING_SET_SQL.replace(CHANNELS_SQL, CAUSAL_CHANNELS_SQL)

@@ -14,6 +14,7 @@ from barpanel.config import path_exists
 from barpanel.operators import merge as mg
 from barpanel.operators.features import price_action_features
 from barpanel.sources import csv_lines
+from barpanel.sources.snapshots import read_version, write_version
 from barpanel.sources.tables import BAR_COLUMNS, BARS_SCHEMA, read_bars, read_landed, read_metrics, read_raw_lines
 
 
@@ -33,6 +34,11 @@ def ignored_corrections_job(spark: SparkSession, root: str) -> DataFrame:
     return mg.ignored_corrections(read_bars(spark, root), read_landed(spark, root))
 
 
+def restate_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """The base bars brought to their newest published version."""
+    return mg.restate_bars(read_bars(spark, root), read_landed(spark, root))
+
+
 def append_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     """The metrics table after appending newer update rows."""
     return mg.append_metrics(read_metrics(spark, root), read_metrics(spark, root, "metric_updates"))
@@ -113,6 +119,21 @@ def run_refresh_bars(spark: SparkSession, table: str, landed: DataFrame) -> int:
     return append_delta(mg.merge_delta(landed, mark), table)
 
 
+def run_restate_bars(spark: SparkSession, table: str, landed: DataFrame) -> dict[str, int]:
+    """Replace the versioned bar table at ``table`` by its restatement; return the number of bars by change.
+
+    The new version becomes visible only when it is complete, so a failed run
+    leaves the old one in place. When nothing is restated or added and no bar
+    is repeated, no version is written.
+    """
+    base = read_version(spark, table)
+    restated = mg.restate_bars(base, landed)
+    changes = {r["change"]: r["count"] for r in restated.groupBy("change").count().collect()}
+    if changes.get("kept", 0) != base.count() or len(changes) > 1:
+        write_version(restated.select(*BAR_COLUMNS), table)
+    return changes
+
+
 def run_append_metrics(spark: SparkSession, table: str, updates: DataFrame) -> int:
     """Append update rows dated after the metrics table's mark; fails on an empty table."""
     base = spark.read.parquet(table)

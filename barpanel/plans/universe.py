@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barpanel.operators import quality as qa
 from barpanel.operators import universe as uv
-from barpanel.sources.tables import BAR_COLUMNS, read_bars, read_master, read_metrics, read_universe_list
+from barpanel.sources.tables import (
+    BAR_COLUMNS,
+    read_bars,
+    read_listings,
+    read_master,
+    read_metrics,
+    read_universe_list,
+)
 
 
 def latest_metrics_job(spark: SparkSession, root: str) -> DataFrame:
@@ -51,6 +58,13 @@ def select_universe_job(
     )
 
 
+def universe_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """The universe at each month's end, from what was known by then."""
+    return uv.universe_history(
+        read_listings(spark, root), read_metrics(spark, root), read_bars(spark, root, ["ticker", "date"])
+    )
+
+
 def export_filtered_bars_job(spark: SparkSession, root: str, start=uv.DEFAULT_START) -> DataFrame:
     """Bars of the hand-kept ticker list from ``start`` on, ordered by ticker and date."""
     bars = uv.filtered_bars(read_bars(spark, root), read_universe_list(spark, root), start)

@@ -101,6 +101,11 @@ def read_master(spark: SparkSession, root: str, columns: list[str] | None = None
     return read_table(spark, root, "ticker_master", columns)
 
 
+def read_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Every listing record as it was published (``listing_history``)."""
+    return read_table(spark, root, "listing_history", ["ticker", "known_on", "isdelisted", "category"])
+
+
 def read_universe_list(spark: SparkSession, root: str) -> DataFrame:
     """The hand-kept ticker list (``universe_members``)."""
     return read_table(spark, root, "universe_members", ["ticker", "added_on"])
