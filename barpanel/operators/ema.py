@@ -1,10 +1,11 @@
 """Exponential moving averages and MACD over each ticker's whole series.
 
 An EMA is a recursion (each value depends on the previous one), which no
-window aggregate expresses exactly. It runs as one ``mapInPandas`` pass over
+window aggregate expresses exactly. It runs as one ``mapInArrow`` pass over
 data that is already clustered by ticker and sorted by date, carrying the
 recursion state across Arrow batches. No ticker is ever gathered into one
-group: memory is O(1) per ticker however long its history.
+group: memory is O(1) per ticker however long its history. Stretches without
+gaps are computed in blocks, and all other columns pass through untouched.
 
 The recursion, with ``a = 2 / (span + 1)``:
 
@@ -29,7 +30,7 @@ MACD_COLUMNS = ["ema_12", "ema_26", "macd", "macd_signal", "macd_hist"]
 
 
 def _macd_batches(key: str, price: str, fast: int, slow: int, signal: int):
-    """Build the ``mapInPandas`` function.
+    """Build the ``mapInArrow`` function.
 
     Everything it uses is defined inside it, so it is shipped to the Python
     workers by value and they need not import this package.
@@ -37,58 +38,80 @@ def _macd_batches(key: str, price: str, fast: int, slow: int, signal: int):
 
     def run(batches):
         import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
-        def new_state(span):
-            # [alpha, 1 - alpha, current value (NaN until the first price), weight of that value]
-            a = 2.0 / (span + 1.0)
-            return [a, 1.0 - a, float("nan"), 1.0]
+        block = 64
 
-        def step(st, x):
-            e = st[2]
-            if e != e:  # not started yet
+        class Average:
+            """One average's recursion, continued from batch to batch."""
+
+            def __init__(self, span):
+                self.alpha = 2.0 / (span + 1.0)
+                # How a block's prices, as differences from the value before it, add up to its averages.
+                age = np.subtract.outer(np.arange(block), np.arange(block))
+                self.weights = np.where(age >= 0, self.alpha * (1.0 - self.alpha) ** np.maximum(age, 0), 0.0)
+                self.restart()
+
+            def restart(self):
+                self.value, self.weight = np.nan, 1.0
+
+            def step(self, x):
+                if self.value != self.value:  # not started yet
+                    self.value = x
+                    return self.value
+                self.weight *= 1.0 - self.alpha
                 if x == x:
-                    st[2] = x
-                    st[3] = 1.0
-                return st[2]
-            st[3] *= st[1]
-            if x == x:
-                if e != x:
-                    st[2] = (st[3] * e + st[0] * x) / (st[3] + st[0])
-                st[3] = 1.0
-            return st[2]
-
-        current = None
-        finished = set()
-        s_fast = s_slow = s_signal = None
-        for pdf in batches:
-            keys = pdf[key].tolist()
-            prices = pdf[price].to_numpy(dtype="float64", na_value=np.nan).tolist()
+                    if self.value != x:
+                        self.value = (self.weight * self.value + self.alpha * x) / (self.weight + self.alpha)
+                    self.weight = 1.0
+                return self.value
+
+            def extend(self, prices):
+                """Averages of the next prices: block by block, row by row only at the start and around gaps."""
+                out = np.empty(len(prices))
+                gaps = np.append(np.flatnonzero(~np.isfinite(prices)), len(prices))
+                i = g = 0
+                while i < len(prices):
+                    while gaps[g] < i:
+                        g += 1
+                    stop = min(i + block, gaps[g])
+                    if stop == i or self.weight != 1.0 or not np.isfinite(self.value):
+                        out[i] = self.step(float(prices[i]))
+                        i += 1
+                        continue
+                    n = stop - i
+                    out[i:stop] = self.value + self.weights[:n, :n] @ (prices[i:stop] - self.value)
+                    self.value = float(out[stop - 1])
+                    i = stop
+                return out
+
+        averages = [Average(fast), Average(slow), Average(signal)]
+        current, finished = None, set()
+        for batch in batches:
+            keys = batch.column(key)
             n = len(keys)
-            out_fast = [0.0] * n
-            out_slow = [0.0] * n
-            out_macd = [0.0] * n
-            out_signal = [0.0] * n
-            for i in range(n):
-                k = keys[i]
-                if k != current:
+            if not n:
+                continue
+            prices = batch.column(price).to_numpy(zero_copy_only=False).astype("float64", copy=False)
+            changes = np.flatnonzero(pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)) + 1
+            out = np.empty((4, n))
+            for start, stop in zip([0, *changes], [*changes, n], strict=True):
+                ticker = keys[int(start)].as_py()
+                if ticker != current:
                     if current is not None:
                         finished.add(current)
-                    if k in finished:
-                        raise ValueError(f"rows of {k!r} are not contiguous; cluster and sort by ticker first")
-                    current = k
-                    s_fast, s_slow, s_signal = new_state(fast), new_state(slow), new_state(signal)
-                x = prices[i]
-                f = step(s_fast, x)
-                s = step(s_slow, x)
-                m = f - s
-                out_fast[i] = f
-                out_slow[i] = s
-                out_macd[i] = m
-                out_signal[i] = step(s_signal, m)
-            pdf = pdf.assign(ema_12=out_fast, ema_26=out_slow, macd=out_macd, macd_signal=out_signal)
-            pdf["macd_hist"] = pdf["macd"] - pdf["macd_signal"]
-            yield pdf
-
+                    if ticker in finished:
+                        raise ValueError(f"rows of {ticker!r} are not contiguous; cluster and sort by ticker first")
+                    current = ticker
+                    for average in averages:
+                        average.restart()
+                quick, late = (average.extend(prices[start:stop]) for average in averages[:2])
+                out[:, start:stop] = quick, late, quick - late, averages[2].extend(quick - late)
+            made = [pa.array(column, from_pandas=True) for column in (*out, out[2] - out[3])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *made], names=[*batch.schema.names, *names])
+
+    names = list(MACD_COLUMNS)
     return run
 
 
@@ -113,9 +136,4 @@ def with_macd(
         df = df.repartition(key)
     df = df.sortWithinPartitions(key, order)
     out_schema = T.StructType(df.schema.fields + [T.StructField(c, T.DoubleType()) for c in MACD_COLUMNS])
-    mapped = df.mapInPandas(_macd_batches(key, price, fast, slow, signal), out_schema)
-    # pandas carries a missing average as NaN; the panel's missing marker is NULL.
-    return mapped.selectExpr(
-        *[f"`{c}`" for c in df.columns],
-        *[f"CASE WHEN NOT isnan(`{c}`) THEN `{c}` END AS `{c}`" for c in MACD_COLUMNS],
-    )
+    return df.mapInArrow(_macd_batches(key, price, fast, slow, signal), out_schema)

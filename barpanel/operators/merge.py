@@ -165,43 +165,26 @@ def metric_delta(metrics: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 LOOKBACK_ROWS = 21
+# Calendar days that hold the lookback of a ticker that trades every day, holidays included.
+RECENT_DAYS = 45
 
 
 def incremental_series(base: DataFrame, delta: DataFrame, mark, lookback: int = LOOKBACK_ROWS) -> DataFrame:
-    """The clean series needed to compute features for dates after ``mark``.
+    """The clean series needed to compute features for dates after ``mark``, the base's greatest date.
 
-    Instead of the whole history, each ticker contributes only its last
-    ``lookback`` distinct dates at or before the mark (found with a top-N
-    window that Spark limits map-side) plus everything after it. Trailing
-    features reach back at most ``lookback`` rows, so the rows after the mark
-    equal a full recompute.
+    Trailing features reach back at most ``lookback`` rows. Most tickers have
+    them in the last few weeks, so only those are read, by a date filter that
+    reaches the scan. Tickers in the delta with fewer recent dates (halted or
+    thinly traded ones) get their older history too. The rows after the mark
+    therefore equal a full recompute.
     """
+    delta = delta.select(*BAR_COLUMNS)
     if mark is None:
         return clean_series(base.select(*BAR_COLUMNS).unionByName(delta))
-    from pyspark.sql import Window
-
-    recent_days = (
-        base.where(F.col("date") <= F.lit(mark))
-        .select("ticker", "date")
-        .distinct()
-        .withColumn("_r", F.dense_rank().over(Window.partitionBy("ticker").orderBy(F.col("date").desc())))
-        .where(F.col("_r") <= lookback)
-        .groupBy("ticker")
-        .agg(F.min("date").alias("_since"))
-    )
-    fresh = base.where(F.col("date") > F.lit(mark)).select(*BAR_COLUMNS).unionByName(delta.select(*BAR_COLUMNS))
-    # Only tickers with new rows need their history.
-    touched = fresh.select("ticker").distinct()
-    lookback_from = recent_days.join(touched, "ticker", "left_semi")
-    # The earliest date any touched ticker needs, as a literal the Parquet
-    # scan can use to skip row groups (and date partitions) entirely.
-    floor = lookback_from.agg(F.min("_since")).first()[0]
-    if floor is None:
-        return clean_series(fresh)
-    history = (
-        base.where((F.col("date") <= F.lit(mark)) & (F.col("date") >= F.lit(floor)))
-        .join(lookback_from, "ticker")
-        .where(F.col("date") >= F.col("_since"))
-        .select(*BAR_COLUMNS)
-    )
-    return clean_series(history.unionByName(fresh))
+    since = F.lit(mark - dt.timedelta(days=max(RECENT_DAYS, 2 * lookback)))
+    recent = base.where(F.col("date") >= since).select(*BAR_COLUMNS)
+    # A set of dates is bounded by the days read, and takes one shuffle where a distinct count takes two.
+    ready = recent.groupBy("ticker").agg(F.size(F.collect_set("date")).alias("_days")).where(F.col("_days") >= lookback)
+    sparse = delta.select("ticker").distinct().join(ready, "ticker", "left_anti")
+    older = base.where(F.col("date") < since).select(*BAR_COLUMNS).join(sparse, "ticker", "left_semi")
+    return clean_series(recent.unionByName(older).unionByName(delta))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barpanel.config import run_folder
+from barpanel.config import path_exists, run_folder
 from barpanel.operators import frames as fr
 from barpanel.operators import models as md
 from barpanel.operators import yearly as yr
@@ -58,29 +60,38 @@ def imputation_means_job(spark: SparkSession, root: str, size: int = fr.DEFAULT_
 
 
 def write_frames(frames: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Store frames and remainders as one dataset partitioned by size and kind, sorted by ticker."""
+    """Store frames and remainders in one folder per size, kind and ticker, sorted by date."""
     (
         frames.repartition("ticker")
-        .sortWithinPartitions("ticker", "date")
+        .sortWithinPartitions("size", "kind", "ticker", "date")
         .write.mode("overwrite" if overwrite else "errorifexists")
-        .partitionBy("size", "kind")
+        .partitionBy("size", "kind", "ticker")
         .parquet(path)
     )
 
 
 def load_frames(spark: SparkSession, path: str, size: int = fr.DEFAULT_SIZE) -> DataFrame:
-    """Read back stored full frames of one size; unreadable files are skipped.
+    """Read back stored full frames of one size, taking the ticker from the path.
 
-    Partition discovery supplies ``size`` and ``kind`` and the filters on
-    them prune directories. Fails when no frame of that size exists.
+    Only the folder of that size is listed. Unreadable files are skipped, with
+    a warning that says how many. Fails when no frame of that size exists.
     """
+    folder = f"{path.rstrip('/')}/size={size}/kind=frame"
+    if not path_exists(spark, folder):
+        raise FileNotFoundError(f"no frames of size {size} under {path}")
     df = (
         spark.read.option("ignoreCorruptFiles", "true")
-        .parquet(path)
-        .where((F.col("size") == size) & (F.col("kind") == "frame"))
+        .option("basePath", path)
+        .schema("frame_id bigint, date date, log_return double, volume_z double, price_norm double,"
+                "size int, kind string, ticker string")
+        .parquet(folder)
     )
-    if df.limit(1).count() == 0:
-        raise FileNotFoundError(f"no frames of size {size} under {path}")
+    stored = len(df.inputFiles())
+    found = df.agg(F.countDistinct("_metadata.file_path")).first()[0]
+    if not found:
+        raise FileNotFoundError(f"no readable frames of size {size} under {path}")
+    if found < stored:
+        warnings.warn(f"{stored - found} of {stored} frame files under {folder} are unreadable", stacklevel=2)
     return df.select(*fr.FRAME_COLUMNS)
 
 

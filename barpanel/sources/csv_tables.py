@@ -21,7 +21,10 @@ RESULT_SCHEMA = "table string, rows bigint, error string"
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the ``*.csv`` files directly inside ``folder``, any case, sorted."""
+    """Paths of the ``*.csv`` files directly inside ``folder``, any case, sorted.
+
+    A folder of that name counts as one table, as Spark writes them.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -30,7 +33,7 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isFile() and name.lower().endswith(".csv"):
+        if name.lower().endswith(".csv"):
             out.append(status.getPath().toString())
     return sorted(out)
 

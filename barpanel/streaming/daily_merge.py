@@ -92,21 +92,18 @@ def _appended(spark: SparkSession, append_dir: str) -> DataFrame | None:
     return spark.read.parquet(append_dir)
 
 
-def current_mark(base: DataFrame, spark: SparkSession, append_dir: str, before_batch: int | None = None):
-    """Greatest date in the base and in the appended batches (earlier than ``before_batch``)."""
-    dates = base.select("date")
+def current_mark(spark: SparkSession, base_mark, append_dir: str, before_batch: int):
+    """The greater of the base's mark and the latest date appended by batches before ``before_batch``."""
     appended = _appended(spark, append_dir)
-    if appended is not None:
-        if before_batch is not None:
-            appended = appended.where(F.col("batch_id") < before_batch)
-        dates = dates.unionByName(appended.select("date"))
-    return dates.agg(F.max("date")).first()[0]
+    if appended is None:
+        return base_mark
+    latest = appended.where(F.col("batch_id") < before_batch).agg(F.max("date")).first()[0]
+    return max((d for d in (base_mark, latest) if d is not None), default=None)
 
 
-def _write_batch(base: DataFrame, append_dir: str):
+def _write_batch(base_mark, append_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        mark = current_mark(base, spark, append_dir, before_batch=batch_id)
+        mark = current_mark(batch.sparkSession, base_mark, append_dir, before_batch=batch_id)
         added = apply_deliveries(batch, mark)
         added.write.mode("overwrite").parquet(os.path.join(append_dir, f"batch_id={batch_id}"))
 
@@ -123,15 +120,17 @@ def start_daily_merge(
 ) -> StreamingQuery:
     """Start merging every delivery file in ``landing`` not yet taken; stops when caught up.
 
-    Each landing file holds one delivery; files are taken oldest first.
+    Files are taken oldest first, and all files of a delivery must fall into
+    one micro-batch. The base never changes, so its mark is read once.
     """
+    base_mark = base.agg(F.max("date")).first()[0]
     source = (
         spark.readStream.schema(LANDED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing)
     )
     return (
-        source.writeStream.foreachBatch(_write_batch(base, append_dir))
+        source.writeStream.foreachBatch(_write_batch(base_mark, append_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -17,7 +17,7 @@ def _plan(df) -> str:
 def test_matrix_plan_shuffles_once_per_key(spark, sf001):
     plan = _plan(features.feature_matrix_job(spark, sf001))
     assert "BatchEvalPython" not in plan
-    assert plan.count("MapInPandas") == 1
+    assert plan.count("MapInArrow") == 1
     # One exchange collapses repeated keys (after a map-side partial step),
     # one clusters by ticker for every window and the EMA pass.
     assert len(BY_KEY.findall(plan)) == 1
@@ -71,7 +71,7 @@ def test_incremental_history_scan_gets_date_floor(spark, sf001):
 
     plan = _plan(landing.incremental_price_action_features_job(spark, sf001))
     scans = [line for line in plan.splitlines() if "price_bars.parquet" in line and "PushedFilters" in line]
-    assert any("GreaterThanOrEqual(date," in line and "LessThanOrEqual(date," in line for line in scans)
+    assert any("GreaterThanOrEqual(date," in line for line in scans)
 
 
 def test_latest_metrics_limits_map_side(spark, sf001):
