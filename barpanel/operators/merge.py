@@ -107,6 +107,8 @@ def ignored_corrections(base: DataFrame, landed: DataFrame, mark=...) -> DataFra
     if mark is None:
         return landed.select("file_name", *BAR_COLUMNS).limit(0).withColumn("base_rows", F.lit(0).cast("bigint"))
     old = landed.where(F.col("date") <= F.lit(mark)).select("file_name", *BAR_COLUMNS).distinct()
+    # Only base rows on a landed ticker and date matter; the rest never reaches a shuffle by all columns.
+    base = base.join(old.select("ticker", "date"), ["ticker", "date"], "left_semi")
     base_rows = base.select(*BAR_COLUMNS).distinct().alias("b")
     same = [F.col(f"o.{c}") == F.col(f"b.{c}") for c in ("ticker", "date")] + [
         F.col(f"o.{c}").eqNullSafe(F.col(f"b.{c}")) for c in BAR_VALUES
