@@ -2,10 +2,13 @@
 
 Each group of documents gets a robust centre and covariance by the minimum
 covariance determinant: starting from medians, the estimate is refitted on the
-three quarters of the group that lie closest to it, again and again. Distances
-are then measured against what regular documents look like, however odd the
-worst quarter is. All estimates are plain aggregates with partial sums, so a
-source that holds a third of the corpus is reduced where it is read.
+half of the group that lies closest to it until it settles. One more fit takes in
+all documents that this estimate finds regular. Distances are then measured
+against what regular documents look like, however odd the others are, as long as
+they are fewer. Groups too small for an estimate of their own are judged by that
+of the next wider group, the language. All estimates are plain aggregates with
+partial sums, so a source that holds a third of the corpus is reduced where it is
+read.
 """
 
 from __future__ import annotations
@@ -27,9 +30,12 @@ FEATURES = {
     "ln(0.03 + n_repeat_words / n_words)": 0.6,
     "ln(1 + n_dup_lines)": 0.6,
 }
-# Share of a group that the estimates rest on, and how often they are refitted.
-CORE_SHARE = 0.75
-REFITS = 2
+# Share of a group that the estimates rest on: just over half, so that the core of a tiny group is a majority too.
+CORE_SHARE = 0.5001
+# A refit shrinks the covariance; the estimates have settled when no logarithm of a determinant falls by more than this.
+SETTLED = 0.01
+# Squared distance that 97.5 % of regular documents stay below.
+REGULAR = 12.83
 # Squared distance from which a document is an outlier; five independent normal values pass it once in 100,000.
 CUTOFF = 30.86
 # Median of the squared length of five independent standard normal values.
@@ -39,12 +45,14 @@ MAX_REPEATED_PERCENT = 30
 
 _D = len(FEATURES)
 _AXES = range(_D)
+# Texts that a group needs for estimates of its own: five for each statistic.
+LEAST_TEXTS = 5 * _D
 
 
 def _whitened(groups: DataFrame) -> DataFrame:
     """Replace the covariance ``c`` (by rows) by ``w``, the inverse of its Cholesky factor (lower triangle by rows).
 
-    Computed once per group, one column per value.
+    Adds the logarithm ``v`` of its determinant. Computed once per group, one column per value.
     """
     made = []
     for i in _AXES:
@@ -57,7 +65,8 @@ def _whitened(groups: DataFrame) -> DataFrame:
             value = "1D" if i == j else "-(" + " + ".join(f"l{i}{k} * w{k}{j}" for k in range(j, i)) + ")"
             groups = groups.withColumn(f"w{i}{j}", F.expr(f"{value} / l{i}{i}"))
             made.append(f"w{i}{j}")
-    return groups.select("cell", "m", F.array(*made).alias("w"))
+    volume = " + ".join(f"2 * ln(l{i}{i})" for i in _AXES)
+    return groups.select("cell", "m", F.array(*made).alias("w"), F.expr(volume).alias("v"))
 
 
 def _with_distance(rows: DataFrame) -> DataFrame:
@@ -79,6 +88,19 @@ def _estimates(rows: DataFrame) -> DataFrame:
     )
 
 
+def _refitted(used: DataFrame, centre: DataFrame) -> DataFrame:
+    """Estimates from the core of each group, the texts closest to ``centre``."""
+    near = _with_distance(used.join(centre, "cell")).select("cell", "x", "distance")
+    limits = near.groupBy("cell").agg(F.expr(f"percentile_approx(distance, {CORE_SHARE})").alias("limit"))
+    return _whitened(_estimates(near.join(limits.checkpoint(), "cell").where("distance <= limit"))).checkpoint()
+
+
+def _scales(near: DataFrame) -> DataFrame:
+    """Factor ``s`` per group that brings the median distance to that of normal values; estimates of a core are too tight."""
+    scale = F.greatest(F.lit(1.0), F.expr("percentile_approx(distance, 0.5)") / _MEDIAN)
+    return near.groupBy("cell").agg(scale.alias("s")).checkpoint()
+
+
 def judge(
     docs: DataFrame, text: str = "text", groups: Sequence[str] = ("lang", "source"), keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
@@ -86,39 +108,50 @@ def judge(
 
     ``base_failed`` marks texts of fewer than 20 words and texts with more than
     30 % of their words in repeated runs. ``kept`` is false for those and for
-    outliers: texts whose squared robust distance passes the cutoff. Null and
-    empty texts fail and have no distance. Nulls in group columns form groups
-    of their own, and repeated rows are judged alike. The statistics are stored
+    outliers: texts whose squared robust distance passes the cutoff. ``groups``
+    go from wide to narrow: texts of a group with fewer than 25 are compared
+    with all that share the columns before the last. Null and empty texts fail
+    and have no distance. Nulls in group columns form groups of their own, and
+    repeated rows are judged alike. The statistics are stored
     once in the shared run folder, since every refit reads them.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    named = [F.col(quoted(c)).alias(f"g{i}") for i, c in enumerate(groups)]
     kept = docs.select(
         *[F.col(quoted(c)).alias(f"k{i}") for i, c in enumerate(keep)], F.col(quoted(text)).alias("t"),
-        F.to_json(F.struct(*[F.col(quoted(c)).alias(f"g{i}") for i, c in enumerate(groups)])).alias("cell"),
+        F.to_json(F.struct(*named)).alias("own"), F.to_json(F.struct(F.lit(1).alias("wide"), *named[:-1])).alias("wide"),
     )
     ids = [f"k{i}" for i in range(len(keep))]
     path = run_folder(spark, "text-statistics")
-    repetition_statistics(kept, "t", [*ids, "cell"]).write.parquet(path)
+    repetition_statistics(kept, "t", [*ids, "own", "wide"]).write.parquet(path)
     stored = spark.read.parquet(path)
     vector = F.when(F.col("n_words") > 0, F.expr(f"array({', '.join(FEATURES)})"))
     rows = stored.withColumn("x", vector)
 
-    used = rows.where("x IS NOT NULL").select("cell", "x")
+    sizes = rows.where("x IS NOT NULL").groupBy("own", "wide").count().withColumn("tiny", F.col("count") < LEAST_TEXTS)
+    sizes = sizes.drop("count").checkpoint()
+    # Texts count for their own group if it is large enough, and for the wider one if that has to judge tiny groups.
+    wider = sizes.where("tiny").select("wide").distinct()
+    used = rows.where("x IS NOT NULL").select("own", "wide", "x")
+    used = used.join(sizes.where("NOT tiny"), ["own", "wide"], "left_semi").select(F.col("own").alias("cell"), "x").union(
+        used.join(wider, "wide", "left_semi").select("wide", "x")
+    )
     medians = ", ".join(f"percentile_approx(x[{i}], 0.5)" for i in _AXES)
     spread = ", ".join(f"{f * f}D" if i == j else "0D" for i, f in enumerate(FEATURES.values()) for j in _AXES)
     centre = used.groupBy("cell").agg(F.expr(f"array({medians})").alias("m")).withColumn("c", F.expr(f"array({spread})"))
-    for _ in range(REFITS):
-        centre = _whitened(centre).checkpoint()
-        near = _with_distance(used.join(centre, "cell")).select("cell", "x", "distance")
-        limits = near.groupBy("cell").agg(F.expr(f"percentile_approx(distance, {CORE_SHARE})").alias("limit"))
-        core = near.join(limits.checkpoint(), "cell").where("distance <= limit")
-        centre = _estimates(core)
-    centre = _whitened(centre).checkpoint()
-    # The core is tighter than the whole group; the median distance sets the scale right.
-    near = _with_distance(used.join(centre, "cell"))
-    scale = near.groupBy("cell").agg(F.greatest(F.lit(1.0), F.expr("percentile_approx(distance, 0.5)") / _MEDIAN).alias("s"))
-    judged = _with_distance(rows.join(centre.join(scale.checkpoint(), "cell"), "cell", "left"))
+    centre, settled = _refitted(used, _whitened(centre).checkpoint()), False
+    while not settled:
+        before = centre.select("cell", F.col("v").alias("before"))
+        centre = _refitted(used, centre)
+        settled = centre.join(before, "cell").where(F.col("v") < F.col("before") - SETTLED).isEmpty()
+    near = _with_distance(used.join(centre, "cell")).select("cell", "x", "distance")
+    regular = near.join(_scales(near), "cell").where(F.col("distance") <= REGULAR * F.col("s"))
+    centre = _whitened(_estimates(regular)).checkpoint()
+    scale = _scales(_with_distance(used.join(centre, "cell")))
+
+    judges = rows.join(sizes, ["own", "wide"], "left").withColumn("cell", F.when(F.col("tiny"), F.col("wide")).otherwise(F.col("own")))
+    judged = _with_distance(judges.join(centre.join(scale, "cell"), "cell", "left"))
     repeated = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     judged = judged.withColumns(
         {"distance": F.col("distance") / F.col("s"), "base_failed": (F.col("n_words") < MIN_WORDS) | repeated}

@@ -160,6 +160,16 @@ def test_outliers_are_rejected_and_regular_texts_kept(spark):
     assert kept == set(range(200))
 
 
+def test_outliers_are_rejected_where_they_are_many_or_their_group_is_tiny(spark):
+    rnd = random.Random(6)
+    plain = [" ".join(rnd.choices(["alpha", "beta", "gamma", "of", "delta", "it"], k=rnd.randint(60, 300))) for _ in range(300)]
+    # Made-up junk: two fifths of one source, and one of three texts of another.
+    rows = [(i, t.replace(" ", "%%% ") if i < 80 or i == 200 else t, "a" if i < 200 else "b" if i < 203 else "c") for i, t in enumerate(plain)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string").selectExpr("*", "'en' lang")
+    kept = {r.doc_id for r in quality_rules.judge(docs).collect() if r.kept}
+    assert kept == {*range(80, 200), *range(201, 300)}
+
+
 def test_lines_of_many_sites_are_removed(spark):
     body = "a line that is found on this page only, number {} of all the pages in the whole test"
     rows = [(i, f"{body.format(i)}\n\n  all rights reserved\nseen on few", f"s{i % 12}" if i else None) for i in range(24)]
