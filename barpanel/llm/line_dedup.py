@@ -19,8 +19,6 @@ MIN_SITES = 10
 # Sketches of 2^12 buckets err by 1.6 % (one standard deviation).
 SKETCH_BITS = 12
 _ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
-# A text with a larger share of shared characters is itself a copy, not a page around boilerplate.
-MAX_SHARED = 0.5
 
 
 def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -43,16 +41,14 @@ def drop_shared_lines(
     site: str = "source",
     doc_id: str = "doc_id",
     min_sites: int = MIN_SITES,
-    max_shared: float = MAX_SHARED,
 ) -> DataFrame:
     """All rows and columns, with cross-site lines taken out of the text.
 
     Lines are compared without white space at their ends; blank lines are never
     removed. Adds ``n_lines`` and ``n_removed`` (long), which replace input
-    columns of these names. A text whose shared lines hold more than
-    ``max_shared`` of its characters is left whole: it is a copy of another
-    document, which near-duplicate removal has to judge, not a page with
-    boilerplate. Null and empty texts stay as they are, a null site counts as
+    columns of these names. A text made wholly of shared lines is left whole: it
+    is a copy of another document, which near-duplicate removal has to judge,
+    not a page with boilerplate. Null and empty texts stay as they are, a null site counts as
     no site, and repeated rows lose the same lines.
     """
     source, identity = F.col(quoted(text)).cast("string"), F.col(quoted(doc_id))
@@ -75,7 +71,7 @@ def drop_shared_lines(
     joined = joined.withColumn("n_lines", F.coalesce(F.size(left), F.lit(0)).cast("long"))
     rest = f"array_except(sequence(0, size({left}) - 1), {hit})"
     joined = joined.withColumn(left, F.expr(f"array_join(transform({rest}, i -> {left}[i]), '\n')"))
-    cut = F.coalesce(F.length(left) >= (1 - max_shared) * F.length(source), F.lit(False))
+    cut = F.coalesce(F.btrim(left, F.lit(BLANKS)) != "", F.lit(False))
     joined = joined.withColumns(
         {"n_removed": F.when(cut, F.size(hit)).otherwise(0).cast("long"), text: F.when(cut, F.col(left)).otherwise(source)}
     )

@@ -181,6 +181,13 @@ def test_lines_of_many_sites_are_removed(spark):
     assert all(r.n_removed == 0 for r in line_dedup.drop_shared_lines(docs, min_sites=13).collect())
 
 
+def test_a_short_text_loses_the_long_footer_under_it(spark):
+    footer = "this licence text stands under every page and is much longer than what the page itself has to say"
+    rows = [(i, f"note {i}\n{footer}", f"s{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    assert {r.text for r in line_dedup.drop_shared_lines(docs).collect()} == {f"note {i}" for i in range(12)}
+
+
 def test_passages_equal_a_search_of_every_place(spark):
     rnd = random.Random(8)
     vocabulary = [f"v{i}" for i in range(60)]
