@@ -18,6 +18,8 @@ from barpanel.llm.text_statistics import BLANKS
 MIN_SITES = 10
 # Sketches of 2^12 buckets err by 1.6 % (one standard deviation).
 SKETCH_BITS = 12
+# Lines of fewer characters recur by chance; alone among a text's own lines they are ordinary sentences.
+SHORT_LINE = 20
 _ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
@@ -45,7 +47,8 @@ def drop_shared_lines(
     """All rows and columns, with cross-site lines taken out of the text.
 
     Lines are compared without white space at their ends; blank lines are never
-    removed. Adds ``n_lines`` and ``n_removed`` (long), which replace input
+    removed, and lines of fewer than 20 characters only if the line before or
+    after them, blank ones aside, is shared too. Adds ``n_lines`` and ``n_removed`` (long), which replace input
     columns of these names. A text made wholly of shared lines is left whole: it
     is a copy of another document, which near-duplicate removal has to judge,
     not a page with boilerplate. Null and empty texts stay as they are, a null site counts as
@@ -58,12 +61,22 @@ def drop_shared_lines(
     keyed = docs.withColumns({one: F.xxhash64(source, identity), two: F.xxhash64(identity, source)})
     split = keyed.select(
         F.col(one).alias("k1"), F.col(two).alias("k2"), F.col(quoted(site)).cast("string").alias("site"),
-        F.posexplode(F.split(source, "\n")).alias("i", "line"),
+        F.posexplode(
+            F.filter(
+                F.transform(F.split(source, "\n"), lambda x, i: F.struct(i.alias("i"), F.btrim(x, F.lit(BLANKS)).alias("line"))),
+                lambda x: x["line"] != "",
+            )
+        ).alias("place", "x"),
+    )
+    lines = split.select(
+        "k1", "k2", "place", "x.i", "site", F.xxhash64("x.line").alias("h"), (F.length("x.line") < SHORT_LINE).alias("short")
     )
-    trimmed = F.btrim("line", F.lit(BLANKS))
-    lines = split.where(trimmed != "").select("k1", "k2", "i", "site", F.xxhash64(trimmed).alias("h"))
     shared = shared_lines(lines.where("site IS NOT NULL").select("h", "site"), min_sites)
-    hits = lines.join(shared, "h", "left_semi").groupBy("k1", "k2").agg(F.collect_set("i").alias("hit"))
+    hits = lines.join(shared, "h", "left_semi").groupBy("k1", "k2").agg(
+        F.array_sort(F.collect_set(F.struct("place", "i", "short"))).alias("hit")
+    )
+    beside = "coalesce(get(hit, k - 1).place = x.place - 1, false) OR coalesce(get(hit, k + 1).place = x.place + 1, false)"
+    hits = hits.withColumn("hit", F.expr(f"transform(filter(hit, (x, k) -> NOT x.short OR {beside}), x -> x.i)"))
     hits = hits.withColumnsRenamed({"k1": one, "k2": two, "hit": (hit := free_name(docs, "hit"))}).hint("shuffle_hash")
 
     left = free_name(docs, "left")

@@ -188,6 +188,14 @@ def test_a_short_text_loses_the_long_footer_under_it(spark):
     assert {r.text for r in line_dedup.drop_shared_lines(docs).collect()} == {f"note {i}" for i in range(12)}
 
 
+def test_short_sentences_stay_and_footers_of_short_lines_go(spark):
+    own = "a sentence that only page {} of the whole test has"
+    rows = [(i, f"{own.format(i)}\nAnd.\n{own.format(-i - 1)}\nHome\n\nContact", f"s{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    for row in line_dedup.drop_shared_lines(docs).collect():
+        assert row.text == f"{own.format(row.doc_id)}\nAnd.\n{own.format(-row.doc_id - 1)}\n" and row.n_removed == 2
+
+
 def test_passages_equal_a_search_of_every_place(spark):
     rnd = random.Random(8)
     vocabulary = [f"v{i}" for i in range(60)]
