@@ -34,6 +34,18 @@ ASIDE = frozenset(
     "template textarea".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose end tag may be left out, and the start tags that end them.
+ENDED_BY = {
+    "p": BLOCKS - frozenset("body center dd dt html li legend summary tbody tfoot thead title tr".split()),
+    "li": frozenset(["li"]),
+    "dt": frozenset(["dt", "dd"]),
+    "dd": frozenset(["dt", "dd"]),
+    "td": frozenset("td th tr tbody tfoot".split()),
+    "th": frozenset("td th tr tbody tfoot".split()),
+    "tr": frozenset("tr tbody tfoot".split()),
+}
+# Elements inside which a start tag ends nothing further out.
+SCOPES = frozenset("button dl menu object ol table template ul".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 # Whole words in class names and ids that mark page furniture.
 MARKS = frozenset(
@@ -67,7 +79,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.tags = 0
-        self.skipped, self.depth = "", 0  # element that is being left out, and how often it is open
+        self.skipped: list[str] = []  # element that is being left out, and the open ones inside it
         self.containers, self.open = 0, [0]
 
     def _end_line(self) -> None:
@@ -76,12 +88,23 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.parts.clear()
 
+    def _end_implied(self, tag: str) -> None:
+        """Close the left-out elements that the start of ``tag`` ends."""
+        for i in range(len(self.skipped) - 1, -1, -1):
+            if tag in ENDED_BY.get(self.skipped[i], ()):
+                del self.skipped[i:]
+            elif self.skipped[i] in SCOPES:
+                return
+
     def handle_starttag(self, tag, attrs):
+        if self.skipped:
+            self._end_implied(tag)
         if self.skipped:
             if tag not in ("main", "article") or _is_aside(tag, attrs, True):
-                self.depth += tag == self.skipped
+                if tag not in VOID:
+                    self.skipped.append(tag)
                 return
-            self.skipped = ""  # the element was never closed
+            self.skipped = []  # the element was never closed
         self.tags += 1
         if tag in BLOCKS:
             self._end_line()
@@ -91,7 +114,7 @@ class _Lines(HTMLParser):
             return
         if _is_aside(tag, attrs, len(self.open) > 1):
             self._end_line()
-            self.skipped, self.depth = tag, 1
+            self.skipped = [tag]
         elif tag in ("main", "article"):
             self.containers += 1
             self.open.append(self.containers)
@@ -102,12 +125,15 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag):
         if self.skipped:
-            self.depth -= tag == self.skipped
-            if self.depth and tag not in ("main", "article", "body"):
+            if tag in self.skipped:
+                while self.skipped.pop() != tag:
+                    pass
                 return
-            closed, self.skipped = not self.depth, ""
-            if closed:
+            # The end of its parent ends an element that needs no end tag.
+            ends = self.skipped[0] in ENDED_BY and tag in BLOCKS and tag != "p"
+            if not ends and tag not in ("main", "article", "body"):
                 return
+            self.skipped = []
         self.tags += 1
         if tag in BLOCKS:
             self._end_line()

@@ -244,6 +244,22 @@ def test_main_text_without_page_furniture(spark):
     assert got == {1: "Head & line\nFirst long paragraph of the article, with words.\nYes.", 2: "", 3: "", 4: "plain words"}
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<p class=notice>Note<p>Text</p><p>More</p>",
+        "<div><p class=notice>Note</div><p>Text</p><p>More</p>",
+        "<ul><li class=ad>Buy<ul><li>this<li>that</ul><li>Text<li>More</ul>",
+        "<dl><dt class=ad>Buy<dd>Text<dd>More</dl>",
+        "<table><tr class=ad><td>Buy<td>now<tr><td>Text</table><p>More",
+        "<div class=ad><p>Buy<p>now</p><b>this</b></div><p>Text<p>More",
+    ],
+)
+def test_a_left_out_element_without_end_tag_ends_where_html_ends_it(body):
+    # Made-up pages.
+    assert page_text.main_text(f"<article>{body}</article>") == "Text\nMore"
+
+
 def test_classifier_on_held_out_texts(spark):
     rnd = random.Random(2)
     rows = []
