@@ -5,8 +5,10 @@ gathered into lines, one per block of text, each with its number of
 characters per tag: prose is high, menus and link lists are low. A Gaussian
 smooths the ratios over neighbouring lines, so that a short paragraph inside
 an article keeps the company of its neighbours, and a threshold splits the
-lines into content and the rest. The content region is what the lines above
-the threshold span inside the page's main container.
+lines into content and the rest. On pages without an article or main element
+the text is what the lines above the threshold span. On others it is the whole
+container with most content, and the lines above the threshold in all others,
+nested or side by side.
 """
 
 from __future__ import annotations
@@ -165,9 +167,10 @@ def main_text(html: str) -> str:
     size = np.bincount(home, np.where(content, [len(text) for text, _, _ in lines], 0))
     # Text outside every container counts only on pages that have none.
     best = int(size[1:].argmax()) + 1 if size[1:].any() else 0
-    span = np.flatnonzero(content & (home == best))
     if best:
-        return "\n".join(text for text, _, where in lines if where == best)
+        chosen = (home == best) | content & (home > 0)
+        return "\n".join(lines[i][0] for i in np.flatnonzero(chosen))
+    span = np.flatnonzero(content & (home == best))
     return "\n".join(text for text, _, _ in lines[span[0] : span[-1] + 1])
 
 

@@ -260,6 +260,16 @@ def test_a_left_out_element_without_end_tag_ends_where_html_ends_it(body):
     assert page_text.main_text(f"<article>{body}</article>") == "Text\nMore"
 
 
+def test_text_of_nested_and_neighbouring_containers():
+    # A made-up page.
+    long = "The {} paragraph has enough words to count as prose on any page."
+    one, two, three = (long.format(x) for x in ("first", "second", "third"))
+    links = "".join(f"<li><a href=x><b><i>L{i}</i></b></a></li>" for i in range(12))
+    page = f"<main><h1>A heading</h1><p>{one}</p><article><p>{two}</p><p>{two}</p></article><article><p>{three}</p></article><ul>{links}</ul></main>"
+    got = page_text.main_text(page).split("\n")
+    assert got[:5] == ["A heading", one, two, two, three] and "L11" not in got
+
+
 def test_classifier_on_held_out_texts(spark):
     rnd = random.Random(2)
     rows = []
