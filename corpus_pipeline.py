@@ -38,10 +38,18 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component; rows without an id stay."""
-    found = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    copies = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*map(quoted, docs.columns))
+    """Keep one row of each near-duplicate component: that with the smallest id, or any if none has an id.
+
+    Rows are numbered and stored first, since ids may be missing or repeated.
+    """
+    key, path = free_name(docs, "row_number"), run_folder(spark, "numbered-documents")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    found = simhash.near_duplicates(numbered, doc_id=key, shingle_words=3, max_bits=3)
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col(key).alias("row"))
+    ids = numbered.select(key, rank.alias("rank"))
+    kept = found.join(ids, key).groupBy("component_id").agg(F.min("rank").alias("rank")).select(F.col("rank.row").alias(key))
+    return numbered.join(kept.hint("shuffle_hash"), key, "left_semi").select(*map(quoted, docs.columns))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barpanel.llm import (
     byte_bpe,
     decontamination,
@@ -94,6 +95,14 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert len(set(group)) < len(texts)
 
 
+def test_one_row_of_each_component_stays_with_repeated_and_missing_ids(spark):
+    copy, other, nameless = ("first text of its own kind", "quite another thing to read", "words that nobody put an id on")
+    rows = [(5, copy), (3, copy), (3, copy), (None, copy), (7, other), (None, nameless), (None, nameless)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    left = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(3, copy), (7, other), (None, nameless)], key=str)
+
+
 @pytest.mark.parametrize("bits", range(8))
 def test_linked_fingerprints_share_an_index_key(bits):
     rnd = random.Random(bits)
