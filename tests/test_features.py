@@ -14,7 +14,7 @@ from barpanel.operators.series import clean_series
 from barpanel.plans import features as jobs
 from barpanel.plans import features_sql as sql
 from barpanel.sources.tables import BAR_COLUMNS
-from conftest import assert_frames_match, bars_df, clean_bars, duck, weekdays
+from panel_rows import assert_frames_match, bars_df, clean_bars, duck, weekdays
 
 
 @pytest.mark.parametrize("n,b1,b3", [(21, 0, 0), (22, 1, 0), (25, 4, 0), (26, 5, 1)])

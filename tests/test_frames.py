@@ -11,7 +11,7 @@ from barpanel.operators import frames as fr
 from barpanel.operators import yearly as yr
 from barpanel.operators.series import clean_series
 from barpanel.plans import frames as jobs
-from conftest import bars_df, clean_bars
+from panel_rows import bars_df, clean_bars
 
 
 @pytest.mark.parametrize("n,frames,samples,rest", [(251, 0, 0, 0), (252, 1, 0, 0), (253, 1, 1, 1)])

@@ -12,7 +12,7 @@ from barpanel.operators.ema import with_macd
 from barpanel.operators.features import compute_blocks
 from barpanel.operators.frames import frame_features, training_samples, tumbling_frames, frame_remainder
 from barpanel.operators.series import clean_series
-from conftest import bars_df
+from panel_rows import bars_df
 
 AAA = [
     ("AAA", "2024-01-02", 10, 11, 9, 10, 100),

@@ -15,7 +15,7 @@ from barpanel.operators.series import clean_series
 from barpanel.plans import frames, landing_sql
 from barpanel.sources.tables import read_bars, read_landed
 from barpanel.streaming.daily_merge import merged_table, start_daily_merge
-from conftest import assert_frames_match, clean_bars, duck
+from panel_rows import assert_frames_match, clean_bars, duck
 
 
 def test_incremental_features_equal_a_full_recompute(spark):

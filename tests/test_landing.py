@@ -12,7 +12,7 @@ from barpanel.plans import landing
 from barpanel.sources import csv_lines
 from barpanel.sources.tables import BAR_COLUMNS, LANDED_SCHEMA, METRICS_COLUMNS, RAW_LINES_SCHEMA
 from barpanel.streaming.daily_merge import apply_deliveries
-from conftest import bars_df
+from panel_rows import bars_df
 
 
 def landed_df(spark, rows):

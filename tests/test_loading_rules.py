@@ -9,7 +9,7 @@ import pytest
 from barpanel.operators import merge
 from barpanel.plans import universe
 from barpanel.sources.csv_lines import parse_csv_lines
-from conftest import bars_df
+from panel_rows import bars_df
 
 HEADER = "ticker,date,open,high,low,close,volume,closeadj,closeunadj,lastupdated"
 GOOD = "AB,2025-01-02,1.5,2,1,1.5,100,1.5,1.5,2025-01-02"

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from barpanel.plans import frames, frames_sql, landing, landing_sql, universe, universe_sql
-from conftest import assert_frames_match, duck
+from panel_rows import assert_frames_match, duck
 
 BAR_KEYS = ["ticker", "date", "lastupdated", "close", "open", "high", "low", "volume", "closeadj", "closeunadj"]
 
@@ -83,7 +83,7 @@ def test_array_job_matches_sql(spark, data_root, folder, job, statement, keys):
         ca, cb = _cells(a), _cells(b)
         assert ca.shape == cb.shape
         assert np.allclose(ca, cb, rtol=1e-6, atol=1e-9, equal_nan=True)
-    from conftest import _text
+    from panel_rows import _text
 
     for c in got.columns:
         if c == "y":

@@ -46,7 +46,7 @@ def test_bucketed_series_needs_no_exchange(spark, sf001, scratch):
     plan = _plan(fx.statistical_features(stored))
     assert "Exchange" not in plan
     expected = fx.statistical_features(series).toPandas()
-    from conftest import assert_frames_match
+    from panel_rows import assert_frames_match
 
     assert_frames_match(fx.statistical_features(stored), expected, ["ticker", "date"])
     spark.sql("DROP TABLE bucketed_series_test")
@@ -56,7 +56,7 @@ def test_single_exchange_series_option(spark, sf001):
     from barpanel.operators import features as fx
     from barpanel.operators.series import clean_series
     from barpanel.sources.tables import read_bars
-    from conftest import assert_frames_match
+    from panel_rows import assert_frames_match
 
     bars = read_bars(spark, sf001)
     one = fx.statistical_features(clean_series(bars, pre_aggregate=False))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barpanel.operators.features import BLOCK_ORDER, block
 from barpanel.operators.matrix import feature_matrix
 from barpanel.operators.series import clean_series
-from conftest import assert_frames_match, bars_df, clean_bars
+from panel_rows import assert_frames_match, bars_df, clean_bars
 
 KEYS = ["ticker", "date"]
 

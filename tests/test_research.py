@@ -15,7 +15,7 @@ from barpanel.operators import models as md
 from barpanel.plans import features, frames, landing, research_sql, universe
 from barpanel.sources.snapshots import read_version, write_version
 from barpanel.sources.tables import BAR_COLUMNS, LANDED_SCHEMA
-from conftest import assert_frames_match, bars_df, clean_bars, duck
+from panel_rows import assert_frames_match, bars_df, clean_bars, duck
 
 CASES = [
     (landing.restate_bars_job, research_sql.RESTATE_BARS_SQL, ["ticker", "date"]),

@@ -14,7 +14,7 @@ from barpanel.operators.series import clean_series
 from barpanel.plans import frames as frame_jobs
 from barpanel.plans import landing
 from barpanel.plans import universe as universe_jobs
-from conftest import bars_df, clean_bars
+from panel_rows import bars_df, clean_bars
 
 
 def test_quarantine_written_apart(spark, scratch):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barpanel.operators import quality as qa
 from barpanel.operators import universe as uv
-from conftest import bars_df, weekdays
+from panel_rows import bars_df, weekdays
 
 MASTER = "ticker string, table_name string, permaticker bigint, category string, isdelisted string"
 METRICS = "ticker string, date date, volumeavg1m double"
