@@ -11,15 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barpanel.config import run_folder
 from barpanel.llm import (
     byte_bpe,
     decontamination,
+    exact_copies,
     language_model,
     line_dedup,
     page_text,
     personal_data,
     quality_classifier,
     quality_rules,
+    ranked_search,
     simhash,
     word_pieces,
 )
@@ -120,3 +123,17 @@ def find_contamination_job(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
         F.expr("filter(matches, m -> NOT m.exact)").alias("near_matches"),
     )
+
+
+def find_copies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Group of equal texts of every document, and whether it is the one that stays."""
+    finder = exact_copies.CopyFinder(spark, f"{root}/documents.parquet", run_folder(spark, "exact-copies"))
+    finder.update()
+    return finder.copies().select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
+
+
+def rank_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
