@@ -43,7 +43,7 @@ def unchanged(text: Column) -> Column:
 
 
 class CopyFinder:
-    """Copies among the Parquet files of ``source``, with state and results under the folder ``state``.
+    """Copies among the Parquet files of ``source`` (a folder or one file), with state and results under the folder ``state``.
 
     ``normalise`` maps the text column to what must be equal; null texts count
     as empty. Of equal texts, the row with the greatest ``doc_id`` stays (a null
@@ -61,7 +61,7 @@ class CopyFinder:
         normalise: Callable[[Column], Column] = unchanged,
         digest: Callable[[Column], Column] = sha256,
     ):
-        self.spark, self.source, self.state = spark, source, state
+        self.spark, self.source, self.state = spark, source.rstrip("/"), state
         self.schema = spark.read.parquet(source).select(quoted(doc_id), quoted(text)).schema
         self.id_type = self.schema[0].dataType.simpleString()
         self.columns = doc_id, text
@@ -81,7 +81,9 @@ class CopyFinder:
 
     def update(self) -> None:
         """Take the new files into the state, each exactly once, also across failures."""
-        arriving = self._rows(self.spark.readStream.schema(self.schema).parquet(self.source))
+        # A stream reads a single file only if it is named by a pattern; this one matches the source alone.
+        pattern = f"{self.source[:-1]}[{self.source[-1]}]"
+        arriving = self._rows(self.spark.readStream.schema(self.schema).parquet(pattern))
         groups = arriving.groupBy("digest").agg(F.max("at").alias("stays"), F.count(F.lit(1)).alias("size"))
 
         def store(batch: DataFrame, number: int) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import random
 
 import pytest
@@ -51,3 +52,11 @@ def test_empty_table(spark, scratch):
     finder = CopyFinder(spark, f"{scratch}/docs", f"{scratch}/state")
     finder.update()
     assert finder.copies().count() == 0
+
+
+def test_single_file(spark, scratch):
+    spark.createDataFrame([(1, "a"), (2, "a")], "doc_id long, text string").coalesce(1).write.parquet(f"{scratch}/docs")
+    (file,) = glob.glob(f"{scratch}/docs/part-*")
+    finder = CopyFinder(spark, file, f"{scratch}/state")
+    finder.update()
+    _check(finder.copies(), [(1, "a"), (2, "a")])
