@@ -27,7 +27,11 @@ from barpanel.llm.columns import quoted
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-BOUNDED = "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage"
+# Many small stores: share their memory, and reserve no disk ahead of need.
+STORE_OPTIONS = {
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # A group above one part in this many of all rows is hot; so there are at most this many hot groups.
 HOT_PARTS = 10_000
 
@@ -89,7 +93,7 @@ class CopyFinder:
         def store(batch: DataFrame, number: int) -> None:
             batch.write.mode("overwrite").parquet(f"{self.state}/groups/batch={number}")
 
-        conf = {STATE_STORE: ROCKSDB, BOUNDED: "true"}
+        conf = {STATE_STORE: ROCKSDB} | STORE_OPTIONS
         before = {k: self.spark.conf.get(k, None) for k in conf}
         for k, v in conf.items():
             self.spark.conf.set(k, v)
