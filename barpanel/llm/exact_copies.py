@@ -34,6 +34,8 @@ STORE_OPTIONS = {
 }
 # A group above one part in this many of all rows is hot; so there are at most this many hot groups.
 HOT_PARTS = 10_000
+# Digests that may travel to the rows, about 20 MB; more are joined by shuffles.
+BROADCAST_ROWS = 200_000
 
 GROUP = "digest binary, stays struct<id: {id}, file: string, row: bigint>, size bigint"
 
@@ -126,7 +128,11 @@ class CopyFinder:
         total = groups.agg(F.sum("size")).first()[0] or 0
         repeated = groups.where("size > 1")
         rows = self._stored()
-        split = self._collisions(_with_groups(rows, repeated, total))
+        if repeated.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+            hits = rows.join(F.broadcast(repeated.select("digest")), "digest", "left_semi")
+        else:
+            hits = _with_groups(rows, repeated.select("digest", "size"), total)
+        split = self._collisions(hits)
         found = _with_groups(rows.drop("text"), groups, total)
         if split is not None:
             mixed = split.select("digest").distinct()

@@ -35,6 +35,7 @@ def test_copies_across_runs(spark, texts, scratch, digest, monkeypatch):
     finder = None
     for run in range(2):
         monkeypatch.setattr(exact_copies, "HOT_PARTS", (10_000, 5)[run])
+        monkeypatch.setattr(exact_copies, "BROADCAST_ROWS", (200_000, 0)[run])
         new = [(rng.randint(0, 10**6), t) for t in texts + rng.choices(texts, k=30) + ["hot"] * 40]
         new += [new[3], (None, "hot"), (None, f"only {run}")]
         df = spark.createDataFrame([(*r, "x") for r in new], "doc_id long, text string, digest string")
