@@ -45,17 +45,11 @@ def listed_common_stocks(master: DataFrame) -> DataFrame:
 def latest_metrics(metrics: DataFrame) -> DataFrame:
     """Each ticker's rows on its own greatest non-NULL date; ties and repeats kept.
 
-    ``rank() == 1`` over a per-ticker window: Spark plans a partial group
-    limit before the exchange, so only each map task's latest rows per ticker
-    are shuffled, however long a ticker's history is.
+    The greatest dates are merged before the shuffle and joined back, so a
+    ticker with millions of rows on its last day is spread over tasks.
     """
-    w = Window.partitionBy("ticker").orderBy(F.col("date").desc())
-    return (
-        metrics.where(F.col("date").isNotNull())
-        .withColumn("_rank", F.rank().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    newest = metrics.groupBy("ticker").agg(F.max("date").alias("date"))
+    return metrics.join(newest, ["ticker", "date"], "left_semi")
 
 
 def candidate_tickers(master: DataFrame, metrics: DataFrame, min_volume: float = DEFAULT_MIN_VOLUME) -> DataFrame:

@@ -128,5 +128,10 @@ def yearly_windows(channels: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
 
 
 def write_yearly_windows(windows: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Store windows and remainders partitioned by kind and year."""
-    windows.write.mode("overwrite" if overwrite else "errorifexists").partitionBy("kind", "year").parquet(path)
+    """Store windows and remainders partitioned by kind and year, sorted by ticker.
+
+    Tasks take ranges of that order, so there are fewer files than tasks and folders together.
+    """
+    order = ["kind", "year", "ticker", "start_date"]
+    ordered = windows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.write.mode("overwrite" if overwrite else "errorifexists").partitionBy("kind", "year").parquet(path)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import warnings
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ from barpanel.operators import frames as fr
 from barpanel.operators import models as md
 from barpanel.operators import yearly as yr
 from barpanel.operators.series import clean_series, restrict_to_universe
+from barpanel.sources.snapshots import write_version
 from barpanel.sources.tables import read_bars, read_universe_list
 
 SERIES_COLUMNS = ["ticker", "date", "close", "volume", "closeadj"]
@@ -50,49 +49,79 @@ def missing_cell_count_job(spark: SparkSession, root: str, size: int = fr.DEFAUL
 
 def ordered_split_job(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE) -> DataFrame:
     """Train/test assignment of every sample."""
-    return md.ordered_split(build_training_set_job(spark, root, size)).select("ticker", "frame_id", "split")
+    keys = build_training_set_job(spark, root, size).select("ticker", "frame_id")
+    return md.ordered_split(_stored(keys, "sample-keys"))
 
 
 def imputation_means_job(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE) -> DataFrame:
     """Per-position train means used to fill missing inputs."""
-    split = md.ordered_split(build_training_set_job(spark, root, size))
-    return md.imputation_means(split, 3 * size)
+    samples = _stored(build_training_set_job(spark, root, size), "samples")
+    return md.imputation_means(md.ordered_split(samples), 3 * size)
+
+
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the run folder and read back, so that several steps compute it once."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_frames(frames: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Store frames and remainders in one folder per size, kind and ticker, sorted by date."""
+    """Store frames and remainders in one folder per size and kind, sorted by ticker and date across its files."""
+    order = ["size", "kind", "ticker", "date"]
     (
-        frames.repartition("ticker")
-        .sortWithinPartitions("size", "kind", "ticker", "date")
+        frames.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite" if overwrite else "errorifexists")
-        .partitionBy("size", "kind", "ticker")
+        .partitionBy("size", "kind")
         .parquet(path)
     )
 
 
-def load_frames(spark: SparkSession, path: str, size: int = fr.DEFAULT_SIZE) -> DataFrame:
-    """Read back stored full frames of one size, taking the ticker from the path.
-
-    Only the folder of that size is listed. Unreadable files are skipped, with
-    a warning that says how many. Fails when no frame of that size exists.
-    """
+def _frames_folder(spark: SparkSession, path: str, size: int) -> str:
     folder = f"{path.rstrip('/')}/size={size}/kind=frame"
     if not path_exists(spark, folder):
         raise FileNotFoundError(f"no frames of size {size} under {path}")
-    df = (
+    return folder
+
+
+def load_frames(spark: SparkSession, path: str, size: int = fr.DEFAULT_SIZE) -> DataFrame:
+    """Read back stored full frames of one size, skipping unreadable files (see :func:`unreadable_frame_files`).
+
+    Only the folder of that size is listed; it is an error if there is none.
+    """
+    return (
         spark.read.option("ignoreCorruptFiles", "true")
         .option("basePath", path)
-        .schema("frame_id bigint, date date, log_return double, volume_z double, price_norm double,"
-                "size int, kind string, ticker string")
-        .parquet(folder)
+        .schema("ticker string, frame_id bigint, date date, log_return double, volume_z double, price_norm double,"
+                "size int, kind string")
+        .parquet(_frames_folder(spark, path, size))
+        .select(*fr.FRAME_COLUMNS)
+    )
+
+
+def unreadable_frame_files(spark: SparkSession, path: str, size: int = fr.DEFAULT_SIZE) -> list[str]:
+    """Frame files of one size that :func:`load_frames` skips. Reads the files' footers only."""
+    listed = spark.read.format("binaryFile").load(_frames_folder(spark, path, size)).select("path")
+    readable = spark.read.option("ignoreCorruptFiles", "true").schema("frame_id bigint").parquet(
+        _frames_folder(spark, path, size)
     )
-    stored = len(df.inputFiles())
-    found = df.agg(F.countDistinct("_metadata.file_path")).first()[0]
-    if not found:
-        raise FileNotFoundError(f"no readable frames of size {size} under {path}")
-    if found < stored:
-        warnings.warn(f"{stored - found} of {stored} frame files under {folder} are unreadable", stacklevel=2)
-    return df.select(*fr.FRAME_COLUMNS)
+    readable = readable.select(F.col("_metadata.file_path").alias("path")).distinct()
+    return sorted(r["path"] for r in listed.join(readable, "path", "left_anti").collect())
+
+
+def replace_frames_table(frames: DataFrame, root: str, table: str = "frames") -> None:
+    """Make ``frames`` the catalog table ``table``, stored as a new version under ``root``.
+
+    The table is pointed at the new version once that is complete. Earlier
+    versions stay, so running queries finish and a failed write changes nothing.
+    """
+    spark, folder = frames.sparkSession, write_version(frames, root)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=folder, source="parquet")
 
 
 def load_frame_files(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE) -> DataFrame:
@@ -130,7 +159,7 @@ def load_frame_files(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE
 def write_samples(samples: DataFrame, path: str, overwrite: bool = False) -> None:
     """Store samples as one table of keys, input matrix and label; fails when there is none."""
     if samples.limit(1).count() == 0:
-        raise ValueError("no full frame exists, so there is no training sample to store")
+        raise ValueError("no full frame has a label, so there is no training sample to store")
     samples.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
 
 
@@ -193,14 +222,15 @@ def causal_training_set_job(spark: SparkSession, root: str, size: int = fr.DEFAU
 
 
 def _stored_samples(spark: SparkSession, root: str, size: int, causal: bool) -> DataFrame:
-    """Build the samples once, store them in the run folder and read them back."""
-    path = run_folder(spark, "samples")
-    write_samples(fr.training_samples(_channels(spark, root, causal=causal), size), path)
-    return read_samples(spark, path)
+    """The samples, computed once and stored in the run folder; fails when there is none."""
+    samples = _stored(fr.training_samples(_channels(spark, root, causal=causal), size), "samples")
+    if samples.isEmpty():
+        raise ValueError("no full frame has a label, so there is no training sample")
+    return samples
 
 
-def train_model(split: DataFrame, kind: str, size: int, save_to: str) -> int:
-    """Fit a model on the train samples of ``split`` and store it with its fill values; return their number."""
+def train_model(split: DataFrame, kind: str, size: int, save_to: str) -> tuple[object, list[float], int]:
+    """Fit a model on the train samples of ``split`` and store it with its fill values; return both and the samples' number."""
     fill = md.fill_values(md.imputation_means(split, 3 * size))
     train = md.fill_inputs(split.where(F.col("split") == "train"), fill)
     stats = md.label_stats(train)
@@ -209,14 +239,14 @@ def train_model(split: DataFrame, kind: str, size: int, save_to: str) -> int:
     model = md.train_ridge(train, stats=stats) if kind == "ridge" else md.train_gbt(train)
     means = split.sparkSession.createDataFrame(list(enumerate(fill)), "position int, mean double")
     md.save_model(model, means, save_to)
-    return stats[0]
+    return model, fill, stats[0]
 
 
 def _fit_and_score(spark: SparkSession, root: str, kind: str, size: int, save_to: str | None, causal: bool = False):
     split = md.ordered_split(_stored_samples(spark, root, size, causal))
     path = save_to or run_folder(spark, f"{kind}-model")
-    n_train = train_model(split, kind, size, path)
-    return md.predict(spark, path, split.where(F.col("split") == "test")), n_train
+    model, fill, n_train = train_model(split, kind, size, path)
+    return md.score(model, fill, split.where(F.col("split") == "test")), n_train
 
 
 def next_day_forecast_job(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE, save_to: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,13 +104,25 @@ def test_stored_frames_round_trip(spark, sf001, scratch):
     jobs.write_frames(frames, path)
     back = jobs.load_frames(spark, path)
     assert back.count() == jobs.tumbling_frames_job(spark, sf001).count()
+    folders = sorted(os.path.relpath(d, path) for d, below, _ in os.walk(path) if not below)
+    assert folders == ["size=252/kind=frame", "size=252/kind=remainder"]
+    files = sorted(glob.glob(f"{path}/size=252/kind=frame/*.parquet"))
+    tickers = [[r[0] for r in spark.read.parquet(f).select("ticker").collect()] for f in files]
+    assert sum(tickers, []) == sorted(sum(tickers, []))
     with pytest.raises(FileNotFoundError):
         jobs.load_frames(spark, path, size=20)
 
 
-def test_frame_files_take_ticker_from_path(spark, scratch):
-    import os
+def test_loaded_frames_replace_the_table(spark, scratch):
+    frames = fr.number_frames(fr.frame_features(clean_series(clean_bars(spark, "R", 12))), 5).select(*fr.FRAME_COLUMNS)
+    jobs.write_frames(frames, f"{scratch}/frames")
+    loaded = jobs.load_frames(spark, f"{scratch}/frames", 5)
+    for rows in (loaded, loaded.where("frame_id = 1")):
+        jobs.replace_frames_table(rows, f"{scratch}/table", "frames_replaced")
+        assert spark.table("frames_replaced").count() == rows.count()
+
 
+def test_frame_files_take_ticker_from_path(spark, scratch):
     import pandas as pd
 
     from barpanel.plans.frames import load_frame_files

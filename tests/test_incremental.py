@@ -58,10 +58,11 @@ def test_frames_load_past_an_unreadable_file(spark, sf001, scratch):
     frames.write_frames(numbered, f"{scratch}/frames")
     expected = numbered.where("kind = 'frame'").toPandas()
     assert_frames_match(frames.load_frames(spark, f"{scratch}/frames", 100), expected, ["ticker", "date"])
-    folder = sorted(glob.glob(f"{scratch}/frames/size=100/kind=frame/ticker=*"))[0]
+    folder = f"{scratch}/frames/size=100/kind=frame"
+    assert frames.unreadable_frame_files(spark, f"{scratch}/frames", 100) == []
     # A made-up damaged file.
     with open(f"{folder}/part-damaged.parquet", "w") as out:
         out.write("not a table")
-    with pytest.warns(UserWarning, match="1 of .* unreadable"):
-        again = frames.load_frames(spark, f"{scratch}/frames", 100)
-    assert again.count() == len(expected)
+    (damaged,) = frames.unreadable_frame_files(spark, f"{scratch}/frames", 100)
+    assert damaged.endswith("part-damaged.parquet")
+    assert frames.load_frames(spark, f"{scratch}/frames", 100).count() == len(expected)

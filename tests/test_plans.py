@@ -74,10 +74,7 @@ def test_incremental_history_scan_gets_date_floor(spark, sf001):
     assert any("GreaterThanOrEqual(date," in line for line in scans)
 
 
-def test_latest_metrics_limits_map_side(spark, sf001):
+def test_latest_metrics_spreads_a_hot_ticker(spark, sf001):
     plan = _plan(universe.latest_metrics_job(spark, sf001))
-    assert "Final" in plan
-    lines = plan.splitlines()
-    exchange_at = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(ticker" in line)
-    # The plan prints top-down, so lines after the exchange run before it, map-side.
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange_at:])
+    # The greatest dates merge before their shuffle, and no window gathers a ticker's rows.
+    assert "partial_max(date" in plan and "Window" not in plan

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +73,17 @@ def test_yearly_windows_layout(spark, scratch):
     assert spark.read.parquet(f"{scratch}/windows").count() == windows.count()
 
 
+def test_yearly_windows_files_are_few(spark, scratch):
+    tickers = [clean_bars(spark, f"T{i}", 600, start="2018-01-01") for i in range(6)]
+    bars = reduce(lambda a, b: a.unionByName(b), tickers).repartition(40)
+    windows = yr.yearly_windows(yr.window_features(clean_series(bars), 200), 200).repartition(40, "start_date")
+    yr.write_yearly_windows(windows, f"{scratch}/windows")
+    folders = glob.glob(f"{scratch}/windows/kind=*/year=*")
+    files = glob.glob(f"{scratch}/windows/kind=*/year=*/*.parquet")
+    assert len(folders) > 2
+    assert len(files) < len(folders) + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_incremental_rows_append(spark, scratch):
     table = f"{scratch}/features"
     first = clean_bars(spark, "A", 5)
