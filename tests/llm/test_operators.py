@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import math
 import os
 import random
@@ -126,6 +127,29 @@ def test_unigram_scores_are_exact_and_the_model_beats_them(spark, docs, texts):
         assert row.n_known == sum(t in counts for t in tokens) and row.score < 0
 
 
+def test_scores_equal_a_plain_bigram_model(spark):
+    """Counts are compared after rounding to the middle of their level, which is all the filter keeps."""
+    rnd = random.Random(8)
+    texts = [" ".join(rnd.choices([f"w{i}" for i in range(40)], [1 / (i + 1) for i in range(40)], k=rnd.randint(0, 30))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate([*texts, None, "New W1  w2\n"])), "doc_id int, text string")
+    tokens = {r.doc_id: ["\n", *(r.text or "").lower().split(), "\n"] for r in docs.collect()}
+    words = collections.Counter(t for own in tokens.values() for t in own[1:])
+    pairs = collections.Counter(p for own in tokens.values() for p in itertools.pairwise(own))
+    base, prior = language_model.BASE, language_model.PRIOR
+
+    def kept(n):
+        level = math.floor(math.log(n, base) + 1e-9) + 1 if n else 0
+        return base ** (level - 1) * (1 + base) / 2 if level > 1 else level
+
+    size = words.total() + len(words) + 1
+    for row in language_model.score(docs, language_model.fit(docs)).collect():
+        expected = sum(
+            math.log10((kept(pairs[h, w]) + prior * (kept(words[w]) + 1) / size) / (kept(words[h]) + prior))
+            for h, w in itertools.pairwise(tokens[row.doc_id])
+        )
+        assert row.score == pytest.approx(expected, rel=1e-6)
+
+
 def test_filter_returns_the_level_of_every_count(spark):
     rows = [(language_model.PAIR, i * 7919 << 20 | i, i % 9 + 1) for i in range(3000)]
     bits = language_model._build(spark.createDataFrame(rows, "kind int, key long, level long"))
