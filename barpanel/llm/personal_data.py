@@ -72,10 +72,13 @@ def _spans(text: str, kind: str, pattern: str, strict: bool) -> str:
 
 
 def _placed(source: str, kind: str, strict: bool) -> str:
-    """Spans of one pattern from its matches ``m`` and the gaps ``g`` around them, whose lengths add up to places."""
-    starts = f"""aggregate({source}.m, struct(0 AS i, 0 AS at, cast(array() AS array<int>) AS starts),
-        (s, m) -> struct(s.i + 1 AS i, s.at + length({source}.g[s.i]) + length(m) AS at,
-                         array_append(s.starts, s.at + length({source}.g[s.i])) AS starts), s -> s.starts)"""
+    """Spans of one pattern from its matches ``m`` and the gaps ``g`` around them, whose lengths add up to places.
+
+    The sums double their reach each time, so a text full of matches takes few passes over them.
+    """
+    lengths = f"transform({source}.m, (m, i) -> length({source}.g[i]) + IF(i > 0, length({source}.m[i - 1]), 0))"
+    starts = f"""aggregate(sequence(0, length(bin(size({source}.m))) - 1), {lengths}, (sums, k) ->
+        transform(sums, (s, i) -> s + IF(i >= shiftleft(1, k), sums[i - shiftleft(1, k)], 0)))"""
     return f"""coalesce(transform({starts}, (start, i) -> struct('{kind}' AS kind, start AS start,
         start + length({source}.m[i]) AS stop, {source}.m[i] AS found, right({source}.g[i], 40) AS before,
         left({source}.g[i + 1], 20) AS after, {str(strict).lower()} AS strict)), array())"""
@@ -90,6 +93,16 @@ _VALID = f"""CASE s.kind
     ELSE true END"""
 
 
+# The strict spans by start, each with the furthest end so far (doubling its reach as above); then, for a span ``s``, the
+# number of them that start before its end, by binary search, and whether one reaches into it.
+_REACH = """aggregate(sequence(0, length(bin(size(strict)))), array_sort(transform(strict, s -> struct(s.start AS start, s.stop AS stop))),
+    (spans, k) -> transform(spans, (s, i) -> struct(s.start AS start,
+        IF(i >= shiftleft(1, k), greatest(s.stop, spans[i - shiftleft(1, k)].stop), s.stop) AS stop)))"""
+_BEFORE = """aggregate(sequence(length(bin(size(reach))), 0, -1), 0, (n, k) ->
+    IF(n + shiftleft(1, k) <= size(reach), IF(reach[n + shiftleft(1, k) - 1].start < s.stop, n + shiftleft(1, k), n), n))"""
+_OVERLAPS = f"try_element_at(reach, nullif({_BEFORE}, 0)).stop > s.start"
+
+
 def _by_kind(patterns: dict[str, str], value: str) -> str:
     cases = " ".join(
         f"WHEN '{kind}' THEN {value} RLIKE '{p}'" for kind, p in ((k, p.replace("\\", "\\\\")) for k, p in patterns.items())
@@ -117,7 +130,7 @@ def candidates(docs: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     placed = [f"CASE WHEN p{i} IS NULL THEN {none} ELSE {_placed(f'p{i}', k, strict)} END" for i, (k, _, strict) in enumerate(patterns)]
     frame = frame.select(*ids, F.expr(f"concat({', '.join(placed[:4])})").alias("strict"), F.expr(f"concat({', '.join(placed[4:])})").alias("loose"))
     frame = frame.withColumn("strict", F.expr(f"filter(strict, s -> {_VALID})"))
-    frame = frame.withColumn("loose", F.expr("filter(loose, s -> NOT exists(strict, b -> b.start < s.stop AND s.start < b.stop))"))
+    frame = frame.withColumn("reach", F.expr(_REACH)).withColumn("loose", F.expr(f"filter(loose, s -> NOT coalesce({_OVERLAPS}, false))"))
     vote = f"""array(
         CASE WHEN s.strict THEN 1 ELSE 0 END,
         CASE WHEN {_by_kind(GAZETTEER, 's.found')} THEN 1 ELSE -1 END,
