@@ -5,16 +5,21 @@ gathered into lines, one per block of text, each with its number of
 characters per tag: prose is high, menus and link lists are low. A Gaussian
 smooths the ratios over neighbouring lines, so that a short paragraph inside
 an article keeps the company of its neighbours, and a threshold splits the
-lines into content and the rest. On pages without an article or main element
-the text is what the lines above the threshold span. On others it is the whole
-container with most content, and the lines above the threshold in all others,
-nested or side by side.
+lines into content and the rest. Content spans the lines between its first and
+its last, and takes in its neighbours unless they are mostly links: on pages with
+article or main elements those of the same element, on others all.
+
+Page furniture is told by element and class names. Names alone never empty a
+page: if no text is left outside furniture, the part with most prose counts as
+the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,15 +31,17 @@ from barpanel.llm.columns import with_text_columns
 SMOOTHING = 1.5
 THRESHOLD = 0.5
 
+# Blocks with more words than this are prose.
+PROSE_WORDS = 10
+
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody tfoot thead title tr ul".split()
 )
-# Elements whose text is never part of an article.
-ASIDE = frozenset(
-    "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg "
-    "template textarea".split()
-)
+# Elements that hold no text of the page, and those around its text that are page furniture.
+HIDDEN = frozenset("button canvas datalist head iframe noscript object script select style svg template textarea".split())
+FURNITURE = frozenset("aside dialog footer form menu nav".split())
+NEVER_PAGE = frozenset("aside dialog footer header menu nav".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose end tag may be left out, and the start tags that end them.
 ENDED_BY = {
@@ -46,132 +53,184 @@ ENDED_BY = {
     "th": frozenset("td th tr tbody tfoot".split()),
     "tr": frozenset("tr tbody tfoot".split()),
 }
-# Elements inside which a start tag ends nothing further out.
-SCOPES = frozenset("button dl menu object ol table template ul".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
-# Whole words in class names and ids that mark page furniture.
+# Words in class names and ids that mark page furniture, and words that may stand beside them in one name.
 MARKS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notification popup promo promoted "
     "promotion recommended related reply replies respond share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+BESIDE = frozenset(
+    "area articles bar block body bottom box btn button buttons card container content foot form global header icons inner "
+    "item items left links list main page posts primary right row secondary section site slot stories text thread top "
+    "unit wrap wrapper".split()
+)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 
 
-def _is_aside(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not in_article:
+def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    if tag in FURNITURE or tag == "header" and not in_article:
         return True
     if tag in ("html", "body", "main", "article"):
         attrs = [(k, v) for k, v in attrs if k in ("class", "id")] if tag == "article" else []
     for name, value in attrs:
         if name in ("class", "id"):
-            if any(w.lower() in MARKS for w in _WORDS(value or "")):
-                return True
+            for one in (value or "").split():
+                words = {w.lower() for w in _WORDS(one)}
+                if words & MARKS and words <= MARKS | BESIDE:
+                    return True
         elif name == "role" and value in ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
             return True
     return False
 
 
+class Line(NamedTuple):
+    """A block of text, its tags, its characters inside links, and the numbers of its area and its container."""
+
+    text: str
+    tags: int
+    linked: int
+    area: int
+    home: int
+
+
 class _Lines(HTMLParser):
-    """Text blocks outside page furniture, with their tags and containers."""
+    """The page's blocks of text.
+
+    Each piece of page furniture is an area of its own, and so is an article
+    inside one; area 0 is the rest of the page, and -1 what can't be the page. Main and article elements are
+    containers; container 0 is the page. Only blocks and elements that open an
+    area are followed, so other tags may stay open at no cost.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.tags = 0
-        self.skipped: list[str] = []  # element that is being left out, and the open ones inside it
-        self.containers, self.open = 0, [0]
+        self.tags = self.linked = self.links = 0
+        self.areas = self.homes = 0
+        self.open: list[tuple[str, int, int]] = [("", 0, 0)]
+        self.count: Counter[str] = Counter()
+        self.hidden: str | None = None
+        self.depth = 0
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, max(1, self.tags), self.open[-1]))
+            self.lines.append(Line(text, max(1, self.tags), self.linked, *self.open[-1][1:]))
             self.tags = 0
         self.parts.clear()
+        self.linked = 0
 
-    def _end_implied(self, tag: str) -> None:
-        """Close the left-out elements that the start of ``tag`` ends."""
-        for i in range(len(self.skipped) - 1, -1, -1):
-            if tag in ENDED_BY.get(self.skipped[i], ()):
-                del self.skipped[i:]
-            elif self.skipped[i] in SCOPES:
-                return
+    def _close(self) -> None:
+        self.count[self.open.pop()[0]] -= 1
 
     def handle_starttag(self, tag, attrs):
-        if self.skipped:
-            self._end_implied(tag)
-        if self.skipped:
-            if tag not in ("main", "article") or _is_aside(tag, attrs, True):
-                if tag not in VOID:
-                    self.skipped.append(tag)
+        if self.hidden:
+            self.depth += tag == self.hidden
+            if tag not in ("body", "main", "article"):
                 return
-            self.skipped = []  # the element was never closed
+            self.hidden = None  # the element was never closed
         self.tags += 1
         if tag in BLOCKS:
             self._end_line()
+            while tag in ENDED_BY.get(self.open[-1][0], ()):
+                self._close()
+            self.links = 0
         elif tag in ("br", "td", "th", "img"):
             self.parts.append(" ")
         if tag in VOID:
             return
-        if _is_aside(tag, attrs, len(self.open) > 1):
+        if tag in HIDDEN:
+            self.hidden, self.depth = tag, 1
+            return
+        self.links += tag == "a"
+        _, area, home = self.open[-1]
+        furniture = _is_furniture(tag, attrs, home > 0)
+        if furniture or area and tag in ("main", "article"):
             self._end_line()
-            self.skipped = [tag]
-        elif tag in ("main", "article"):
-            self.containers += 1
-            self.open.append(self.containers)
+            self.areas += 1
+            inside = area < 0 and tag not in ("main", "article")
+            area = -1 if inside or tag in NEVER_PAGE else self.areas
+        if tag in ("main", "article") and not furniture:
+            self.homes += 1
+            home = self.homes
+        if tag in BLOCKS or furniture or self.count[tag]:
+            self.open.append((tag, area, home))
+            self.count[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if self.skipped:
-            if tag in self.skipped:
-                while self.skipped.pop() != tag:
-                    pass
-                return
-            # The end of its parent ends an element that needs no end tag.
-            ends = self.skipped[0] in ENDED_BY and tag in BLOCKS and tag != "p"
-            if not ends and tag not in ("main", "article", "body"):
-                return
-            self.skipped = []
+        if self.hidden:
+            self.depth -= tag == self.hidden
+            if not self.depth:
+                self.hidden = None
+            return
         self.tags += 1
-        if tag in BLOCKS:
+        if tag == "a":
+            self.links = max(0, self.links - 1)
+        if tag in BLOCKS or self.count[tag]:
             self._end_line()
-        if tag in ("main", "article") and len(self.open) > 1:
-            self.open.pop()
+        while self.count[tag]:
+            last = self.open[-1][0]
+            self._close()
+            if last == tag:
+                break
 
     def handle_data(self, data):
-        if not self.skipped:
+        if not self.hidden:
             self.parts.append(data)
+            self.linked += len(data.strip()) if self.links else 0
 
 
-def main_text(html: str) -> str:
-    """The article's blocks in page order, one per line; empty if there is none."""
+def page_lines(html: str) -> list[Line]:
+    """The blocks of a page, furniture included."""
     parser = _Lines()
-    parser.feed(html)
+    # A tag that the page ends in has no effect, nor has anything in it.
+    whole = html.rfind(">") + 1
+    broken = re.compile(r"<[A-Za-z/!?]").search(html, whole)
+    parser.feed(html[: broken.start()] if broken else html)
     parser.close()
     parser._end_line()
-    lines = parser.lines
+    return parser.lines
+
+
+def main_text(html: str) -> str:
+    """The article's blocks in page order, one per line; empty if there is none."""
+    lines = page_lines(html)
+    if not any(line.area == 0 and 2 * line.linked <= len(line.text) for line in lines):
+        # The page as a whole is marked as furniture: the part with most prose is the page.
+        prose = Counter({0: 0})
+        for line in lines:
+            if line.area >= 0 and len(line.text.split()) > PROSE_WORDS:
+                prose[line.area] += len(line.text)
+        page = prose.most_common(1)[0][0]
+    else:
+        page = 0
+    lines = [line for line in lines if line.area == page]
     if not lines:
         return ""
-    ratio = np.array([len(text) / tags for text, tags, _ in lines])
+    ratio = np.array([len(line.text) / line.tags for line in lines])
     reach = int(3 * SMOOTHING)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SMOOTHING) ** 2)
     weight = np.convolve(np.ones(len(ratio)), kernel)[reach : reach + len(ratio)]
     smooth = np.convolve(ratio, kernel)[reach : reach + len(ratio)] / weight
     content = smooth >= THRESHOLD * smooth.mean()
 
-    home = np.array([where for _, _, where in lines])
-    size = np.bincount(home, np.where(content, [len(text) for text, _, _ in lines], 0))
-    # Text outside every container counts only on pages that have none.
-    best = int(size[1:].argmax()) + 1 if size[1:].any() else 0
-    if best:
-        chosen = (home == best) | content & (home > 0)
-        return "\n".join(lines[i][0] for i in np.flatnonzero(chosen))
-    span = np.flatnonzero(content & (home == best))
-    return "\n".join(text for text, _, _ in lines[span[0] : span[-1] + 1])
+    home = np.array([line.home for line in lines])
+    own = np.array([2 * line.linked <= len(line.text) for line in lines])
+    if home.any() and (content & (home > 0)).any():
+        # Blocks beside content belong to it, short ones too, unless they are mostly links.
+        size = np.bincount(home, np.where(content, [len(line.text) for line in lines], 0))
+        chosen = (home > 0) & (content | own & (size[home] > 0) | (home == size[1:].argmax() + 1))
+    else:
+        span = np.flatnonzero(content & own if (content & own).any() else content)
+        chosen = own.copy()
+        chosen[span[0] : span[-1] + 1] = True
+    return "\n".join(lines[i].text for i in np.flatnonzero(chosen))
 
 
 def extract_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:

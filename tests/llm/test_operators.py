@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -171,6 +172,46 @@ def test_personal_data_equals_the_plain_patterns(docs):
     assert all(not r.spans for r in rows if r.doc_id != 11)
 
 
+PLAIN = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def _is_valid(kind: str, found: str) -> bool:
+    digits = [int(d) for d in found if d.isdigit()]
+    doubled = sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2]) + sum(digits[::-2])
+    return {
+        "email": True,
+        "ip": kind == "ip" and all(int(p) <= 255 for p in found.split(".")),
+        "card": 16 <= len(digits) <= 19 and doubled % 10 == 0,
+        "phone": 8 <= len(digits) <= 15,
+    }[kind]
+
+
+def test_base_spans_equal_the_plain_patterns(spark):
+    """Random texts of made-up fragments; proposed spans overlap no base span."""
+    rnd = random.Random(11)
+    parts = ["4111 1111 1111 1111", "+1 (293) 555-9179", "(293) 555-9179", "10.2.3.4", "a.b@c.example", "a@b", " ", ",", "7", ".", "é", "😀", "@", "x"]
+    rows = [(i, "".join(rnd.choices(parts, k=rnd.randint(0, 25)))) for i in range(1500)]
+    for row in personal_data.find(spark.createDataFrame(rows, "doc_id int, text string"), keep=["text"]).collect():
+        base = [
+            (kind, m.start(), m.end()) for kind, p in PLAIN.items() for m in re.finditer(p, row.text) if _is_valid(kind, m[0])
+        ]
+        assert [(s.kind, s.start, s.stop) for s in row.spans if s.strict] == base
+        for s in row.spans:
+            assert s.strict or not any(a < s.stop and s.start < b for _, a, b in base)
+
+
+def test_texts_full_of_personal_data_take_little_time(spark):
+    text = ", ".join(f"+1 (293) 555-{i:04d} or (293) 555-{i:04d}" for i in range(9000))
+    began = time.monotonic()
+    [row] = personal_data.find(spark.createDataFrame([(1, text)], "doc_id int, text string")).collect()
+    assert sum(s.strict for s in row.spans) == 9000 and time.monotonic() - began < 60
+
+
 def test_text_statistics_and_verdicts(docs):
     for row in quality_rules.judge(docs, keep=["doc_id", "text"]).collect():
         words = WORDS.findall(row.text or "")
@@ -303,6 +344,33 @@ def test_text_of_nested_and_neighbouring_containers():
     assert got[:5] == ["A heading", one, two, two, three] and "L11" not in got
 
 
+PROSE = "One long sentence has more than ten words in it, as prose on any page has."
+
+
+@pytest.mark.parametrize(
+    "page,text",
+    [
+        (f"<div class='content no-sidebar'><p>{PROSE}</p><p>End.</p></div>", f"{PROSE}\nEnd."),
+        (f"<form><nav>Menu</nav><p>{PROSE}</p><p>End.</p></form><footer>{PROSE}</footer>", f"{PROSE}\nEnd."),
+        (f"<article><p class='share-price'>Up 3 %</p><p>{PROSE}</p></article>", f"Up 3 %\n{PROSE}"),
+        (f"<main><article><p>{PROSE}</p></article><article><p>{PROSE}</p><p>Bye.</p></article></main>", f"{PROSE}\n{PROSE}\nBye."),
+        (f"<ul><li><a>Home</a><li><a>News</a></ul><h1>Title</h1><p>{PROSE}</p><p>Short.</p><p>End.</p>", f"Title\n{PROSE}\nShort.\nEnd."),
+        (f"<div class='ad-box'>{PROSE}</div><article>Short.</article><div id='comment-list'>{PROSE}</div>", "Short."),
+        (f"<nav>Menu</nav><footer>{PROSE}<div class=ad>{PROSE}</div></footer>", ""),
+    ],
+)
+def test_names_alone_never_empty_a_page(page, text):
+    # Made-up pages.
+    assert page_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("page", ["<p>Text</p><nav>" + "<i>" * 10**5, "<p>Text</p>" + "<a b" * 10**5, "<p>Text" + "<div>" * 10**5])
+def test_broken_markup_takes_little_time(page):
+    began = time.process_time()
+    assert page_text.main_text(page) == "Text"
+    assert time.process_time() - began < 10
+
+
 def test_classifier_on_held_out_texts(spark):
     rnd = random.Random(2)
     rows = []
