@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barpanel.config import run_folder
 from barpanel.llm.columns import free_name, other_columns, quoted, with_text_columns
 
 WINDOW = 10
 # Benchmark text that is broadcast at a time.
 BLOCK_BYTES = 16 << 20
-# Words of a window that a proximity match must hold, its rarest ones.
-NEAR_WORDS = 4
+# A proximity match holds all but one of so many words of a window, those that are rarest in the benchmark.
+NEAR_WORDS = 5
 # Places by which each of them may be off.
 NEAR_SLACK = 3
 
@@ -70,6 +71,10 @@ class Windows:
         self.words = np.zeros((len(found), window), np.int32)
         for i, w in enumerate(found):
             self.words[i, : len(w)] = w
+        # Rarity must not depend on the texts at hand, or the same text would match in one task and not in another.
+        often = np.bincount(self.words.ravel(), minlength=len(self.ids) + 1)
+        often[0] = np.iinfo(np.int64).max
+        self.rare = np.argsort(often[self.words], axis=1, kind="stable")[:, :NEAR_WORDS]
 
     def search(self, docs: list[list[bytes]]) -> Iterator[tuple[int, int, int, int, bool]]:
         """Matches as (document, window, start, end, exact), positions counted in words of the document."""
@@ -88,7 +93,6 @@ class Windows:
 
         rarity = np.where(self.words > 0, sizes[self.words], np.iinfo(np.int64).max)
         order = np.argsort(rarity, axis=1, kind="stable")
-        near = min(NEAR_WORDS, self.words.shape[1])
         live = np.flatnonzero(rarity.min(axis=1) > 0)
         rarest = self.words[live, order[live, 0]]
         n = sizes[rarest]
@@ -109,18 +113,33 @@ class Windows:
             base = int(ends[d] - counts[d])
             yield d, w, s - base, s - base + int(self.length[w]), True
 
-        # A word is near its place if its sorted postings hold one within the slack, in the same document.
+        # A word is near its place if its sorted postings hold one within the slack, in the same document. One of the
+        # rare words may be missing, so possible starts come from two of them.
         keys = text[postings].astype(np.int64) * total + postings
-        alike = self.length[window] >= near
-        window, start, doc, first, last = window[alike], start[alike], doc[alike], first[alike], last[alike]
-        for k in range(1, near):
-            at = order[window, k]
+        long = np.flatnonzero(self.length >= NEAR_WORDS)
+        starts = []
+        for k in range(2 if len(long) else 0):
+            word = self.words[long, self.rare[long, k]]
+            n = sizes[word]
+            window = np.repeat(long, n)
+            place = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
+            at = postings[np.repeat(begins[word], n) + place]
+            starts.append(np.stack([window, at - self.rare[window, k], np.searchsorted(ends, at, side="right")]))
+        window, start, doc = np.concatenate(starts, axis=1) if starts else np.zeros((3, 0), np.int64)
+        first, last, missing = ends[doc] - counts[doc], ends[doc], np.zeros(len(doc), np.int64)
+        for k in range(NEAR_WORDS if len(doc) else 0):
+            at = self.rare[window, k]
             low = np.maximum(start + at - NEAR_SLACK, first)
             base = self.words[window, at].astype(np.int64) * total
             i = np.searchsorted(keys, base + low)
             hit = keys[np.minimum(i, len(keys) - 1)] - base
-            ok = (i < len(keys)) & (hit >= low) & (hit <= np.minimum(start + at + NEAR_SLACK, last - 1))
-            window, start, doc, first, last = window[ok], start[ok], doc[ok], first[ok], last[ok]
+            near = (i < len(keys)) & (hit >= low) & (hit <= np.minimum(start + at + NEAR_SLACK, last - 1))
+            missing = missing + ~near
+            ok = missing <= 1
+            window, start, doc, first, last, missing = (x[ok] for x in (window, start, doc, first, last, missing))
+        # Both words may have led to the same start.
+        _, once = np.unique(np.stack([window, start, doc]), axis=1, return_index=True)
+        window, start, doc = window[once], start[once], doc[once]
         found = exact_window.astype(np.int64) * total + exact_start
         shifted = ~np.isin(window.astype(np.int64) * total + start, found)
         for w, s, d in zip(window[shifted].tolist(), start[shifted].tolist(), doc[shifted].tolist(), strict=True):
@@ -178,6 +197,11 @@ def find_passages(
             before = free_name(result, "matches")
             result = with_text_columns(result.withColumnRenamed("matches", before), text, fields, start)
             result = result.withColumn("matches", F.concat(before, "matches")).drop(before)
+        if blocks > 1:  # finish this block before the next one is sent out
+            path = run_folder(spark, "passages")
+            result.write.parquet(path)
+            result = spark.read.parquet(path)
+            windows.unpersist()
     return result if keep is None else result.select(*map(quoted, other_columns(docs.select(*map(quoted, keep)), new)), *new)
 
 

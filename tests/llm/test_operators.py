@@ -306,6 +306,18 @@ def test_a_shifted_passage_is_a_proximity_match(spark):
     assert row.matches and not any(m.exact for m in row.matches)
 
 
+def test_proximity_matches_do_not_depend_on_other_texts():
+    """A replaced word and a shifted one, alone and among texts that hold the rare words often or not at all."""
+    item = "one two three four five six seven eight nine ten eleven twelve".split()
+    windows = decontamination.Windows([("a", " ".join(item)), ("b", "one two three four other words here six seven eight nine ten")])
+    near = [w.encode() for w in ["x", *item[:4], "changed", *item[5:8], "more", *item[8:], "y"]]
+    alone = sorted(m[1:] for m in windows.search([near]))
+    assert alone and not any(exact for *_, exact in alone)
+    for others in ([[b"five"] * 50], [[b"one", b"eleven"] * 9, [b"z"]], [near]):
+        assert sorted(m[1:] for m in windows.search([near, *others]) if m[0] == 0) == alone
+        assert sorted(m[1:] for m in windows.search([*others, near]) if m[0] == len(others)) == alone
+
+
 def test_main_text_without_page_furniture(spark):
     # A made-up page.
     page = (
