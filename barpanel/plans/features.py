@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barpanel.operators import features as fx
+from barpanel.operators.drift import feature_drift
 from barpanel.operators.matrix import block_coverage, feature_matrix, freshness_check, latest_rows
 from barpanel.operators.research import FEATURES, rank_correlations, signal_backtest
 from barpanel.operators.series import clean_series, restrict_to_universe
@@ -79,6 +80,11 @@ def feature_rank_correlations_job(spark: SparkSession, root: str) -> DataFrame:
     return rank_correlations(feature_matrix_job(spark, root), FEATURES, ["ret_1d_f", "ret_5d_f"])
 
 
+def feature_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far each matrix feature's distribution in a year departs from all earlier years."""
+    return feature_drift(feature_matrix_job(spark, root), FEATURES)
+
+
 def mean_reversion_backtest_job(spark: SparkSession, root: str) -> DataFrame:
     """Five-row returns after mean-reversion signals against all other days, by year."""
     series = series_of(spark, root)

@@ -302,6 +302,25 @@ def causal_ridge_model_job(spark: SparkSession, root: str, size: int = fr.DEFAUL
     return md.regression_metrics(scored, n_train)
 
 
+def compare_return_models_job(
+    spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE, trees: int = 100, save_to: str | None = None
+) -> DataFrame:
+    """Ridge, trees that keep missing cells missing, and the train mean, scored on one leak-free hold-out.
+
+    Both fitted models are stored, in the folders ``ridge`` and ``trees`` of ``save_to`` or of the run folder.
+    """
+    path = save_to or run_folder(spark, "return-models")
+    split = md.ordered_split(_stored_samples(spark, root, size, causal=True))
+    ridge, fill, n_train = train_model(split, "ridge", size, f"{path}/ridge")
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    doubled = md.often_missing(train)
+    md.save_trees(md.train_gbt(md.keep_missing(train, doubled), trees=trees, depth=3), doubled, f"{path}/trees")
+    mean = train.agg(F.avg(F.col("y").cast("double"))).first()[0]
+    scored = md.score(ridge, fill, test).withColumnRenamed("prediction", "ridge").withColumn("mean", F.lit(mean))
+    scored = md.predict_with_trees(spark, f"{path}/trees", scored).withColumnRenamed("prediction", "trees")
+    return md.compare_predictions(scored, ["mean", "ridge", "trees"], n_train)
+
+
 def score_holdout_samples_job(spark: SparkSession, root: str, size: int = fr.DEFAULT_SIZE, save_to: str | None = None) -> DataFrame:
     """Per-sample hold-out predictions of the ridge model."""
     scored, _ = _fit_and_score(spark, root, "ridge", size, save_to)

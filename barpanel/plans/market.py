@@ -1,10 +1,10 @@
-"""Jobs on what was known when, halts, volatility regimes and comovement, over a folder of tables."""
+"""Jobs on what was known when, halts, volatility regimes, comovement and similar histories, over a folder of tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barpanel.operators import comovement, halts, history, regimes
+from barpanel.operators import comovement, halts, history, regimes, similar
 from barpanel.operators.series import clean_series
 from barpanel.sources.tables import read_bars, read_landed, read_metrics
 
@@ -32,3 +32,8 @@ def volatility_regimes_job(spark: SparkSession, root: str) -> DataFrame:
 def comoving_tickers_job(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's ten best correlated peers."""
     return comovement.comoving_tickers(clean_series(read_bars(spark, root), ["ticker", "date", "close"]))
+
+
+def similar_histories_job(spark: SparkSession, root: str) -> DataFrame:
+    """For each ticker, the earlier histories most like its newest year, and what followed them."""
+    return similar.similar_histories(clean_series(read_bars(spark, root), ["ticker", "date", "closeadj"]))

@@ -106,3 +106,45 @@ def test_holdout_rows_reproduce_model_scores(spark, sf001):
     assert agg["n"] == metrics["n_test"]
     assert agg["mse"] == pytest.approx(metrics["mse"], rel=1e-9)
     assert agg["acc"] == pytest.approx(metrics["directional_accuracy"], rel=1e-12)
+
+
+@pytest.mark.parametrize("side", [-1.0, 1.0])
+def test_trees_send_missing_cells_to_the_better_side(spark, scratch, side):
+    # A missing cell behaves like a high value (side 1) or a low one (side -1); one split can tell, if it may choose.
+    cells = [(None, side), (1.0, -1.0), (2.0, -1.0), (3.0, 1.0), (4.0, 1.0)] * 8
+    rows = [("A", i, None, [[0.0, v, 0.0]], y) for i, (v, y) in enumerate(cells)]
+    samples = spark.createDataFrame(rows, SAMPLES)
+    doubled = md.often_missing(samples)
+    assert doubled == [1]
+    md.save_trees(md.train_gbt(md.keep_missing(samples, doubled), trees=1, depth=1), doubled, f"{scratch}/trees")
+    scored = md.predict_with_trees(spark, f"{scratch}/trees", samples).collect()
+    assert [r["prediction"] for r in scored] == pytest.approx([r["y"] for r in scored])
+
+
+def test_compared_predictions_by_hand(spark):
+    rows = [([[1.0, 2.0, 3.0]], 0.01, 0.02, 0.0), ([[1.0, None, 3.0]], -0.01, 0.01, 0.0), ([[float("inf")] * 3], 0.03, 0.01, 0.0)]
+    scored = spark.createDataFrame(rows, "x array<array<float>>, label double, a double, b double")
+    found = {r["model"]: r for r in md.compare_predictions(scored, ["a", "b"], 9).collect()}
+    y = np.array([0.01, -0.01, 0.03])
+    for model, p in (("a", np.array([0.02, 0.01, 0.01])), ("b", np.zeros(3))):
+        row, error = found[model], (y - p) ** 2
+        assert (row["n_train"], row["n_test"], row["n_missing"]) == (9, 3, 2)
+        assert row["mse"] == pytest.approx(error.mean()) and row["mse_missing"] == pytest.approx(error[1:].mean())
+        assert row["r2"] == pytest.approx(1 - error.mean() / y.var())
+        assert row["directional_accuracy"] == pytest.approx(((p > 0) == (y > 0)).mean())
+
+
+def test_compared_models_share_one_hold_out(spark, sf001, scratch):
+    from barpanel.plans import frames as jobs
+
+    rows = jobs.compare_return_models_job(spark, sf001, trees=3, save_to=scratch).collect()
+    found = {r["model"]: r for r in rows}
+    assert sorted(found) == ["mean", "ridge", "trees"]
+    alone = jobs.causal_ridge_model_job(spark, sf001).first()
+    for column in ("n_train", "n_test", "mse", "r2", "directional_accuracy"):
+        assert found["ridge"][column] == pytest.approx(alone[column], rel=1e-9)
+    split = md.ordered_split(jobs.causal_training_set_job(spark, sf001).persist()).toPandas()
+    train, test = (split.loc[split["split"] == part, "y"].astype(float) for part in ("train", "test"))
+    assert found["mean"]["mse"] == pytest.approx(((test - train.mean()) ** 2).mean(), rel=1e-6)
+    again = md.predict_with_trees(spark, f"{scratch}/trees", jobs.causal_training_set_job(spark, sf001))
+    assert again.where("prediction IS NULL").isEmpty()
