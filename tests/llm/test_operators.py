@@ -270,6 +270,22 @@ def test_short_sentences_stay_and_footers_of_short_lines_go(spark):
         assert row.text == f"{own.format(row.doc_id)}\nAnd.\n{own.format(-row.doc_id - 1)}\n" and row.n_removed == 2
 
 
+@pytest.mark.parametrize("n", [60, 600])
+def test_common_sentences_stay_and_footers_go_at_any_size(spark, n):
+    # Made-up dialogue: a few stock sentences in changing order, over the same footer.
+    stock = ["Yes.", "No.", "I do not know what to say.", "Why?", "He laughed.", "She looked at him.", "What is it?", "Come in."]
+    footer = ["Home", "About us", "Subscribe to our newsletter"]
+    shuffle, rows = random.Random(n), []
+    for i in range(n):
+        body = [f"Page {i} has this line alone."]
+        for _ in range(4):
+            body += [*shuffle.sample(stock, 2), f"So does line {shuffle.random()}."]
+        rows.append((i, "\n".join(body), "\n".join(body + footer), f"s{i % 20}"))
+    docs = spark.createDataFrame(rows, "doc_id int, body string, text string, source string")
+    for row in line_dedup.drop_shared_lines(docs).collect():
+        assert row.text == row.body and row.n_removed == 3
+
+
 def test_passages_equal_a_search_of_every_place(spark):
     rnd = random.Random(8)
     vocabulary = [f"v{i}" for i in range(60)]
