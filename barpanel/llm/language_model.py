@@ -7,20 +7,23 @@ never too low, and too high only by a false positive. The filter has a fixed
 size and is broadcast; workers turn probes into smoothed probabilities.
 
 The filter takes the most frequent entries that fit at its error rate: the
-least pair count that is admitted follows from the histogram of all counts.
-Exact word counts, which the plain unigram score needs, are not broadcast as a
-whole: those of the most frequent words are, up to a fixed number of words, and all
-others meet their count in a shuffled join.
+least counts that are admitted follow from the histograms of all counts. Exact
+word counts are broadcast for the most frequent words, up to a fixed number.
+Nothing else is lost: all other counts are dealt to shelves by their hash, and
+what a text needs from them is shuffled there and looked up shelf by shelf. So
+every text is scored with the counts of the whole corpus, however large.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,11 +44,16 @@ BITS_PER_ENTRY = 10
 BASE = 1.5
 # Exact counts are broadcast for so many words at most, the most frequent ones: 16 MB.
 COMMON_WORDS = 1 << 20
+# Counts that are not broadcast: shelves at least, and about how many counts more make another.
+LEAST_SHELVES = 64
+SHELF = 1 << 22
 # Weight of the unigram estimate in the bigram estimate, in counts.
 PRIOR = 2000.0
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
-WORD, PAIR, CONTEXT = 0, 1, 2
+WORD, PAIR = 0, 1
+# Bytes by which a shelf tells its entries apart, and bytes of a count: exact for words, its level for pairs.
+_KEY_BYTES, _COUNT_BYTES = (8, 5), (8, 1)
 
 # Lower-cases A-Z and turns all white space into blanks.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b in b" \t\n\v\f\r" else b for b in range(256))
@@ -121,6 +129,10 @@ def _entries(kind: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def lookup(bits: np.ndarray, kind: int, keys: np.ndarray) -> np.ndarray:
     """Counts of entries as the filter remembers them: the middle of their level, 0 if absent."""
+    return _middle(_held_levels(bits, kind, keys))
+
+
+def _held_levels(bits: np.ndarray, kind: int, keys: np.ndarray) -> np.ndarray:
     segment = ((keys ^ keys >> np.uint64(32)) & np.uint64(SEGMENTS - 1)).astype(np.uint16)
     levels = np.zeros(len(keys), np.int64)
     # Segment by segment and in short runs, so that what is probed stays in the processor's cache.
@@ -135,6 +147,10 @@ def lookup(bits: np.ndarray, kind: int, keys: np.ndarray) -> np.ndarray:
                 held = np.flatnonzero(bits[base + (at >> 3)] >> (at & 7).astype(np.uint8) & 1)
                 entries, base, place = entries[held], base[held], place[held]
             levels[place] = level
+    return levels
+
+
+def _middle(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 1, BASE ** (levels - 1.0) * (1 + BASE) / 2, levels)
 
 
@@ -142,6 +158,36 @@ def _level(n: Column) -> Column:
     return (F.floor(F.log(BASE, n) + 1e-9) + 1).cast("bigint")
 
 
+def _levels(n: np.ndarray) -> np.ndarray:
+    return (np.log(np.maximum(n, 1)) / math.log(BASE) + 1e-9).astype(np.int64) + (n > 0)
+
+
+def _pack(columns: list[np.ndarray], widths: tuple[int, ...]) -> bytes:
+    """The low bytes of integers, all first bytes first, so that what they share compresses well."""
+    planes = (c.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :w].T for c, w in zip(columns, widths, strict=True))
+    return b"".join(p.tobytes() for p in planes)
+
+
+def _unpack(data: bytes, widths: tuple[int, ...]) -> list[np.ndarray]:
+    planes, columns = np.frombuffer(data, np.uint8).reshape(sum(widths), -1), []
+    for w in widths:
+        column = np.zeros((planes.shape[1], 1 if w == 1 else 8), np.uint8)
+        column[:, :w], planes = planes[:w].T, planes[w:]
+        columns.append(column.view(np.uint8 if w == 1 else np.uint64).ravel())
+    return columns
+
+
+def _shelved(kind: int, keys: np.ndarray, shelves: int, columns: list[np.ndarray], widths: tuple[int, ...]) -> Iterator[tuple[int, int, bytes]]:
+    """Entries and their columns as one packed piece for each shelf: shelf, kind and bytes."""
+    entries = _entries(np.full(1, kind), keys)
+    shelf = (entries >> np.uint64(40)) % np.uint64(shelves)
+    order = np.argsort(shelf.astype(np.uint16 if shelves < 1 << 16 else np.uint64), kind="stable")
+    shelf, columns = shelf[order], [c[order] for c in (entries, *columns)]
+    cuts = np.flatnonzero(np.diff(shelf, prepend=np.uint64(shelves), append=np.uint64(shelves)))
+    for start, stop in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+        yield int(shelf[start]), kind, _pack([c[start:stop] for c in columns], (_KEY_BYTES[kind], *widths))
+
+
 @dataclass
 class LanguageModel:
     """Broadcast parts of a fitted model, and where its exact word counts are stored."""
@@ -151,7 +197,11 @@ class LanguageModel:
     counts_path: str
     n_tokens: int
     n_distinct: int
+    # Least levels of the words and pairs in the filter, and of the words with a broadcast count.
+    least_word: int
     least_pair: int
+    least_common: int
+    shelves: int
 
 
 def fit(texts: DataFrame, text: str = "text", filter_bytes: int = SEGMENTS * SEGMENT_BYTES) -> LanguageModel:
@@ -182,24 +232,26 @@ def fit(texts: DataFrame, text: str = "text", filter_bytes: int = SEGMENTS * SEG
 
     words, pairs = _counts(spark, path, WORD), _counts(spark, path, PAIR)
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    of_words, of_pairs = _sizes(words), _sizes(pairs)
+    least_common = _least(of_words, COMMON_WORDS, lambda level: 1)[0]
     room = min(filter_bytes, SEGMENTS * SEGMENT_BYTES) * 8 // BITS_PER_ENTRY
-    least_word, used = _least(words, room // 2)
-    least_pair, _ = _least(pairs, (room - used) * 3 // 4)
-    pairs = pairs.where(_level(F.col("n")) >= least_pair)
-    # A context counts as often as the pairs held with it; if those are all, as often as its word.
-    contexts = (pairs if least_pair > 1 else words).groupBy(F.expr("shiftrightunsigned(key, 32)").alias("key")).agg(F.sum("n").alias("n"))
-    words = words.where(_level(F.col("n")) >= least_word)
-    kinds = ((WORD, words), (PAIR, pairs), (CONTEXT, contexts))
-    first, *rest = (t.select(F.lit(k).alias("kind"), "key", _level(F.col("n")).alias("level")) for k, t in kinds)
-    bits = _build(first.union(rest[0]).union(rest[1]))
-
-    common = _counts(spark, path, WORD).where(_level(F.col("n")) >= _most_common(spark, path)).toArrow()
+    others = {level: n for level, n in of_words.items() if level < least_common}
+    least_word, used = _least(others, room // 2)
+    # No pair is more frequent than its word, so a pair in the filter has its word there too.
+    least_pair = max(_least(of_pairs, room - used)[0], min(least_word, least_common))
+    level = _level(F.col("n"))
+    kept = words.where((level >= least_word) & (level < least_common)), pairs.where(level >= least_pair)
+    first, second = (t.select(F.lit(k).alias("kind"), "key", level.alias("level")) for k, t in enumerate(kept))
+    bits = _build(first.union(second))
+
+    common = words.where(level >= least_common).toArrow()
     keys = common.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     send = spark.sparkContext.broadcast
+    left = sum(others.values()) + sum(n for level, n in of_pairs.items() if level < least_pair)
     return LanguageModel(
         send(bits), send((keys[order], common.column("n").to_numpy()[order])), path, total, distinct,
-        least_pair,
+        least_word, least_pair, least_common, LEAST_SHELVES + left // SHELF if left else 0,
     )
 
 
@@ -209,26 +261,18 @@ def _counts(spark: SparkSession, path: str, kind: int) -> DataFrame:
     return stored.where(F.col("kind") == kind).select("key", "n")
 
 
-def _most_common(spark: SparkSession, path: str) -> int:
-    """Least level of the words whose exact counts are broadcast, at most ``COMMON_WORDS``."""
-    sizes = dict(_counts(spark, path, WORD).groupBy(_level(F.col("n"))).count().collect())
-    held, least = 0, max(sizes, default=0) + 1
-    for level in sorted(sizes, reverse=True):
-        held += sizes[level]
-        if held > COMMON_WORDS:
-            break
-        least = level
-    return least
+def _sizes(counts: DataFrame) -> dict[int, int]:
+    """How many counts there are of each level."""
+    return dict(counts.groupBy(_level(F.col("n"))).count().collect())
 
 
-def _least(counts: DataFrame, budget: int) -> tuple[int, int]:
+def _least(sizes: dict[int, int], budget: int, cost: Callable[[int], int] = int) -> tuple[int, int]:
     """Least level that is admitted if it and all above are to fit the budget, and what they use of it."""
-    sizes = dict(counts.groupBy(_level(F.col("n"))).count().collect())
     used, least = 0, max(sizes, default=0) + 1
     for level in sorted(sizes, reverse=True):
-        if used + level * sizes[level] > budget:
+        if used + cost(level) * sizes[level] > budget:
             break
-        used, least = used + level * sizes[level], level
+        used, least = used + cost(level) * sizes[level], level
     return least, used
 
 
@@ -259,6 +303,93 @@ def _build(entries: DataFrame) -> np.ndarray:
     return bits
 
 
+def _left_out(spark: SparkSession, model: LanguageModel) -> DataFrame:
+    """All counts that are not broadcast, packed by shelf; pairs come with the level of a word that the filter lacks."""
+    level, shelves = _level(F.col("n")), model.shelves
+    words = _counts(spark, model.counts_path, WORD).where(level < model.least_common)
+    pairs = _counts(spark, model.counts_path, PAIR).where(level < model.least_pair)
+    pairs = pairs.select(F.lit(PAIR).alias("kind"), "key", level.alias("n"), F.lit(0).cast("bigint").alias("word"))
+    if min(model.least_word, model.least_common) > 1:
+        rare = words.where(level < model.least_word).groupBy(F.expr("shiftrightunsigned(key, 32)").alias("low"))
+        rare = rare.agg(_level(F.sum("n")).alias("word"))
+        pairs = pairs.drop("word").withColumn("low", F.expr("key & 4294967295")).join(rare, "low", "left")
+        pairs = pairs.select("kind", "key", "n", F.coalesce("word", F.lit(0)).alias("word"))
+    words = words.select(F.lit(WORD).alias("kind"), "key", "n", F.lit(0).cast("bigint").alias("word"))
+
+    def pack(batches):
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= SHELF // 4:
+                yield pieces(held)
+                held, size = [], 0
+        if held:
+            yield pieces(held)
+
+    def pieces(batches):
+        kinds, keys, n, word = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+        made = []
+        for kind in (WORD, PAIR):
+            own = np.flatnonzero(kinds == kind)
+            made += _shelved(kind, keys[own].view(np.uint64), shelves, [n[own], word[own]], (_COUNT_BYTES[kind], 1))
+        shelf, kind, data = zip(*made, strict=True) if made else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(shelf, pa.int32()), pa.array(kind, pa.int32()), pa.array(data, pa.binary())], ["shelf", "kind", "data"])
+
+    return words.union(pairs).mapInArrow(pack, "shelf int, kind int, data binary")
+
+
+def _answers(model: LanguageModel, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds up what each text gains from the counts on the shelves; rows come by shelf and kind, counts before questions."""
+    columns = ["row", "n_known", "logs", "score"]
+
+    def gains(kind: int, counts: list[np.ndarray], data: bytes) -> tuple[np.ndarray, ...]:
+        keys, known, words = counts
+        asked, doc, word = _unpack(data, (_KEY_BYTES[kind], 4, 1))
+        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+        hit = np.flatnonzero(keys[at] == asked)
+        doc, at, word = doc[hit].astype(np.int64), at[hit], word[hit]
+        if kind == WORD:
+            n = known[at].astype(np.int64)
+            true, taken = _middle(_levels(n)), _middle(word.astype(np.int64))
+            gain = np.log10((true + 1) / (taken + 1)) - np.log10((true + PRIOR) / (taken + PRIOR))
+            logs = np.bincount(doc, np.log10(n + 1.0))
+        else:
+            word = _middle(np.where(word > 0, word, words[at]).astype(np.int64))
+            gain = np.log10(1 + _middle(known[at].astype(np.int64)) * size / (PRIOR * (word + 1)))
+            logs = None
+        found = np.bincount(doc)
+        rows = np.flatnonzero(found)
+        none = np.zeros(len(rows))
+        return rows, found[rows] if kind == WORD else none.astype(np.int64), none if logs is None else logs[rows], np.bincount(doc, gain)[rows]
+
+    def run(batches):
+        now, pieces, counts = None, [], None
+        for batch in batches:
+            is_text = pc.is_null(batch.column("data"))
+            yield batch.filter(is_text).select(["id", "n_tokens", *columns])
+            made = []
+            asked = batch.filter(pc.invert(is_text)).select(["shelf", "kind", "question", "row", "data"])
+            for shelf, kind, question, row, data in zip(*(c.to_pylist() for c in asked.columns), strict=True):
+                if now != (shelf, kind):
+                    now, pieces, counts = (shelf, kind), [], None
+                if not question:
+                    pieces.append(_unpack(data, (_KEY_BYTES[kind], _COUNT_BYTES[kind], 1)))
+                elif pieces:
+                    if counts is None:
+                        joined = [np.concatenate(c) for c in zip(*pieces, strict=True)]
+                        order = np.argsort(joined[0])
+                        counts, pieces = [c[order] for c in joined], [()]
+                    rows, *sums = gains(kind, counts, data)
+                    made.append((rows + row, *sums))
+            if made:
+                sums = [pa.array(np.concatenate(c)) for c in zip(*made, strict=True)]
+                empty = [pa.nulls(len(sums[0]), batch.schema.field(c).type) for c in ("id", "n_tokens")]
+                yield pa.RecordBatch.from_arrays([*empty, *sums], ["id", "n_tokens", *columns])
+
+    return run
+
+
 def score(docs: DataFrame, model: LanguageModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per input row with its id and two log10 probabilities of its text.
 
@@ -267,18 +398,18 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", doc_id: str
     end included, and ``n_known`` those that the model has seen. Null and empty
     texts consist of the end token. Repeated rows are scored each.
     """
-    bits, common = model.filter, model.common
-    size, prior = model.n_tokens + model.n_distinct + 1, PRIOR
-    tail = T.ArrayType(T.LongType())
+    bits, common, shelves = model.filter, model.common, model.shelves
+    size, ask_words, ask_pairs = model.n_tokens + model.n_distinct + 1, model.least_common > 1, model.least_pair > 1
+    question = T.StructType([T.StructField("shelf", T.IntegerType()), T.StructField("kind", T.IntegerType()), T.StructField("data", T.BinaryType())])
     fields = [
-        T.StructField("row", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()),
-        T.StructField("logs", T.DoubleType()), T.StructField("score", T.DoubleType()), T.StructField("rare", tail),
+        T.StructField("row", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
+        T.StructField("logs", T.DoubleType()), T.StructField("score", T.DoubleType()), T.StructField("questions", T.ArrayType(question)),
     ]
 
     def start():
         keys, counts = common.value
         table, row = bits.value, (TaskContext.get().partitionId() << 33) if TaskContext.get() else 0
-        logs = np.log10(counts + 1.0)
+        logs, levels = np.log10(counts + 1.0), _levels(counts)
 
         def run(chunk):
             nonlocal row
@@ -288,42 +419,46 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", doc_id: str
             found, of = np.unique(tokens, return_inverse=True)
             at = np.minimum(np.searchsorted(keys, found), max(0, len(keys) - 1))
             held = keys[at] == found if len(keys) else np.zeros(len(found), bool)
-            exact = np.where(held, logs[at], 0.0) if len(keys) else np.zeros(len(found))
-            rare = ~held[of]
-            cuts = np.cumsum(sums(rare).astype(np.int64))[:-1]
+            exact, level = np.zeros(len(found)), np.zeros(len(found), np.int64)
+            exact[held], level[held] = logs[at[held]], levels[at[held]]
+            level[~held] = _held_levels(table, WORD, found[~held])
 
-            single = (lookup(table, WORD, found) + 1) / size
-            context = lookup(table, CONTEXT, found >> np.uint64(32))
+            n = _middle(level)
             pairs, which = np.unique(_pairs(tokens), return_inverse=True)
             before = np.concatenate([[np.searchsorted(found, _END)], of[:-1]])
-            chance = (lookup(table, PAIR, pairs)[which] + prior * single[of]) / (context[before] + prior)
+            n_pairs = lookup(table, PAIR, pairs)[which]
+            chance = (n_pairs + PRIOR * ((n + 1) / size)[of]) / (n[before] + PRIOR)
+
+            questions = [[] for _ in chunk]
+            for kind, asked, own in ((WORD, ask_words, ~held[of]), (PAIR, ask_pairs, n_pairs == 0)):
+                if asked and shelves and own.any():
+                    own = np.flatnonzero(own)
+                    entries = tokens[own] if kind == WORD else pairs[which[own]]
+                    questions[0] += _shelved(kind, entries, shelves, [doc[own], level[of[own]]], (4, 1))
             rows = row + np.arange(len(chunk))
             row += len(chunk)
             return (
                 pa.array(rows), pa.array(sizes), pa.array(sums(held[of]).astype(np.int64)), pa.array(sums(exact[of])),
-                pa.array(sums(np.log10(chance))), np.split(tokens[rare].view(np.int64), cuts),
+                pa.array(sums(np.log10(chance))), questions,
             )
 
         return run
 
     own = docs.select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(text)).alias("text"))
     scored = with_text_columns(own, "text", fields, start, ["id"])
-    # One row per rare token, and one per text under a key that no token has.
-    none = F.array(F.lit(None).cast("bigint"))
-    spread = scored.select("*", F.posexplode(F.concat(none, "rare")).alias("place", "key")).drop("rare")
-    first = F.col("place") == 0
-    spread = spread.select(
-        "row", F.when(first, F.xxhash64("row")).otherwise(F.col("key")).alias("key"), first.alias("first"),
-        *[F.when(first, F.col(c)).alias(c) for c in ("id", "n_tokens", "known", "logs", "score")],
-    )
-    words = _counts(docs.sparkSession, model.counts_path, WORD)
-    joined = spread.join(words, "key", "left").withColumn("n", F.when(~F.col("first"), F.col("n")))
-    sums = joined.groupBy("row").agg(
-        F.max("id").alias("id"), F.max("n_tokens").alias("n_tokens"),
-        (F.max("known") + F.count("n")).alias("n_known"),
-        (F.max("logs") + F.coalesce(F.sum(F.log10(F.col("n") + 1)), F.lit(0.0))).alias("logs"), F.max("score").alias("score"),
-    )
-    return sums.select(
+    if shelves:
+        # One row per text, and one for each shelf that a run of texts asks.
+        texts = F.array(F.struct(F.pmod(F.xxhash64("row"), F.lit(shelves)).cast("int").alias("shelf"), F.lit(-1).alias("kind"), F.lit(None).cast("binary").alias("data")))
+        spread = scored.select("*", F.inline(F.concat(texts, "questions"))).drop("questions")
+        is_text = F.col("data").isNull()
+        sums = ["id", "n_tokens", "n_known", "logs", "score"]
+        spread = spread.select("shelf", "kind", "data", "row", F.lit(True).alias("question"), *[F.when(is_text, F.col(c)).alias(c) for c in sums])
+        stored = _left_out(docs.sparkSession, model).withColumn("question", F.lit(False))
+        dealt = spread.unionByName(stored, allowMissingColumns=True).repartition("shelf").sortWithinPartitions("shelf", "kind", "question")
+        out = scored.select("id", "n_tokens", "row", "n_known", "logs", "score").schema
+        sums = [F.max("id").alias("id"), F.max("n_tokens").alias("n_tokens"), *[F.sum(c).alias(c) for c in sums[2:]]]
+        scored = dealt.mapInArrow(_answers(model, size), out).groupBy("row").agg(*sums)
+    return scored.select(
         F.col("id").alias(doc_id), "n_tokens", "n_known",
         (F.col("logs") - F.col("n_tokens") * math.log10(size)).alias("unigram_score"), "score",
     )

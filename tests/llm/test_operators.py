@@ -151,6 +151,21 @@ def test_scores_equal_a_plain_bigram_model(spark):
         assert row.score == pytest.approx(expected, rel=1e-6)
 
 
+@pytest.mark.parametrize("filter_bytes,common", [(0, 0), (0, 10), (150, 10), (400, 1 << 20)])
+def test_scores_do_not_depend_on_what_is_broadcast(spark, monkeypatch, filter_bytes, common):
+    rnd = random.Random(5)
+    texts = [" ".join(rnd.choices([f"w{i}" for i in range(60)], [1 / (i + 1) for i in range(60)], k=rnd.randint(0, 30))) for _ in range(200)]
+    docs = spark.createDataFrame([*enumerate(texts), (7, texts[7]), (None, None)], "doc_id int, text string")
+    other = docs.union(spark.createDataFrame([(-1, "w1 unseen w2 w59 w58"), (-2, "")], docs.schema))
+    ranked = lambda model: sorted(language_model.score(other, model).collect(), key=lambda r: (r.doc_id is None, r.doc_id or 0))
+    whole = ranked(language_model.fit(docs.where("doc_id % 7 <> 2")))
+    monkeypatch.setattr(language_model, "COMMON_WORDS", common)
+    model = language_model.fit(docs.where("doc_id % 7 <> 2"), filter_bytes=filter_bytes)
+    assert model.shelves
+    for row, expected in zip(ranked(model), whole, strict=True):
+        assert row[:3] == expected[:3] and row[3:] == pytest.approx(expected[3:], rel=1e-9)
+
+
 def test_filter_returns_the_level_of_every_count(spark):
     rows = [(language_model.PAIR, i * 7919 << 20 | i, i % 9 + 1) for i in range(3000)]
     bits = language_model._build(spark.createDataFrame(rows, "kind int, key long, level long"))
