@@ -3,8 +3,8 @@
 Every ticker's newest ``size`` rows are compared with all full frames that end
 before them. Newest histories and frames are dealt into blocks, and each pair of
 blocks is one unit of work: a matrix product gives all its correlations, and
-only the best frames of each history leave it. So a task's memory is set by the
-block sizes, and what is shuffled afterwards grows with the tickers. No match is missed.
+only the best frames of each history leave it. The product is made for a few histories
+at a time. So a task's memory is set by the block sizes, and what is shuffled afterwards grows with the tickers. No match is missed.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ SIZE = 252
 MATCHES = 5
 BLOCK_HISTORIES = 1000
 BLOCK_FRAMES = 10_000
+# Histories whose correlations with a block of frames are held at a time.
+STRIP = 50
 FOUND = (
     "ticker string, start_date date, end_date date, match_ticker string, match_start date, match_end date,"
     "similarity double, next_return double"
@@ -40,15 +42,21 @@ def best_matches(unit: pd.DataFrame, matches: int) -> pd.DataFrame:
     columns = [c.split()[0] for c in FOUND.split(",")]
     if newest.empty or frames.empty:
         return pd.DataFrame(columns=columns)
-    r = np.clip(_shapes(newest["values"]) @ _shapes(frames["values"]).T, -1, 1)
-    earlier = frames["end_date"].to_numpy()[None, :] < newest["start_date"].to_numpy()[:, None]
-    order = np.argsort(np.where(earlier, -np.round(r, 9), np.inf), axis=1, kind="stable")[:, :matches]
-    row, column = np.repeat(np.arange(len(newest)), order.shape[1]), order.ravel()
-    row, column = row[earlier[row, column]], column[earlier[row, column]]
+    shapes, others = _shapes(newest["values"]), _shapes(frames["values"]).T
+    starts, ends = newest["start_date"].to_numpy(), frames["end_date"].to_numpy()
+    found = []
+    for i in range(0, len(newest), STRIP):
+        r = np.clip(shapes[i : i + STRIP] @ others, -1, 1)
+        earlier = ends[None, :] < starts[i : i + STRIP, None]
+        order = np.argsort(np.where(earlier, -np.round(r, 9), np.inf), axis=1, kind="stable")[:, :matches]
+        row, column = np.repeat(np.arange(len(r)), order.shape[1]), order.ravel()
+        row, column = row[earlier[row, column]], column[earlier[row, column]]
+        found.append((row + i, column, r[row, column]))
+    row, column, similarity = (np.concatenate(c) for c in zip(*found, strict=True))
     left = newest.loc[row, ["ticker", "start_date", "end_date"]].reset_index(drop=True)
     right = frames.loc[column, ["ticker", "start_date", "end_date", "next_return"]].reset_index(drop=True)
     right.columns = ["match_ticker", "match_start", "match_end", "next_return"]
-    return pd.concat([left, right], axis=1).assign(similarity=r[row, column])[columns]
+    return pd.concat([left, right], axis=1).assign(similarity=similarity)[columns]
 
 
 def similar_histories(

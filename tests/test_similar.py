@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from barpanel.operators.series import clean_series
-from barpanel.operators.similar import similar_histories
+from barpanel.operators.similar import best_matches, similar_histories
 from barpanel.plans import market
 from barpanel.sources.tables import read_bars
 from panel_rows import assert_frames_match, bars_df, weekdays
@@ -68,3 +69,17 @@ def test_many_blocks_constant_short_and_broken_histories(spark):
 def test_no_rows_give_no_matches(spark):
     series = clean_series(bars_df(spark, []), ["ticker", "date", "closeadj"])
     assert similar_histories(series).isEmpty()
+
+
+def test_a_unit_never_holds_all_its_correlations():
+    rng = np.random.default_rng(4)
+    days = pd.to_datetime(["2020-01-01", "2021-01-01"]).date
+    unit = pd.DataFrame({"ticker": [f"T{i:04}" for i in range(5000)], "newest": np.arange(5000) < 1000, "next_return": 0.0})
+    unit["start_date"] = unit["end_date"] = np.where(unit["newest"], days[1], days[0])
+    unit["values"] = list(rng.normal(size=(5000, 8)))
+    tracemalloc.start()
+    found = best_matches(unit, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3000
+    assert peak < 1000 * 4000 * 8 / 2
