@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barpanel.operators.features import BLOCKS, complete, compute_blocks
@@ -12,6 +14,18 @@ from barpanel.sources.tables import BAR_COLUMNS
 FEATURES = [c for c in matrix_columns() if c not in BAR_COLUMNS + BLOCKS["targets"]]
 
 
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """Values to nine decimals, halves away from zero; large ones have no more decimals than that."""
+    small = np.abs(values) < 1e6
+    return np.where(small, np.copysign(np.floor(np.abs(np.where(small, values, 0)) * 1e9 + 0.5) / 1e9, values), values)
+
+
+def _average_ranks(values: np.ndarray) -> np.ndarray:
+    """Ranks around their mean; equal values share their average rank."""
+    _, place, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return (np.cumsum(counts) - (counts - 1) / 2)[place] - (len(values) + 1) / 2
+
+
 def rank_correlations(matrix: DataFrame, features: list[str], targets: list[str]) -> DataFrame:
     """Mean and deviation over dates of each feature's rank correlation with each target.
 
@@ -20,31 +34,30 @@ def rank_correlations(matrix: DataFrame, features: list[str], targets: list[str]
     decimals first, so that rounding errors break no ties. Dates with fewer
     than two distinct values on a side have no correlation.
 
-    One window group is a feature, a target and a date, so it holds one row per
-    ticker however long the history.
+    One group is a date, so it holds one row per ticker however long the
+    history, and each matrix row is shuffled once for all features.
     """
-    pairs = [
-        F.struct(
-            F.lit(f).alias("feature"),
-            F.lit(t).alias("target"),
-            F.round(F.col(f).cast("double"), 9).alias("x"),
-            F.round(F.col(t), 9).alias("y"),
-        )
-        for t in targets
-        for f in features
-    ]
-    long = matrix.select("date", F.inline(F.array(*pairs))).where("x IS NOT NULL AND y IS NOT NULL")
-    group = ["feature", "target", "date"]
-
-    def average_rank(value: str):
-        order = Window.partitionBy(*group).orderBy(value)
-        up_to = F.count(F.lit(1)).over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        return (F.rank().over(order) + up_to) / 2
-
-    ranked = long.select(*group, average_rank("x").alias("x"), average_rank("y").alias("y"))
-    # Without variation a deviation is zero and the quotient NULL; ``corr`` would fail the job.
-    corr = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    by_date = ranked.groupBy(*group).agg(corr.alias("corr"))
+
+    def correlate(day: pa.Table) -> pa.Table:
+        values = {c: _rounded(day.column(c).to_numpy()) for c in [*features, *targets]}
+        ranks = {c: _average_ranks(v) for c, v in values.items() if not np.isnan(v).any()}
+        found = []
+        for t in targets:
+            has_target = ~np.isnan(values[t])
+            of_target = _average_ranks(values[t][has_target])
+            for f in features:
+                both = has_target & ~np.isnan(values[f])
+                whole = both.all() and f in ranks
+                x = ranks[f] if whole else _average_ranks(values[f][both])
+                y = of_target if len(x) == len(of_target) else _average_ranks(values[t][both])
+                if x.any() and y.any():
+                    found.append((f, t, float(x @ y / np.sqrt((x @ x) * (y @ y)))))
+        columns = zip(*found, strict=True) if found else ([], [], [])
+        kinds = (pa.string(), pa.string(), pa.float64())
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["feature", "target", "corr"])
+
+    rows = matrix.select("date", *[F.col(c).cast("double").alias(c) for c in [*features, *targets]])
+    by_date = rows.groupBy("date").applyInArrow(correlate, "feature string, target string, corr double")
     found = by_date.groupBy("feature", "target").agg(
         F.count("corr").alias("dates"), F.avg("corr").alias("mean_corr"), F.stddev_samp("corr").alias("sd_corr")
     )

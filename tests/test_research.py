@@ -6,12 +6,14 @@ import datetime as dt
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from barpanel.operators import frames as fr
 from barpanel.operators import merge as mg
 from barpanel.operators import models as md
+from barpanel.operators.research import rank_correlations
 from barpanel.plans import features, frames, landing, research_sql, universe
 from barpanel.sources.snapshots import read_version, write_version
 from barpanel.sources.tables import BAR_COLUMNS, LANDED_SCHEMA
@@ -33,6 +35,21 @@ def test_job_matches_sql(spark, data_root, folder, job, statement, keys):
     assert_frames_match(job(spark, root), duck(root, statement), keys, tol=1e-7)
 
 
+def test_rank_correlations_shuffle_each_row_once(spark):
+    rng = np.random.default_rng(6)
+    rows = pd.DataFrame(rng.integers(-4, 5, (300, 4)) / 3, columns=["f", "g", "t", "u"]).mask(rng.random((300, 4)) < 0.1)
+    rows.loc[::17, "f"], rows.loc[5::23, "t"], rows["date"] = np.inf, -np.inf, np.arange(300) % 7
+    rows.loc[rows["date"] == 3, "g"] = 1.0
+    cells = [[None if pd.isna(v) else float(v) for v in r[:4]] + [int(r[4])] for r in rows.to_numpy()]
+    found = rank_correlations(spark.createDataFrame(cells, "f double, g double, t double, u double, date int"), ["f", "g"], ["t", "u"])
+    for row in found.collect():
+        days = [d[[row.feature, row.target]].dropna().rank() for _, d in rows.groupby("date")]
+        expected = [d.corr().iloc[0, 1] for d in days if (d.nunique() > 1).all()]
+        assert row.dates == len(expected)
+        assert np.allclose([row.mean_corr, row.sd_corr], [np.mean(expected), np.std(expected, ddof=1)])
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _landed(spark, rows):
     """Made-up deliveries from tuples ``(landing hour, ticker, date, close, lastupdated)``."""
     full = [
