@@ -177,7 +177,9 @@ def _unpack(data: bytes, widths: tuple[int, ...]) -> list[np.ndarray]:
     return columns
 
 
-def _shelved(kind: int, keys: np.ndarray, shelves: int, columns: list[np.ndarray], widths: tuple[int, ...]) -> Iterator[tuple[int, int, bytes]]:
+def _shelved(
+    kind: int, keys: np.ndarray, shelves: int, columns: list[np.ndarray], widths: tuple[int, ...]
+) -> Iterator[tuple[int, int, bytes]]:
     """Entries and their columns as one packed piece for each shelf: shelf, kind and bytes."""
     entries = _entries(np.full(1, kind), keys)
     shelf = (entries >> np.uint64(40)) % np.uint64(shelves)
@@ -334,7 +336,8 @@ def _left_out(spark: SparkSession, model: LanguageModel) -> DataFrame:
             own = np.flatnonzero(kinds == kind)
             made += _shelved(kind, keys[own].view(np.uint64), shelves, [n[own], word[own]], (_COUNT_BYTES[kind], 1))
         shelf, kind, data = zip(*made, strict=True) if made else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(shelf, pa.int32()), pa.array(kind, pa.int32()), pa.array(data, pa.binary())], ["shelf", "kind", "data"])
+        columns = [pa.array(shelf, pa.int32()), pa.array(kind, pa.int32()), pa.array(data, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["shelf", "kind", "data"])
 
     return words.union(pairs).mapInArrow(pack, "shelf int, kind int, data binary")
 
@@ -353,15 +356,14 @@ def _answers(model: LanguageModel, size: int) -> Callable[[Iterator[pa.RecordBat
             n = known[at].astype(np.int64)
             true, taken = _middle(_levels(n)), _middle(word.astype(np.int64))
             gain = np.log10((true + 1) / (taken + 1)) - np.log10((true + PRIOR) / (taken + PRIOR))
-            logs = np.bincount(doc, np.log10(n + 1.0))
+            found, logs = np.ones(len(doc)), np.log10(n + 1.0)
         else:
             word = _middle(np.where(word > 0, word, words[at]).astype(np.int64))
             gain = np.log10(1 + _middle(known[at].astype(np.int64)) * size / (PRIOR * (word + 1)))
-            logs = None
-        found = np.bincount(doc)
-        rows = np.flatnonzero(found)
-        none = np.zeros(len(rows))
-        return rows, found[rows] if kind == WORD else none.astype(np.int64), none if logs is None else logs[rows], np.bincount(doc, gain)[rows]
+            found = logs = np.zeros(len(doc))
+        rows = np.flatnonzero(np.bincount(doc))
+        known, logs, gain = (np.bincount(doc, x)[rows] for x in (found, logs, gain))
+        return rows, known.astype(np.int64), logs, gain
 
     def run(batches):
         now, pieces, counts = None, [], None
@@ -400,7 +402,7 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", doc_id: str
     """
     bits, common, shelves = model.filter, model.common, model.shelves
     size, ask_words, ask_pairs = model.n_tokens + model.n_distinct + 1, model.least_common > 1, model.least_pair > 1
-    question = T.StructType([T.StructField("shelf", T.IntegerType()), T.StructField("kind", T.IntegerType()), T.StructField("data", T.BinaryType())])
+    question = T.StructType().add("shelf", "integer").add("kind", "integer").add("data", "binary")
     fields = [
         T.StructField("row", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
         T.StructField("logs", T.DoubleType()), T.StructField("score", T.DoubleType()), T.StructField("questions", T.ArrayType(question)),
@@ -448,13 +450,16 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", doc_id: str
     scored = with_text_columns(own, "text", fields, start, ["id"])
     if shelves:
         # One row per text, and one for each shelf that a run of texts asks.
-        texts = F.array(F.struct(F.pmod(F.xxhash64("row"), F.lit(shelves)).cast("int").alias("shelf"), F.lit(-1).alias("kind"), F.lit(None).cast("binary").alias("data")))
-        spread = scored.select("*", F.inline(F.concat(texts, "questions"))).drop("questions")
+        shelf = F.pmod(F.xxhash64("row"), F.lit(shelves)).cast("int").alias("shelf")
+        text = F.struct(shelf, F.lit(-1).alias("kind"), F.lit(None).cast("binary").alias("data"))
+        spread = scored.select("*", F.inline(F.concat(F.array(text), "questions"))).drop("questions")
         is_text = F.col("data").isNull()
         sums = ["id", "n_tokens", "n_known", "logs", "score"]
-        spread = spread.select("shelf", "kind", "data", "row", F.lit(True).alias("question"), *[F.when(is_text, F.col(c)).alias(c) for c in sums])
+        own = [F.when(is_text, F.col(c)).alias(c) for c in sums]
+        spread = spread.select("shelf", "kind", "data", "row", F.lit(True).alias("question"), *own)
         stored = _left_out(docs.sparkSession, model).withColumn("question", F.lit(False))
-        dealt = spread.unionByName(stored, allowMissingColumns=True).repartition("shelf").sortWithinPartitions("shelf", "kind", "question")
+        dealt = spread.unionByName(stored, allowMissingColumns=True).repartition("shelf")
+        dealt = dealt.sortWithinPartitions("shelf", "kind", "question")
         out = scored.select("id", "n_tokens", "row", "n_known", "logs", "score").schema
         sums = [F.max("id").alias("id"), F.max("n_tokens").alias("n_tokens"), *[F.sum(c).alias(c) for c in sums[2:]]]
         scored = dealt.mapInArrow(_answers(model, size), out).groupBy("row").agg(*sums)
