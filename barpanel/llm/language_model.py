@@ -10,8 +10,9 @@ The filter takes the most frequent entries that fit at its error rate: the
 least counts that are admitted follow from the histograms of all counts. Exact
 word counts are broadcast for the most frequent words, up to a fixed number.
 Nothing else is lost: all other counts are dealt to shelves by their hash, and
-what a text needs from them is shuffled there and looked up shelf by shelf. So
-every text is scored with the counts of the whole corpus, however large.
+what texts need from them is shuffled there and looked up shelf by shelf. Texts
+ask in blocks, and a shelf gives one answer to a whole block. So every text is
+scored with the counts of the whole corpus, however large.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barpanel.config import run_folder
-from barpanel.llm.columns import map_texts, quoted, with_text_columns
+from barpanel.llm.columns import map_texts, quoted, slices
 
 # The filter: 1024 segments of 64 KB, with three probes per level and ten bits for each entry and level.
 SEGMENTS = 1 << 10
@@ -47,6 +48,9 @@ COMMON_WORDS = 1 << 20
 # Counts that are not broadcast: shelves at least, and about how many counts more make another.
 LEAST_SHELVES = 64
 SHELF = 1 << 22
+# Texts that ask the shelves together, and entries that they ask for: a block is closed when it has so many.
+BLOCK_TEXTS = 1 << 16
+BLOCK_ENTRIES = 1 << 19
 # Weight of the unigram estimate in the bigram estimate, in counts.
 PRIOR = 2000.0
 
@@ -54,6 +58,14 @@ _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB
 WORD, PAIR = 0, 1
 # Bytes by which a shelf tells its entries apart, and bytes of a count: exact for words, its level for pairs.
 _KEY_BYTES, _COUNT_BYTES = (8, 5), (8, 1)
+# Rows are texts with their place in a block, or packed counts, questions and answers.
+_ROW = {
+    "shelf": pa.int32(), "kind": pa.int32(), "question": pa.bool_(), "block": pa.int64(), "data": pa.binary(), "place": pa.int32(),
+    "n_tokens": pa.int64(), "n_known": pa.int64(), "logs": pa.float64(), "score": pa.float64(),
+}
+_ROW_SCHEMA = (
+    "shelf int, kind int, question boolean, block long, data binary, place int, n_tokens long, n_known long, logs double, score double"
+)
 
 # Lower-cases A-Z and turns all white space into blanks.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b in b" \t\n\v\f\r" else b for b in range(256))
@@ -168,7 +180,7 @@ def _pack(columns: list[np.ndarray], widths: tuple[int, ...]) -> bytes:
     return b"".join(p.tobytes() for p in planes)
 
 
-def _unpack(data: bytes, widths: tuple[int, ...]) -> list[np.ndarray]:
+def _unpack(data: bytes | pa.Buffer, widths: tuple[int, ...]) -> list[np.ndarray]:
     planes, columns = np.frombuffer(data, np.uint8).reshape(sum(widths), -1), []
     for w in widths:
         column = np.zeros((planes.shape[1], 1 if w == 1 else 8), np.uint8)
@@ -342,52 +354,68 @@ def _left_out(spark: SparkSession, model: LanguageModel) -> DataFrame:
     return words.union(pairs).mapInArrow(pack, "shelf int, kind int, data binary")
 
 
-def _answers(model: LanguageModel, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds up what each text gains from the counts on the shelves; rows come by shelf and kind, counts before questions."""
-    columns = ["row", "n_known", "logs", "score"]
+def _rows(ids: pa.DataType | pa.Array, n: int, **columns: np.ndarray | tuple) -> pa.RecordBatch:
+    """``n`` rows with the given ids, or null ids of the given type; other columns are null where not given."""
+    made = [pa.array(columns[c], t) if c in columns else pa.nulls(n, t) for c, t in _ROW.items()]
+    made.append(ids if isinstance(ids, pa.Array) else pa.nulls(n, ids))
+    return pa.RecordBatch.from_arrays(made, names=[*_ROW, "id"])
 
-    def gains(kind: int, counts: list[np.ndarray], data: bytes) -> tuple[np.ndarray, ...]:
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turns each question into the counts found for it; rows come by shelf and kind, counts before questions."""
+
+    def found(kind: int, counts: list[np.ndarray], data: pa.Buffer) -> bytes:
         keys, known, words = counts
-        asked, doc, word = _unpack(data, (_KEY_BYTES[kind], 4, 1))
+        asked, text, word = _unpack(data, (_KEY_BYTES[kind], 4, 1))
         at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
         hit = np.flatnonzero(keys[at] == asked)
-        doc, at, word = doc[hit].astype(np.int64), at[hit], word[hit]
-        if kind == WORD:
-            n = known[at].astype(np.int64)
-            true, taken = _middle(_levels(n)), _middle(word.astype(np.int64))
-            gain = np.log10((true + 1) / (taken + 1)) - np.log10((true + PRIOR) / (taken + PRIOR))
-            found, logs = np.ones(len(doc)), np.log10(n + 1.0)
-        else:
-            word = _middle(np.where(word > 0, word, words[at]).astype(np.int64))
-            gain = np.log10(1 + _middle(known[at].astype(np.int64)) * size / (PRIOR * (word + 1)))
-            found = logs = np.zeros(len(doc))
-        rows = np.flatnonzero(np.bincount(doc))
-        known, logs, gain = (np.bincount(doc, x)[rows] for x in (found, logs, gain))
-        return rows, known.astype(np.int64), logs, gain
-
-    def run(batches):
-        now, pieces, counts = None, [], None
-        for batch in batches:
-            is_text = pc.is_null(batch.column("data"))
-            yield batch.filter(is_text).select(["id", "n_tokens", *columns])
-            made = []
-            asked = batch.filter(pc.invert(is_text)).select(["shelf", "kind", "question", "row", "data"])
-            for shelf, kind, question, row, data in zip(*(c.to_pylist() for c in asked.columns), strict=True):
-                if now != (shelf, kind):
-                    now, pieces, counts = (shelf, kind), [], None
-                if not question:
-                    pieces.append(_unpack(data, (_KEY_BYTES[kind], _COUNT_BYTES[kind], 1)))
-                elif pieces:
-                    if counts is None:
-                        joined = [np.concatenate(c) for c in zip(*pieces, strict=True)]
-                        order = np.argsort(joined[0])
-                        counts, pieces = [c[order] for c in joined], [()]
-                    rows, *sums = gains(kind, counts, data)
-                    made.append((rows + row, *sums))
-            if made:
-                sums = [pa.array(np.concatenate(c)) for c in zip(*made, strict=True)]
-                empty = [pa.nulls(len(sums[0]), batch.schema.field(c).type) for c in ("id", "n_tokens")]
-                yield pa.RecordBatch.from_arrays([*empty, *sums], ["id", "n_tokens", *columns])
+        text, at, word = text[hit], at[hit], word[hit]
+        return _pack([text, known[at], np.where(word > 0, word, words[at])], (4, _COUNT_BYTES[kind], 1))
+
+    now, pieces, counts = None, [], None
+    for batch in batches:
+        is_text = pc.is_null(batch.column("data"))
+        yield batch.filter(is_text)
+        id_type, data = batch.schema.field("id").type, batch.column("data")
+        packed = np.flatnonzero(~is_text.to_numpy(zero_copy_only=False))
+        shelves, kinds, questions, blocks = (batch.column(c).take(packed).to_pylist() for c in ("shelf", "kind", "question", "block"))
+        # Packed data is read in place, as a batch may hold much of it.
+        for i, shelf, kind, question, block in zip(packed.tolist(), shelves, kinds, questions, blocks, strict=True):
+            if now != (shelf, kind):
+                now, pieces, counts = (shelf, kind), [], None
+            if not question:
+                pieces.append(_unpack(data[i].as_buffer(), (_KEY_BYTES[kind], _COUNT_BYTES[kind], 1)))
+            elif pieces:
+                if counts is None:
+                    joined = [np.concatenate(c) for c in zip(*pieces, strict=True)]
+                    order = np.argsort(joined[0])
+                    counts, pieces = [c[order] for c in joined], [()]
+                yield _rows(id_type, 1, kind=(kind,), block=(block,), data=(found(kind, counts, data[i].as_buffer()),))
+
+
+def _add_answers(size: int) -> Callable[[pa.Table], pa.Table]:
+    """Adds to the texts of a block what they gain from the counts that the shelves found."""
+
+    def run(block: pa.Table) -> pa.Table:
+        is_text = pc.is_null(block.column("data"))
+        texts, answers = block.filter(is_text), block.filter(pc.invert(is_text))
+        place = texts.column("place").to_numpy()
+        known, logs, score = (texts.column(c).to_numpy().copy() for c in ("n_known", "logs", "score"))
+        middle = _middle(np.arange(256))
+        for kind, data in zip(answers.column("kind").to_pylist(), answers.column("data"), strict=True):
+            text, n, word = _unpack(data.as_buffer(), (4, _COUNT_BYTES[kind], 1))
+            text, word = text.astype(np.int64), middle[word]
+            sums = lambda x: np.bincount(text, x, len(place))[place]
+            if kind == WORD:
+                true = middle[_levels(n)]
+                gain = np.log10((true + 1) / (word + 1)) - np.log10((true + PRIOR) / (word + PRIOR))
+                known += sums(None)
+                logs += sums(np.log10(n + 1.0))
+            else:
+                gain = np.log10(1 + middle[n] * size / (PRIOR * (word + 1)))
+            score += sums(gain)
+        columns = [texts.column("id"), texts.column("n_tokens"), known, logs, score]
+        return pa.table(columns, names=["id", "n_tokens", "n_known", "logs", "score"])
 
     return run
 
@@ -402,19 +430,13 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", doc_id: str
     """
     bits, common, shelves = model.filter, model.common, model.shelves
     size, ask_words, ask_pairs = model.n_tokens + model.n_distinct + 1, model.least_common > 1, model.least_pair > 1
-    question = T.StructType().add("shelf", "integer").add("kind", "integer").add("data", "binary")
-    fields = [
-        T.StructField("row", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
-        T.StructField("logs", T.DoubleType()), T.StructField("score", T.DoubleType()), T.StructField("questions", T.ArrayType(question)),
-    ]
 
-    def start():
+    def run(batches):
         keys, counts = common.value
-        table, row = bits.value, (TaskContext.get().partitionId() << 33) if TaskContext.get() else 0
-        logs, levels = np.log10(counts + 1.0), _levels(counts)
+        table, logs, levels = bits.value, np.log10(counts + 1.0), _levels(counts)
 
-        def run(chunk):
-            nonlocal row
+        def measure(chunk):
+            """Columns of the texts, and what they ask for: entries, texts and levels of the words, for each kind."""
             tokens, sizes = _tokens(chunk)
             doc = np.repeat(np.arange(len(chunk)), sizes)
             sums = lambda x: np.bincount(doc, x, len(chunk))
@@ -431,38 +453,48 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", doc_id: str
             n_pairs = lookup(table, PAIR, pairs)[which]
             chance = (n_pairs + PRIOR * ((n + 1) / size)[of]) / (n[before] + PRIOR)
 
-            questions = [[] for _ in chunk]
-            for kind, asked, own in ((WORD, ask_words, ~held[of]), (PAIR, ask_pairs, n_pairs == 0)):
-                if asked and shelves and own.any():
-                    own = np.flatnonzero(own)
-                    entries = tokens[own] if kind == WORD else pairs[which[own]]
-                    questions[0] += _shelved(kind, entries, shelves, [doc[own], level[of[own]]], (4, 1))
-            rows = row + np.arange(len(chunk))
-            row += len(chunk)
-            return (
-                pa.array(rows), pa.array(sizes), pa.array(sums(held[of]).astype(np.int64)), pa.array(sums(exact[of])),
-                pa.array(sums(np.log10(chance))), questions,
-            )
+            asked = []
+            for kind, asks, own in ((WORD, ask_words, ~held[of]), (PAIR, ask_pairs, n_pairs == 0)):
+                own = np.flatnonzero(own & bool(asks and shelves))
+                entries = tokens[own] if kind == WORD else pairs[which[own]]
+                asked.append((entries, doc[own].astype(np.uint32), level[of[own]].astype(np.uint8)))
+            known = sums(held[of]).astype(np.int64)
+            return {"n_tokens": sizes, "n_known": known, "logs": sums(exact[of]), "score": sums(np.log10(chance))}, asked
 
-        return run
+        def ask():
+            made = []
+            for kind, pieces in enumerate(zip(*waiting, strict=True)):
+                entries, *columns = (np.concatenate(c) for c in zip(*pieces, strict=True))
+                made += _shelved(kind, entries, shelves, columns, (4, 1))
+            if made:
+                shelf, kind, data = zip(*made, strict=True)
+                is_question, blocks = np.ones(len(made), bool), np.full(len(made), block)
+                yield _rows(ids.type, len(made), shelf=shelf, kind=kind, question=is_question, block=blocks, data=data)
 
-    own = docs.select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(text)).alias("text"))
-    scored = with_text_columns(own, "text", fields, start, ["id"])
+        block, texts, waiting = TaskContext.get().partitionId() << 33, 0, []
+        for batch in batches:
+            for part in slices(batch, 0):
+                ids, n = part.column(1), part.num_rows
+                columns, asked = measure(part.column(0).cast(pa.binary()).to_pylist())
+                place = np.arange(texts, texts + n)
+                # Texts are dealt to the shelves too, so that one shuffle takes both.
+                yield _rows(ids, n, shelf=place % max(1, shelves), block=np.full(n, block), place=place, **columns)
+                waiting.append([(entries, doc + np.uint32(texts), level) for entries, doc, level in asked])
+                texts += n
+                if texts >= BLOCK_TEXTS or sum(len(a[0]) for own in waiting for a in own) >= BLOCK_ENTRIES:
+                    yield from ask()
+                    block, texts, waiting = block + 1, 0, []
+        yield from ask()
+
+    own = docs.select(F.col(quoted(text)).cast("string").alias("text"), F.col(quoted(doc_id)).alias("id"))
+    rows = T.DataType.fromDDL(_ROW_SCHEMA).add("id", own.schema["id"].dataType)
+    scored = own.mapInArrow(run, rows)
     if shelves:
-        # One row per text, and one for each shelf that a run of texts asks.
-        shelf = F.pmod(F.xxhash64("row"), F.lit(shelves)).cast("int").alias("shelf")
-        text = F.struct(shelf, F.lit(-1).alias("kind"), F.lit(None).cast("binary").alias("data"))
-        spread = scored.select("*", F.inline(F.concat(F.array(text), "questions"))).drop("questions")
-        is_text = F.col("data").isNull()
-        sums = ["id", "n_tokens", "n_known", "logs", "score"]
-        own = [F.when(is_text, F.col(c)).alias(c) for c in sums]
-        spread = spread.select("shelf", "kind", "data", "row", F.lit(True).alias("question"), *own)
         stored = _left_out(docs.sparkSession, model).withColumn("question", F.lit(False))
-        dealt = spread.unionByName(stored, allowMissingColumns=True).repartition("shelf")
+        dealt = scored.unionByName(stored, allowMissingColumns=True).repartition("shelf")
         dealt = dealt.sortWithinPartitions("shelf", "kind", "question")
-        out = scored.select("id", "n_tokens", "row", "n_known", "logs", "score").schema
-        sums = [F.max("id").alias("id"), F.max("n_tokens").alias("n_tokens"), *[F.sum(c).alias(c) for c in sums[2:]]]
-        scored = dealt.mapInArrow(_answers(model, size), out).groupBy("row").agg(*sums)
+        out = scored.select("id", "n_tokens", "n_known", "logs", "score").schema
+        scored = dealt.mapInArrow(_answer, rows).groupBy("block").applyInArrow(_add_answers(size), out)
     return scored.select(
         F.col("id").alias(doc_id), "n_tokens", "n_known",
         (F.col("logs") - F.col("n_tokens") * math.log10(size)).alias("unigram_score"), "score",

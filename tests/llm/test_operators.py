@@ -166,6 +166,44 @@ def test_scores_do_not_depend_on_what_is_broadcast(spark, monkeypatch, filter_by
         assert row[:3] == expected[:3] and row[3:] == pytest.approx(expected[3:], rel=1e-9)
 
 
+def _rows_from_python(df):
+    """Rows that each Python step of a query returned when it was collected."""
+    df.collect()
+    nodes, rows = [df._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+        nodes += [node.executedPlan()] if name == "AdaptiveSparkPlan" else [node.plan()] if name.endswith("QueryStage") else []
+        made = node.metrics().get("pythonNumRowsReceived")
+        rows += [made.get().value()] if made.isDefined() else []
+    return rows
+
+
+def test_shelves_answer_blocks_of_texts_and_not_each_text(spark, monkeypatch):
+    rnd = random.Random(6)
+    texts = [" ".join(rnd.choices([f"w{i}" for i in range(3000)], k=40)) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(2)
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 0)
+    model = language_model.fit(docs, filter_bytes=0)
+    rows = _rows_from_python(language_model.score(docs, model))
+    assert len(rows) >= 3 and len(texts) <= max(rows) < 2 * len(texts)
+
+
+@pytest.mark.parametrize("most_texts,most_entries", [(1, 1 << 20), (1 << 16, 1), (1 << 16, 400)])
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch, most_texts, most_entries):
+    texts = [" ".join(f"w{i * j % 50}" for j in range(i % 40)) for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, None)], "doc_id int, text string").coalesce(1)
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 5)
+    model = language_model.fit(docs, filter_bytes=100)
+    ranked = lambda: sorted(language_model.score(docs, model).collect(), key=lambda r: -1 if r.doc_id is None else r.doc_id)
+    whole = ranked()
+    monkeypatch.setattr(language_model, "BLOCK_TEXTS", most_texts)
+    monkeypatch.setattr(language_model, "BLOCK_ENTRIES", most_entries)
+    for row, expected in zip(ranked(), whole, strict=True):
+        assert row[:3] == expected[:3] and row[3:] == pytest.approx(expected[3:], rel=1e-9)
+
+
 def test_filter_returns_the_level_of_every_count(spark):
     rows = [(language_model.PAIR, i * 7919 << 20 | i, i % 9 + 1) for i in range(3000)]
     bits = language_model._build(spark.createDataFrame(rows, "kind int, key long, level long"))
